@@ -14,6 +14,7 @@ from vendstream.functions.columns import (
     iso_date,
     machine_label,
     money,
+    money_total,
     pad_code,
     present,
     price_text,
@@ -30,7 +31,7 @@ from vendstream.functions.columns import (
 __all__ = [
     "BUSINESS_ZONE", "MACHINE_PREFIX", "SHIPPED", "SHIPPING_STATUS_RULES",
     "api_order_time", "as_quantity", "business_date", "export_order_time",
-    "first_present", "is_number", "iso_date", "machine_label", "money", "pad_code",
+    "first_present", "is_number", "iso_date", "machine_label", "money", "money_total", "pad_code",
     "present", "price_text", "product_and_lane", "qty_sum", "rev_sum",
     "shipping_status", "strip", "week_start", "weekday_name", "zero_money",
 ]

@@ -194,5 +194,10 @@ def rev_sum(c: Column | str = "price_eur") -> Column:
     return F.sum(_c(c))
 
 
+def money_total(c: Column | str = "rev") -> Column:
+    """Sum of revenue figures kept at the book's revenue type, decimal(22,2)."""
+    return F.sum(_c(c)).cast("decimal(22,2)")
+
+
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(22,2)")

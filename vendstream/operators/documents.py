@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.functions import machine_label
+from vendstream.functions import machine_label, money_total
 
 
 def series_documents(series: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def day_documents(day_sales: DataFrame) -> DataFrame:
     by ``qty`` descending then name."""
     items = F.struct(F.col("product_name").alias("name"), "qty", "rev")
     docs = day_sales.groupBy("order_date", "machine_code", "location").agg(
-        F.sum("qty").alias("qty"), F.sum("rev").alias("rev"),
+        F.sum("qty").alias("qty"), money_total("rev").alias("rev"),
         F.collect_list(items).alias("_products"))
     ordered = F.array_sort(
         "_products",

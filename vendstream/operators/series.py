@@ -14,7 +14,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.functions import SHIPPED, machine_label, qty_sum, rev_sum, week_start, zero_money
+from vendstream.functions import (
+    SHIPPED,
+    machine_label,
+    money_total,
+    qty_sum,
+    rev_sum,
+    week_start,
+    zero_money,
+)
 from vendstream.operators.sales import (
     _day,
     daily_machine_sales,
@@ -63,7 +71,7 @@ def with_all_machines(series: DataFrame) -> DataFrame:
     """Add one row per day with ``machine_code`` and ``label`` null holding
     the sums over all machines."""
     totals = (series.groupBy("order_date")
-              .agg(F.sum("rev").alias("rev"), F.sum("cnt").alias("cnt"))
+              .agg(money_total("rev").alias("rev"), F.sum("cnt").alias("cnt"))
               .select("order_date", F.lit(None).cast("string").alias("machine_code"),
                       F.lit(None).cast("string").alias("label"), "rev", "cnt"))
     return series.select("order_date", "machine_code", "label", "rev", "cnt").unionByName(totals)
@@ -73,7 +81,7 @@ def weekly_machine_sales(series: DataFrame) -> DataFrame:
     """Monday-to-Sunday sums of each machine's series, labelled by the
     Monday; partial weeks at either end are kept."""
     return (series.groupBy(week_start("order_date").alias("week_start"), "machine_code", "label")
-            .agg(F.sum("rev").alias("rev"), F.sum("cnt").alias("cnt")))
+            .agg(money_total("rev").alias("rev"), F.sum("cnt").alias("cnt")))
 
 
 def series_with_total(series: DataFrame) -> DataFrame:
@@ -86,14 +94,14 @@ def series_with_total(series: DataFrame) -> DataFrame:
         )).alias("g"), "machine_code", "rev", "cnt").select("g.*", "machine_code", "rev", "cnt")
     return (both.groupingSets([["grain", "bucket", "machine_code"], ["grain", "bucket"]],
                               "grain", "bucket", "machine_code")
-            .agg(F.sum("rev").alias("rev"), F.sum("cnt").alias("cnt")))
+            .agg(money_total("rev").alias("rev"), F.sum("cnt").alias("cnt")))
 
 
 def machine_kpis(series: DataFrame) -> DataFrame:
     """Whole-period ``rev`` and ``cnt`` per machine plus a fleet total row
     (``machine_code`` and ``label`` null). An empty series gives nothing."""
     return (series.groupingSets([["machine_code", "label"], []], "machine_code", "label")
-            .agg(F.sum("rev").alias("rev"), F.sum("cnt").alias("cnt")))
+            .agg(money_total("rev").alias("rev"), F.sum("cnt").alias("cnt")))
 
 
 def dense_hourly_profile(book: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def dedup_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.dedup_exports(feed.export_lines(spark, tables_dir))
 
 
-def normalize_api_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders(spark, tables_dir)
 
 
