@@ -639,8 +639,26 @@ FROM stock s LEFT JOIN sold7 x
 """
 
 REFRESH_ORDER_BOOK = DROP_UNTIMED_ORDERS
+STREAM_ORDER_BOOK = DROP_UNTIMED_ORDERS
 WRITE_BOOK = DROP_UNTIMED_ORDERS
 
+STREAM_STOCK_VIEW = REFRESH_STOCK_VIEW
+
+STREAM_SALES_BUCKETS = _with(API_BOOK_CTES) + """
+SELECT 'hour' AS grain, CAST(order_date AS TIMESTAMP) + to_hours(hour) AS bucket_start,
+       CAST(NULL AS VARCHAR) AS machine_code, count(*) AS cnt,
+       CAST(sum(price_eur) AS DECIMAL(22,2)) AS rev
+FROM shipped GROUP BY order_date, hour
+UNION ALL
+SELECT 'day', CAST(order_date AS TIMESTAMP), machine_code, count(*),
+       CAST(sum(price_eur) AS DECIMAL(22,2))
+FROM shipped GROUP BY order_date, machine_code
+UNION ALL
+SELECT 'week', CAST(date_trunc('week', order_date) AS TIMESTAMP), machine_code, count(*),
+       CAST(sum(price_eur) AS DECIMAL(22,2))
+FROM shipped GROUP BY date_trunc('week', order_date), machine_code
+"""
+
 WRITE_RAW_STORE = _with(API_BOOK_CTES) + f"""
 SELECT {_RAW_COLS}, '2025-10-02' AS fetched_through FROM store
 """

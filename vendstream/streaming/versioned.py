@@ -1,0 +1,79 @@
+"""Tables updated one unit at a time by streaming micro-batches.
+
+A micro-batch that changes some units (order dates, bucket weeks, ...)
+writes the complete new contents of those units under its own commit id,
+then writes the list of units it touched. The touched list is the commit:
+until it exists the new files are invisible. The current table is, for
+every unit, the rows written by the newest commit that touched it, so a
+unit that became empty reads as empty and nothing is ever deleted.
+
+Rewriting a commit id replaces only that commit's folders, so a replayed
+micro-batch (same id) is idempotent. Reading is a semi-join of the rows on
+``(unit, commit)`` against the newest commit per unit; both are partition
+columns, so Spark prunes the files of superseded commits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT = "commit"
+
+
+def rows_path(root: str) -> str:
+    return f"{root.rstrip('/')}/rows"
+
+
+def log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/touched"
+
+
+def write_units(rows: DataFrame, touched: DataFrame, root: str, commit: int, units: list[str]) -> None:
+    """Write the new contents of the touched units, then the touched list."""
+    (rows.hint("rebalance", *units)
+     .write.mode("overwrite").partitionBy(*units)
+     .parquet(f"{rows_path(root)}/{COMMIT}={commit}"))
+    (touched.select(*units).distinct().coalesce(1)
+     .write.mode("overwrite").parquet(f"{log_path(root)}/{COMMIT}={commit}"))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
+    try:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def current_commits(spark: SparkSession, root: str, units: list[str], unit_schema: T.StructType,
+                    before: int | None = None) -> DataFrame | None:
+    """The newest commit per unit (only commits before ``before`` if given)."""
+    log_schema = T.StructType(list(unit_schema.fields) + [T.StructField(COMMIT, T.LongType())])
+    log = _read(spark, log_path(root), log_schema)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.filter(F.col(COMMIT) < before)
+    return log.groupBy(*units).agg(F.max(COMMIT).alias(COMMIT))
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType, units: list[str],
+                 before: int | None = None) -> DataFrame | None:
+    """The current table: for each unit, the rows of its newest commit.
+
+    ``schema`` holds the row columns including the unit columns."""
+    unit_schema = T.StructType([schema[u] for u in units])
+    winners = current_commits(spark, root, units, unit_schema, before)
+    if winners is None:
+        return None
+    full = T.StructType(list(schema.fields) + [T.StructField(COMMIT, T.LongType())])
+    rows = _read(spark, rows_path(root), full)
+    if rows is None:
+        return None
+    return rows.join(F.broadcast(winners), units + [COMMIT], "left_semi").drop(COMMIT)
