@@ -3,13 +3,17 @@
 import pytest
 
 from vendstream.plans import jobs, reference_sql, reports
+from vendstream.streaming import jobs as streams
 from vendstream.testing import diff, duckdb_rows, spark_rows
 
 QUERIES = sorted(reference_sql.all_queries())
 
 
 def _query(name):
-    return getattr(reports, name, None) or getattr(jobs, name)
+    for module in (reports, jobs, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
