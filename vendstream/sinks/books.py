@@ -61,11 +61,16 @@ def write_book_csv(book: DataFrame, path: str) -> None:
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
+# Null marker on read: with it an unquoted empty field reads as null and a
+# quoted empty field ("") as an empty string, as they were written.
+_CSV_READ_NULL = "\u0001"
+
+
 def read_book_csv(spark: SparkSession, path: str) -> DataFrame:
     """The CSV copy read back as text, every column a string."""
     schema = ", ".join(f"`{c}` string" for c in BOOK_COLUMNS)
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("encoding", "UTF-8").csv(path))
+            .option("encoding", "UTF-8").option("nullValue", _CSV_READ_NULL).csv(path))
 
 
 def new_version() -> str:
