@@ -34,8 +34,9 @@ def attach_locations(book: DataFrame, sites: DataFrame) -> DataFrame:
 def attach_short_names(product_sales: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``display_name``: the short name of exactly that product name, else
     the name itself. Applied after grouping, so two products with one short
-    name stay two rows. The alias list is a fixed, small table."""
+    name stay two rows. The alias list grows with the catalogue, so, as with
+    the sites, the planner picks a broadcast only while it is measured small."""
     a = aliases.select(F.col("product_name").alias("_alias_of"), "short_name")
-    return (product_sales.join(F.broadcast(a), F.col("product_name") == F.col("_alias_of"), "left")
+    return (product_sales.join(a, F.col("product_name") == F.col("_alias_of"), "left")
             .withColumn("display_name", F.coalesce("short_name", "product_name"))
             .drop("_alias_of", "short_name"))
