@@ -1,8 +1,10 @@
 """Hand-made cases for the column expressions and normalisation rules."""
 
 import datetime as dt
+from contextlib import contextmanager
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vendstream.functions import (
@@ -48,20 +50,43 @@ def test_price_fallbacks(spark):
     assert got == [Decimal("0.00"), Decimal("6.00"), Decimal("0.00"), Decimal("2.50"), None, Decimal("2.68")]
 
 
-def test_api_time_rules(spark):
-    got = _one(spark, api_order_time("v"), [
-        "2026-03-29 03:30:00.250", "2025-4-1 9:05:03", "2025-04-01", "2025-04-01T10:00:00",
-        "0000-00-00 00:00:00", "01.04.2025 10:00:00", "null", "2025-02-30 10:00:00",
-        "2025-04-01 10:00:60"])
+@contextmanager
+def _zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+# 2026-03-29 03:30 falls in the Riga spring-forward gap; the result must not move.
+ZONES = ["UTC", "Europe/Riga"]
+
+
+@pytest.mark.parametrize("zone", ZONES)
+def test_api_time_rules(spark, zone):
+    with _zone(spark, zone):
+        got = _one(spark, api_order_time("v"), [
+            "2026-03-29 03:30:00.250", "2025-4-1 9:05:03", "2025-04-01", "2025-04-01T10:00:00",
+            "0000-00-00 00:00:00", "01.04.2025 10:00:00", "null", "2025-02-30 10:00:00",
+            "2025-04-01 10:00:60", "2024-02-29 23:59:59", "2025-02-29 12:00:00",
+            "2025-01-01 24:00:00", "2025-13-01 00:00:00", "2025-01-00 10:00:00",
+            "2025-01-01 10:60:00", "2025-10-26 03:30:00"])
     assert got == [dt.datetime(2026, 3, 29, 3, 30), dt.datetime(2025, 4, 1, 9, 5, 3),
-                   None, None, None, None, None, None, None]
+                   None, None, None, None, None, None, None, dt.datetime(2024, 2, 29, 23, 59, 59),
+                   None, None, None, None, None, dt.datetime(2025, 10, 26, 3, 30)]
 
 
-def test_export_time_rules(spark):
-    got = _one(spark, export_order_time("v"), [
-        "2025-06-01 10:11:12", "2025/06/01 10:11", "—", None, "2025-06-01", "2025/06-01 10:11"])
+@pytest.mark.parametrize("zone", ZONES)
+def test_export_time_rules(spark, zone):
+    with _zone(spark, zone):
+        got = _one(spark, export_order_time("v"), [
+            "2025-06-01 10:11:12", "2025/06/01 10:11", "—", None, "2025-06-01", "2025/06-01 10:11",
+            "2026/03/29 03:30", "2025-6-1 7:05", "2025/02/30 10:00", "2025-06-01 10:11:60"])
     assert got == [dt.datetime(2025, 6, 1, 10, 11, 12), dt.datetime(2025, 6, 1, 10, 11),
-                   None, None, None, None]
+                   None, None, None, None, dt.datetime(2026, 3, 29, 3, 30),
+                   dt.datetime(2025, 6, 1, 7, 5), None, None]
 
 
 def test_quantity(spark):

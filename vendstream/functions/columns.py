@@ -7,7 +7,7 @@ executors; nothing here is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vendstream.schemas import MONEY
@@ -70,6 +70,28 @@ def _parts(s: Column, separators: str) -> list[Column]:
     return [F.get(fields, i).cast("int") for i in range(6)]
 
 
+# Session time zones without daylight-saving gaps, where the datetime parser
+# reads a wall-clock text exactly.
+_UTC_ZONES = {"UTC", "Z", "GMT", "Etc/UTC", "Etc/GMT", "+00:00"}
+
+
+def _session_in_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
+
+
+def _wall_clock(s: Column) -> Column:
+    """A ``y-M-d H:m:s`` text (one- or two-digit fields) as a zone-less
+    timestamp; impossible dates and times give null.
+
+    In a UTC session Spark's datetime parser reads it, which is several times
+    cheaper per row. In any other zone the parts are assembled directly, so no
+    daylight-saving gap of the session zone can shift a time."""
+    if _session_in_utc():
+        return F.try_to_timestamp(s, F.lit("y-M-d H:m:s")).cast("timestamp_ntz")
+    return _timestamp(*_parts(s, "[- :]"))
+
+
 def api_order_time(text: Column | str) -> Column:
     """Payment time of an API row: the first 19 characters as
     ``YYYY-MM-DD HH:MM:SS`` (one-digit fields allowed), else null.
@@ -77,15 +99,16 @@ def api_order_time(text: Column | str) -> Column:
     Date-only, ``T``-separated and dotted forms are rejected on purpose; the
     plain cast to a timestamp would accept some of them."""
     s = F.substring(_c(text), 1, 19)
-    return F.when(s.rlike(_API_TIME), _timestamp(*_parts(s, "[- :]")))
+    return F.when(s.rlike(_API_TIME), _wall_clock(s))
 
 
 def export_order_time(text: Column | str) -> Column:
     """Payment time of an export row: ``YYYY-MM-DD HH:MM[:SS]``, with ``-`` or
     ``/`` between the date parts; anything else is null."""
     s = _c(text)
-    y, mo, d, h, mi, sec = _parts(s, "[-/ :]")
-    return F.when(s.rlike(_EXPORT_TIME), _timestamp(y, mo, d, h, mi, F.coalesce(sec, F.lit(0))))
+    full = F.translate(s, "/", "-")
+    full = F.when(s.rlike(r":\d{1,2}:\d{1,2}$"), full).otherwise(F.concat(full, F.lit(":0")))
+    return F.when(s.rlike(_EXPORT_TIME), _wall_clock(full))
 
 
 def iso_date(text: Column | str) -> Column:

@@ -120,26 +120,34 @@ def late_arrivals(orders: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFr
     held the payment time, fetched after the payment but before the order
     first landed, and none of whose pages held the order.
 
-    Batch windows are expanded to their days (at most a week each), so the
-    match with orders is an equi-join on the date, not a range join."""
+    Batch windows are expanded to their days (at most a week each) and
+    gathered into one array per day, so every order meets only the batches
+    of its own day, inside one row: candidates are picked by an array filter
+    instead of a join that would pair each order with every batch of its
+    day. Only orders with a candidate go on to the check against their own
+    pages."""
     ok_pages = pages.filter(~F.col("code").eqNullSafe("S9999"))
     batches = ok_pages.groupBy("batch_id").agg(
         F.min("fetched_at").alias("fetch_time"),
         F.min(F.col("request.starttime").try_cast("timestamp_ntz")).alias("w_start"),
         F.max(F.col("request.endtime").try_cast("timestamp_ntz")).alias("w_end"))
-    batch_days = batches.select("batch_id", "fetch_time", "w_start", "w_end",
-                                F.explode(F.sequence(F.to_date("w_start"), F.to_date("w_end")))
-                                .alias("order_date"))
+    day_batches = (batches
+                   .select(F.explode(F.sequence(F.to_date("w_start"), F.to_date("w_end")))
+                           .alias("order_date"),
+                           F.struct("batch_id", "fetch_time", "w_start", "w_end").alias("b"))
+                   .groupBy("order_date").agg(F.collect_list("b").alias("batches")))
     fetched = ok_pages.select("page_id", "fetched_at")
     seen = keyed(raw).join(fetched, "page_id").select("order_key", "batch_id", "fetched_at")
     first_seen = seen.groupBy("order_key").agg(F.min("fetched_at").alias("first_fetched_at"))
     timed = (orders.filter(F.col("payment_time").isNotNull())
              .select("order_key", "payment_time", "order_date")
              .join(first_seen, "order_key"))
-    candidates = (timed.join(batch_days, "order_date")
-                  .filter(F.col("payment_time").between(F.col("w_start"), F.col("w_end"))
-                          & (F.col("payment_time") < F.col("fetch_time"))
-                          & (F.col("fetch_time") < F.col("first_fetched_at"))))
+    p, f = F.col("payment_time"), F.col("first_fetched_at")
+    picked = F.filter("batches", lambda b: (p >= b["w_start"]) & (p <= b["w_end"])
+                      & (p < b["fetch_time"]) & (b["fetch_time"] < f))
+    candidates = (timed.join(day_batches, "order_date")
+                  .select("order_key", "payment_time", "first_fetched_at",
+                          F.explode(F.transform(picked, lambda b: b["batch_id"])).alias("batch_id")))
     missed = candidates.join(seen.select("order_key", "batch_id").distinct(),
                              ["order_key", "batch_id"], "left_anti")
     return (missed.groupBy("order_key", "payment_time", "first_fetched_at")
