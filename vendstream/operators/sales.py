@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.functions import SHIPPED, iso_date, qty_sum, rev_sum, zero_money
+from vendstream.functions import SHIPPED, SHIPPING_STATUS_RULES, iso_date, qty_sum, rev_sum, zero_money
 
 
 def shipped_orders(book: DataFrame) -> DataFrame:
@@ -152,3 +152,36 @@ def product_sales(book: DataFrame) -> DataFrame:
     """``qty`` and ``rev`` per product name over shipped rows."""
     return (shipped_orders(book).groupBy("product_name")
             .agg(qty_sum().alias("qty"), rev_sum().alias("rev")))
+
+
+# The book's statuses of a vend that failed and of an order never vended.
+FAILED = dict(SHIPPING_STATUS_RULES)["出货失败"]
+NOT_SHIPPED = dict(SHIPPING_STATUS_RULES)["未出货"]
+
+
+def shipment_failure_rate(book: DataFrame) -> DataFrame:
+    """Per day and machine, order lines of any status: ``orders``, how many
+    were ``shipped``, ``failed`` and ``not_shipped``, and ``failed_share`` =
+    failed / orders. A machine whose lanes jam shows a rising share."""
+    status = F.col("shipping_status")
+    per = book.groupBy("order_date", "machine_code").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(status == SHIPPED, 1)).alias("shipped"),
+        F.count(F.when(status == FAILED, 1)).alias("failed"),
+        F.count(F.when(status == NOT_SHIPPED, 1)).alias("not_shipped"))
+    return per.withColumn("failed_share", F.col("failed") / F.col("orders"))
+
+
+def lane_sales(book: DataFrame) -> DataFrame:
+    """Shipped ``cnt``, units (``qty``) and revenue per machine and cargo
+    lane, with the number of distinct products the lane sold."""
+    return (shipped_orders(book).groupBy("machine_code", "cargo_lane")
+            .agg(F.count(F.lit(1)).alias("cnt"), qty_sum().alias("qty"), rev_sum().alias("rev"),
+                 F.count_distinct("product_name").alias("products")))
+
+
+def weekday_hour_profile(book: DataFrame) -> DataFrame:
+    """Shipped ``cnt`` and ``rev`` per weekday name and hour of day: the
+    weekly shape of demand, one row per combination that had sales."""
+    return (shipped_orders(book).groupBy("weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("cnt"), rev_sum().alias("rev")))

@@ -68,3 +68,14 @@ def locations_from_inventory(raw_stock: DataFrame) -> DataFrame:
     rows = rows.filter(F.col("site").isNotNull() & (F.col("site") != ""))
     return rows.groupBy("machine_code").agg(
         F.max_by("site", F.struct("snapshot_id", "page", "position")).alias("site"))
+
+
+def days_of_cover(stock_with_sold: DataFrame, days: int = 7) -> DataFrame:
+    """Add ``daily_sold`` = ``sold7`` / ``days`` and ``days_of_cover`` =
+    remaining / daily_sold: how many days the line lasts at its recent pace.
+    Lines that sold nothing have no cover figure (null), so refills can be
+    ordered by urgency without dividing by zero."""
+    daily = F.col("sold7") / F.lit(float(days))
+    return (stock_with_sold.withColumn("daily_sold", daily)
+            .withColumn("days_of_cover",
+                        F.when(F.col("sold7") > 0, F.col("remaining") / F.col("daily_sold"))))

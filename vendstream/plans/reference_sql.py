@@ -629,6 +629,35 @@ FROM stock s LEFT JOIN sold7 x
   ON x.machine_code = s.machine_code AND x.product_name = s.product_name
 """
 
+DAYS_OF_COVER = _with(API_BOOK_CTES, STOCK_CTES, SOLD7) + """
+SELECT *, CASE WHEN sold7 > 0 THEN remaining / daily_sold END AS days_of_cover
+FROM (SELECT s.*, coalesce(x.qty, 0) AS sold7, coalesce(x.qty, 0) / 7.0 AS daily_sold
+      FROM stock s LEFT JOIN sold7 x
+        ON x.machine_code = s.machine_code AND x.product_name = s.product_name)
+"""
+
+SHIPMENT_FAILURE_RATE = _with(API_BOOK_CTES) + """
+SELECT order_date, machine_code, count(*) AS orders,
+       count(*) FILTER (WHERE shipping_status = 'Goods Shipped') AS shipped,
+       count(*) FILTER (WHERE shipping_status = 'Shipment failed') AS failed,
+       count(*) FILTER (WHERE shipping_status = 'Not shipped') AS not_shipped,
+       (count(*) FILTER (WHERE shipping_status = 'Shipment failed')) / count(*) AS failed_share
+FROM book GROUP BY 1, 2
+"""
+
+LANE_SALES = _with(API_BOOK_CTES) + """
+SELECT machine_code, cargo_lane, count(*) AS cnt,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty,
+       CAST(sum(price_eur) AS DECIMAL(22,2)) AS rev,
+       count(DISTINCT product_name) AS products
+FROM shipped GROUP BY 1, 2
+"""
+
+WEEKDAY_HOUR_PROFILE = _with(API_BOOK_CTES) + """
+SELECT weekday, hour, count(*) AS cnt, CAST(sum(price_eur) AS DECIMAL(22,2)) AS rev
+FROM shipped GROUP BY 1, 2
+"""
+
 REFRESH_STOCK_VIEW = _with(API_BOOK_CTES, STOCK_CTES, SOLD7) + """
 SELECT s.*, coalesce(x.qty, 0) AS sold7,
        CASE WHEN s.remaining = 0 THEN 'out'

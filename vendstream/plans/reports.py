@@ -280,6 +280,22 @@ def stock_with_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_with_sales(current_stock(spark, tables_dir), sold)
 
 
+def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.days_of_cover(stock_with_sales(spark, tables_dir))
+
+
+def shipment_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.shipment_failure_rate(book(spark, tables_dir))
+
+
+def lane_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.lane_sales(book(spark, tables_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.weekday_hour_profile(book(spark, tables_dir))
+
+
 def restock_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.restock_list(current_stock(spark, tables_dir))
 
