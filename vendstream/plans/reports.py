@@ -1,11 +1,14 @@
 """Report queries over a folder of landed tables.
 
 Each function takes a session and the folder holding the tables and returns
-a DataFrame. The book (and the export book and stock rows) is built once per
-folder and session and kept persisted, as a dashboard session would keep
-its book: every report then starts from the same typed rows instead of
-re-reading and re-de-duplicating the landed pages. Persisted data keeps its
-lineage, so a lost executor's blocks are recomputed, not lost.
+a DataFrame. The shared inputs - the normalised orders, the book, the raw
+store, the export book and the current stock - are built once per folder
+and session and written as tables under the session's shared checkpoint
+folder, as a dashboard keeps its book: every report then starts from the
+same typed rows instead of re-reading and re-de-duplicating the landed
+pages, and a lost executor costs a re-read of those files, not a rebuild.
+The book is partitioned by ``order_date``, so day and range reports read
+only their dates.
 
 Parameters default to the sample feed's reporting dates; pass others to
 report on other days.
@@ -15,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from vendstream.operators import audit, dedup, documents, lookups, ranking, sale
 from vendstream.plans import feed
 from vendstream.sources.pages import flatten_order_pages
 from vendstream.sources import exports
+from vendstream.operators.normalize import drop_untimed
+from vendstream.session import shared_dir
 from vendstream.sources.tables import load, machine_sites, product_aliases
 
 # Business "today" of the sample feed, the day its last refresh ran.
@@ -39,38 +43,48 @@ BATCH_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0)
 # Days shown by the dashboard's default chart.
 DASHBOARD_DAYS = 21
 
-_PERSISTED: dict[tuple[str, str, str], DataFrame] = {}
+_BUILT: dict[tuple[str, str, str], DataFrame] = {}
 
 
-def _persisted(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def _materialized(spark: SparkSession, tables_dir: str, name: str, build,
+               partition_by: str | None = None) -> DataFrame:
+    """``build(spark, tables_dir)`` written once per session as a table in
+    the shared folder and read back in its own column order."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
-    if key not in _PERSISTED:
-        _PERSISTED[key] = build(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return _PERSISTED[key]
+    if key not in _BUILT:
+        df = build(spark, tables_dir)
+        path = shared_dir(spark, name)
+        writer = (df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+                  if partition_by else df.write)
+        writer.mode("errorifexists").parquet(path)
+        _BUILT[key] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return _BUILT[key]
 
 
 def book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The API sales book of the folder, built once per session."""
-    return _persisted(spark, tables_dir, "book", feed.api_book)
+    """The API sales book of the folder, built once per session from the
+    normalised orders."""
+    return _materialized(spark, tables_dir, "book", lambda s, d: drop_untimed(orders(s, d)),
+                      partition_by="order_date")
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised last versions with ``order_key``, untimed ones included."""
-    return _persisted(spark, tables_dir, "orders", feed.api_orders)
+    return _materialized(spark, tables_dir, "orders", feed.api_orders)
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last landed version of every order key."""
-    return _persisted(spark, tables_dir, "store", feed.raw_store)
+    return _materialized(spark, tables_dir, "store", feed.raw_store)
 
 
 def export_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _persisted(spark, tables_dir, "export_book", feed.export_book)
+    return _materialized(spark, tables_dir, "export_book", feed.export_book)
 
 
 def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock lines of the newest snapshot."""
-    return _persisted(spark, tables_dir, "stock",
+    return _materialized(spark, tables_dir, "stock",
                       lambda s, d: stock.latest_inventory(feed.stock_rows(s, d)))
 
 
