@@ -48,24 +48,28 @@ def bad_api_amounts(raw: DataFrame) -> DataFrame:
     return cols.filter(F.col("price_eur").isNull() | F.col("quantity").isNull())
 
 
-def refresh_summary(store: DataFrame, batch: DataFrame, sites: DataFrame,
-                    today: dt.date | str) -> DataFrame:
+def refresh_summary(store: DataFrame, batch: DataFrame, today: dt.date | str) -> DataFrame:
     """One row summarising a merge: total and new keys, the rebuilt book's
     date range (any status) and shipped revenue, the fetched-through date and
-    unreadable amounts."""
-    merged = upsert_orders(store, batch)
-    book = drop_untimed(normalize_api_orders(merged, sites))
+    unreadable amounts.
+
+    Everything but the new keys comes from one aggregate over the merged
+    rows: the book is the merged rows with a readable payment time, so its
+    figures are conditional aggregates rather than a second pass."""
+    merged = api_book_columns(upsert_orders(store, batch))
+    timed = F.col("payment_time").isNotNull()
+    shipped = timed & (F.col("shipping_status") == SHIPPED)
+    stats = merged.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.min(F.when(timed, F.col("order_date"))).alias("first_day"),
+        F.max(F.when(timed, F.col("order_date"))).alias("last_day"),
+        F.coalesce(F.sum(F.when(shipped, F.col("price_eur"))), zero_money()).alias("shipped_revenue"),
+        F.count(F.when(F.col("price_eur").isNull() | F.col("quantity").isNull(), 1)).alias("bad_amounts"))
     new_orders = batch.join(store.select("order_key"), "order_key", "left_anti")
-    stats = book.agg(
-        F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"),
-        F.coalesce(F.sum(F.when(F.col("shipping_status") == SHIPPED, F.col("price_eur"))),
-                   zero_money()).alias("shipped_revenue"))
     return stats.select(
-        merged.select(F.count(F.lit(1))).scalar().alias("total_orders"),
-        new_orders.select(F.count(F.lit(1))).scalar().alias("new_orders"),
+        "total_orders", new_orders.select(F.count(F.lit(1))).scalar().alias("new_orders"),
         "first_day", "last_day", "shipped_revenue",
-        F.lit(today).cast("date").alias("fetched_through"),
-        bad_api_amounts(merged).select(F.count(F.lit(1))).scalar().alias("bad_amounts"))
+        F.lit(today).cast("date").alias("fetched_through"), "bad_amounts")
 
 
 def order_version_changes(raw: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def refresh_book(spark: SparkSession, pages: DataFrame, sites: DataFrame, root:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         stored = batch.limit(0)
-    summary = audit.refresh_summary(stored, batch, sites, today)
+    summary = audit.refresh_summary(stored, batch, today)
     merged = dedup.upsert_orders(stored, batch)
     books.write_raw_store(merged, store_root, str(today))
     merged = books.read_raw_store(spark, store_root).drop("fetched_through")

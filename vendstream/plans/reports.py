@@ -352,7 +352,7 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored, batch = _split_store(spark, tables_dir)
-    return audit.refresh_summary(stored, batch, machine_sites(spark, tables_dir), FEED_TODAY)
+    return audit.refresh_summary(stored, batch, FEED_TODAY)
 
 
 def order_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
