@@ -8,9 +8,9 @@ every unit, the rows written by the newest commit that touched it, so a
 unit that became empty reads as empty and nothing is ever deleted.
 
 Rewriting a commit id replaces only that commit's folders, so a replayed
-micro-batch (same id) is idempotent. Reading is a semi-join of the rows on
-``(unit, commit)`` against the newest commit per unit; both are partition
-columns, so Spark prunes the files of superseded commits.
+micro-batch (same id) is idempotent. Reading takes the newest commit per unit
+from the log, reads only the folders of those commits and semi-joins the rows
+on ``(unit, commit)``, so superseded commits are neither listed nor scanned.
 """
 
 from __future__ import annotations
@@ -73,7 +73,12 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, units: li
     if winners is None:
         return None
     full = T.StructType(list(schema.fields) + [T.StructField(COMMIT, T.LongType())])
-    rows = _read(spark, rows_path(root), full)
-    if rows is None:
-        return None
+    # Only the folders of commits that still own a unit are listed and read;
+    # their number is bounded by the number of units, however many commits
+    # have superseded each other.
+    live = sorted(r[0] for r in winners.select(COMMIT).distinct().collect())
+    if not live:
+        return spark.createDataFrame([], schema)
+    paths = [f"{rows_path(root)}/{COMMIT}={c}" for c in live]
+    rows = spark.read.schema(full).option("basePath", rows_path(root)).parquet(*paths)
     return rows.join(F.broadcast(winners), units + [COMMIT], "left_semi").drop(COMMIT)
