@@ -185,3 +185,37 @@ def weekday_hour_profile(book: DataFrame) -> DataFrame:
     weekly shape of demand, one row per combination that had sales."""
     return (shipped_orders(book).groupBy("weekday", "hour")
             .agg(F.count(F.lit(1)).alias("cnt"), rev_sum().alias("rev")))
+
+
+def idle_machines(book: DataFrame, min_days: int = 1) -> DataFrame:
+    """Machines of the book (any status) whose last shipped sale lies at
+    least ``min_days`` days before the latest book day, or that never sold:
+    ``last_sale_day`` and ``idle_days`` (both null when never sold)."""
+    anchor = latest_day(book)
+    last = shipped_orders(book).groupBy("machine_code").agg(F.max("order_date").alias("last_sale_day"))
+    out = (book.select("machine_code").distinct().join(last, "machine_code", "left")
+           .select("machine_code", "last_sale_day",
+                   F.datediff(anchor, F.col("last_sale_day")).alias("idle_days")))
+    return out.filter(F.col("idle_days").isNull() | (F.col("idle_days") >= min_days))
+
+
+def product_mix_shift(book: DataFrame, recent_days: int = 7, prior_days: int = 28) -> DataFrame:
+    """Per product name: units in the last ``recent_days`` book days and in
+    the ``prior_days`` before them, each as a share of the fleet's units in
+    that period, and ``share_change`` = recent share - prior share. Days are
+    counted back from the latest day of any status; a period without units
+    has null shares."""
+    anchor = latest_day(book)
+    recent = F.col("order_date") >= F.date_sub(anchor, recent_days - 1)
+    rows = shipped_orders(book).filter(
+        F.col("order_date") >= F.date_sub(anchor, recent_days + prior_days - 1))
+    per = rows.groupBy("product_name").agg(
+        qty_sum(F.when(recent, F.col("quantity"))).alias("recent_qty"),
+        qty_sum(F.when(~recent, F.col("quantity"))).alias("prior_qty"))
+    recent_total = per.select(F.sum("recent_qty")).scalar()
+    prior_total = per.select(F.sum("prior_qty")).scalar()
+    recent_share = F.try_divide(F.col("recent_qty"), recent_total)
+    prior_share = F.try_divide(F.col("prior_qty"), prior_total)
+    return per.select("product_name", "recent_qty", "prior_qty",
+                      recent_share.alias("recent_share"), prior_share.alias("prior_share"),
+                      (recent_share - prior_share).alias("share_change"))

@@ -645,6 +645,38 @@ SELECT order_date, machine_code, count(*) AS orders,
 FROM book GROUP BY 1, 2
 """
 
+IDLE_MACHINES = _with(API_BOOK_CTES) + """
+SELECT machine_code, last_sale_day, idle_days
+FROM (SELECT m.machine_code, l.last_sale_day,
+             datediff('day', l.last_sale_day, (SELECT max(order_date) FROM book)) AS idle_days
+      FROM (SELECT DISTINCT machine_code FROM book) m
+      LEFT JOIN (SELECT machine_code, max(order_date) AS last_sale_day FROM shipped GROUP BY 1) l
+        USING (machine_code))
+WHERE idle_days IS NULL OR idle_days >= 1
+"""
+
+PRODUCT_MIX_SHIFT = _with(API_BOOK_CTES) + """,
+mix AS (
+  SELECT product_name,
+         CAST(coalesce(sum(quantity) FILTER (
+              WHERE order_date >= (SELECT max(order_date) FROM book) - INTERVAL 6 DAY), 0) AS BIGINT)
+           AS recent_qty,
+         CAST(coalesce(sum(quantity) FILTER (
+              WHERE order_date < (SELECT max(order_date) FROM book) - INTERVAL 6 DAY), 0) AS BIGINT)
+           AS prior_qty
+  FROM shipped
+  WHERE order_date >= (SELECT max(order_date) FROM book) - INTERVAL 34 DAY
+  GROUP BY 1
+),
+shares AS (
+  SELECT product_name, recent_qty, prior_qty,
+         recent_qty / nullif((SELECT sum(recent_qty) FROM mix), 0) AS recent_share,
+         prior_qty / nullif((SELECT sum(prior_qty) FROM mix), 0) AS prior_share
+  FROM mix
+)
+SELECT *, recent_share - prior_share AS share_change FROM shares
+"""
+
 LANE_SALES = _with(API_BOOK_CTES) + """
 SELECT machine_code, cargo_lane, count(*) AS cnt,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty,

@@ -302,6 +302,14 @@ def shipment_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.shipment_failure_rate(book(spark, tables_dir))
 
 
+def idle_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.idle_machines(book(spark, tables_dir), 1)
+
+
+def product_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.product_mix_shift(book(spark, tables_dir), 7, 28)
+
+
 def lane_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.lane_sales(book(spark, tables_dir))
 
