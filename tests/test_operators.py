@@ -172,3 +172,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = series.dense_daily_series(b.coalesce(1), "2025-10-02")
     many = series.dense_daily_series(b.repartition(13), "2025-10-02")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_uptime_gaps_are_runs_of_days_without_any_line(spark):
+    b = book(spark, [book_row("1", "2026-03-02 10:00:00", "A"),
+                     book_row("2", "2026-03-05 10:00:00", "A"),
+                     book_row("3", "2026-03-03 09:00:00", "B", status="Shipment failed"),
+                     book_row("4", "2026-03-06 09:00:00", "B")])
+    got = sorted(tuple(r) for r in series.machine_uptime_gaps(b).collect())
+    assert got == [("A", D(2026, 3, 3), D(2026, 3, 4), 2), ("A", D(2026, 3, 6), D(2026, 3, 6), 1),
+                   ("B", D(2026, 3, 4), D(2026, 3, 5), 2)]

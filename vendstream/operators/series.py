@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendstream.functions import (
@@ -126,3 +126,24 @@ def day_machine_cards(book: DataFrame, day: dt.date | str | Column | None = None
             .select("machine_code", "label",
                     F.coalesce("qty", F.lit(0).cast("bigint")).alias("qty"),
                     F.coalesce("rev", zero_money()).alias("rev")))
+
+
+def machine_uptime_gaps(book: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a machine has no order line of any
+    status, from its first order day to the latest book day: ``gap_start``,
+    ``gap_end`` and ``gap_days``. A run that reaches the latest day means the
+    machine has gone quiet; short runs inside busy periods mean slow days.
+
+    The calendar is generated per machine and only its idle days are ranked,
+    so a machine's window holds at most one row per calendar day."""
+    anchor = latest_day(book)
+    active = book.select("machine_code", "order_date").distinct()
+    first = active.groupBy("machine_code").agg(F.min("order_date").alias("_first"))
+    grid = first.select("machine_code", F.explode(F.sequence("_first", anchor)).alias("order_date"))
+    idle = grid.join(active, ["machine_code", "order_date"], "left_anti")
+    w = Window.partitionBy("machine_code").orderBy("order_date")
+    runs = idle.withColumn("_run", F.date_sub("order_date", F.row_number().over(w)))
+    return (runs.groupBy("machine_code", "_run")
+            .agg(F.min("order_date").alias("gap_start"), F.max("order_date").alias("gap_end"),
+                 F.count(F.lit(1)).alias("gap_days"))
+            .drop("_run"))

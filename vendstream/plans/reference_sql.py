@@ -677,6 +677,25 @@ shares AS (
 SELECT *, recent_share - prior_share AS share_change FROM shares
 """
 
+MACHINE_UPTIME_GAPS = _with(API_BOOK_CTES) + """,
+active AS (SELECT DISTINCT machine_code, order_date FROM book),
+grid AS (
+  SELECT f.machine_code, CAST(g.d AS DATE) AS order_date
+  FROM (SELECT machine_code, min(order_date) AS first_day FROM active GROUP BY 1) f,
+       LATERAL (SELECT unnest(generate_series(CAST(f.first_day AS TIMESTAMP),
+                                              CAST((SELECT max(order_date) FROM book) AS TIMESTAMP),
+                                              INTERVAL 1 DAY)) AS d) g
+),
+idle AS (SELECT g.* FROM grid g ANTI JOIN active a USING (machine_code, order_date)),
+runs AS (
+  SELECT machine_code, order_date,
+         order_date - CAST(row_number() OVER (PARTITION BY machine_code ORDER BY order_date) AS INTEGER) AS run
+  FROM idle
+)
+SELECT machine_code, min(order_date) AS gap_start, max(order_date) AS gap_end, count(*) AS gap_days
+FROM runs GROUP BY machine_code, run
+"""
+
 LANE_SALES = _with(API_BOOK_CTES) + """
 SELECT machine_code, cargo_lane, count(*) AS cnt,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty,

@@ -310,6 +310,10 @@ def product_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.product_mix_shift(book(spark, tables_dir), 7, 28)
 
 
+def machine_uptime_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.machine_uptime_gaps(book(spark, tables_dir))
+
+
 def lane_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.lane_sales(book(spark, tables_dir))
 
