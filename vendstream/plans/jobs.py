@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendstream.operators import audit, dedup, documents, sales, series, stock
-from vendstream.operators.normalize import drop_untimed, normalize_api_orders
+from vendstream.operators.normalize import drop_untimed, normalize_api_orders, normalize_export_orders
 from vendstream.plans import feed, reports
 from vendstream.session import shared_dir
 from vendstream.sinks import books
 from vendstream.sources import snapshots
-from vendstream.sources.tables import machine_sites
+from vendstream.sources.pages import flatten_order_pages
+from vendstream.sources.tables import load, machine_sites
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,6 @@ def refresh_book(spark: SparkSession, pages: DataFrame, sites: DataFrame, root:
     The batch is de-duplicated first and then upserted into the newest
     stored version, so replaying pages that were already merged changes
     nothing."""
-    from vendstream.sources.pages import flatten_order_pages
     batch = dedup.dedup_api_orders(flatten_order_pages(pages))
     store_root = f"{root}/raw"
     try:
@@ -56,7 +56,6 @@ def refresh_book(spark: SparkSession, pages: DataFrame, sites: DataFrame, root:
 
 def refresh_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh job over all landed pages of the folder; returns the new book."""
-    from vendstream.sources.tables import load
     root = shared_dir(spark, "refresh")
     return refresh_book(spark, load(spark, tables_dir, "order_pages"),
                         machine_sites(spark, tables_dir), root, reports.FEED_TODAY)
@@ -67,7 +66,6 @@ def rebuild_from_exports(spark: SparkSession, lines: DataFrame, sites: DataFrame
     """Legacy job: export lines to a de-duplicated book that replaces any
     earlier one, with machine table, CSV copy in payment order and audit."""
     deduped = dedup.dedup_exports(lines)
-    from vendstream.operators.normalize import normalize_export_orders
     book = normalize_export_orders(deduped, sites)
     books.write_book(book, f"{root}/book")
     stored = books.read_book(spark, f"{root}/book")
