@@ -48,7 +48,8 @@ def test_streamed_book_matches_batch_book_whatever_the_landing_order(spark, sf00
 
     def land(name, as_name=None):
         shutil.copy(f"{staging}/{name}", f"{landing}/{as_name or name}")
-        streams.run_order_book(spark, landing, sites, root, files_per_batch=1)
+        # Fold the raw store every micro-batch, so reads go through bases.
+        streams.run_order_book(spark, landing, sites, root, files_per_batch=1, compact_every=1)
 
     # Newest batches land first, the oldest afterwards: later versions must
     # still win because arrival order is carried in the rows.

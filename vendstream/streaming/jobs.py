@@ -18,10 +18,11 @@ INVENTORY_PAGES_FILES = "inventory_pages*.parquet"
 
 
 def run_order_book(spark: SparkSession, landing: str, sites: DataFrame, root: str,
-                   glob: str | None = ORDER_PAGES_FILES, files_per_batch: int | None = None) -> None:
+                   glob: str | None = ORDER_PAGES_FILES, files_per_batch: int | None = None,
+                   compact_every: int = order_book.COMPACT_EVERY) -> None:
     """Stream the landed order pages into the book under ``root`` until caught up."""
     q = order_book.start(spark, landing, sites, root, f"{root}/_checkpoints/order_book",
-                         glob=glob, files_per_batch=files_per_batch)
+                         glob=glob, files_per_batch=files_per_batch, compact_every=compact_every)
     q.awaitTermination()
 
 

@@ -47,34 +47,79 @@ def book_root(root: str) -> str:
     return f"{root.rstrip('/')}/book"
 
 
+# Every this many micro-batches the raw store's current versions are folded
+# into a base, so a micro-batch reads one base and the change commits after
+# it instead of the whole change history.
+COMPACT_EVERY = 50
+
+BASE_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+
+
+def base_root(root: str) -> str:
+    return f"{root.rstrip('/')}/raw_base"
+
+
+def base_log_root(root: str) -> str:
+    return f"{root.rstrip('/')}/raw_base_log"
+
+
+def _newest_base(spark: SparkSession, root: str, before: int | None) -> int | None:
+    log = versioned._read(spark, base_log_root(root), BASE_LOG_SCHEMA)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.filter(F.col("upto") < before)
+    return log.agg(F.max("upto")).first()[0]
+
+
 def read_raw_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Stored raw versions as of commit ``before`` (all if None): the newest
+    folded base below it and the change commits after that base. Taking the
+    latest version per key over these gives the raw store."""
     schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField(versioned.COMMIT, T.LongType())])
     raw = versioned._read(spark, raw_root(root), schema)
     if raw is None:
         return None
     if before is not None:
         raw = raw.filter(F.col(versioned.COMMIT) < before)
-    return raw.drop(versioned.COMMIT)
+    upto = _newest_base(spark, root, before)
+    if upto is None:
+        return raw.drop(versioned.COMMIT)
+    base = spark.read.schema(RAW_SCHEMA).parquet(f"{base_root(root)}/upto={upto}")
+    return base.unionByName(raw.filter(F.col(versioned.COMMIT) > upto).drop(versioned.COMMIT))
 
 
-def current_raw(spark: SparkSession, root: str) -> DataFrame | None:
-    """The raw store: the latest stored version of every order key."""
-    raw = read_raw_versions(spark, root)
-    if raw is None:
-        return None
+def _latest_per_key(raw: DataFrame) -> DataFrame:
     cols = [c for c in RAW_SCHEMA.fieldNames() if c != "order_key"]
     return (raw.groupBy("order_key")
             .agg(F.max_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_v"))
             .select("order_key", "_v.*"))
 
 
+def current_raw(spark: SparkSession, root: str) -> DataFrame | None:
+    """The raw store: the latest stored version of every order key."""
+    raw = read_raw_versions(spark, root)
+    return None if raw is None else _latest_per_key(raw)
+
+
+def fold_raw_store(spark: SparkSession, root: str, commit: int) -> None:
+    """Write the raw store as of ``commit`` (inclusive) as a base, then log
+    it; readers use a base only once it is logged, and a re-run of the same
+    commit rewrites the same base."""
+    (_latest_per_key(read_raw_versions(spark, root, before=commit + 1))
+     .write.mode("overwrite").parquet(f"{base_root(root)}/upto={commit}"))
+    (spark.range(1).select(F.lit(commit).cast("long").alias("upto"))
+     .write.mode("overwrite").parquet(f"{base_log_root(root)}/entry={commit}"))
+
+
 def read_book(spark: SparkSession, root: str) -> DataFrame | None:
     """The current streamed book, in book columns."""
     keyed = versioned.read_current(spark, book_root(root), KEYED_BOOK_SCHEMA, ["order_date"])
     return None if keyed is None else keyed.select(*BOOK_COLUMNS)
 
 
-def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: str, commit: int) -> None:
+def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: str, commit: int,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Merge one micro-batch of landed pages into the raw store and book."""
     incoming = dedup_api_orders(flatten_order_pages(pages)).persist()
     through = pages.select(F.max(F.to_date(F.substring("request.endtime", 1, 10)))).first()[0]
@@ -114,10 +159,13 @@ def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: s
     versioned.write_units(rows, touched, book_root(root), commit, ["order_date"])
     for df in (incoming, old, changed, touched):
         df.unpersist()
+    if compact_every and commit > 0 and commit % compact_every == 0:
+        fold_raw_store(spark, root, commit)
 
 
 def start(spark: SparkSession, landing: str, sites: DataFrame, root: str, checkpoint: str,
-          glob: str | None = None, files_per_batch: int | None = None, available_now: bool = True):
+          glob: str | None = None, files_per_batch: int | None = None, available_now: bool = True,
+          compact_every: int = COMPACT_EVERY):
     """Start the streaming refresh over page files landing in ``landing``."""
     reader = spark.readStream.schema(ORDER_PAGE_SCHEMA)
     if glob:
@@ -126,6 +174,7 @@ def start(spark: SparkSession, landing: str, sites: DataFrame, root: str, checkp
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pages = reader.parquet(landing)
     writer = (pages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, commit: merge_pages(spark, df, sites, root, commit)))
+              .foreachBatch(lambda df, commit: merge_pages(spark, df, sites, root, commit,
+                                                           compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
