@@ -47,10 +47,10 @@ def book_root(root: str) -> str:
     return f"{root.rstrip('/')}/book"
 
 
-# Every this many micro-batches the raw store's current versions are folded
-# into a base, so a micro-batch reads one base and the change commits after
-# it instead of the whole change history.
-COMPACT_EVERY = 50
+# Every this many micro-batches the raw store's current versions and the
+# book's commit log are folded into bases, so a micro-batch reads one base
+# and the commits after it instead of the whole history.
+COMPACT_EVERY = versioned.FOLD_EVERY
 
 BASE_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
@@ -156,7 +156,7 @@ def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: s
                 .join(changed.select("order_key"), "order_key", "left_anti"))
     rows = kept.select(*KEYED_BOOK_SCHEMA.fieldNames()).unionByName(
         new_rows.select(*KEYED_BOOK_SCHEMA.fieldNames()))
-    versioned.write_units(rows, touched, book_root(root), commit, ["order_date"])
+    versioned.write_units(rows, touched, book_root(root), commit, ["order_date"], compact_every)
     for df in (incoming, old, changed, touched):
         df.unpersist()
     if compact_every and commit > 0 and commit % compact_every == 0:

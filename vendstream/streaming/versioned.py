@@ -30,13 +30,49 @@ def log_path(root: str) -> str:
     return f"{root.rstrip('/')}/touched"
 
 
-def write_units(rows: DataFrame, touched: DataFrame, root: str, commit: int, units: list[str]) -> None:
-    """Write the new contents of the touched units, then the touched list."""
+# Every this many commits the newest commit per unit is folded into a base
+# of the log, so readers scan one base and the log entries after it.
+FOLD_EVERY = 50
+
+
+def log_base_path(root: str) -> str:
+    return f"{root.rstrip('/')}/touched_base"
+
+
+def log_base_index_path(root: str) -> str:
+    return f"{root.rstrip('/')}/touched_base_index"
+
+
+def write_units(rows: DataFrame, touched: DataFrame, root: str, commit: int, units: list[str],
+                fold_every: int = FOLD_EVERY) -> None:
+    """Write the new contents of the touched units, then the touched list;
+    every ``fold_every`` commits, fold the log into a new base."""
     (rows.hint("rebalance", *units)
      .write.mode("overwrite").partitionBy(*units)
      .parquet(f"{rows_path(root)}/{COMMIT}={commit}"))
-    (touched.select(*units).distinct().coalesce(1)
-     .write.mode("overwrite").parquet(f"{log_path(root)}/{COMMIT}={commit}"))
+    unit_rows = touched.select(*units).distinct()
+    unit_rows.coalesce(1).write.mode("overwrite").parquet(f"{log_path(root)}/{COMMIT}={commit}")
+    if fold_every and commit > 0 and commit % fold_every == 0:
+        fold_log(rows.sparkSession, root, units, unit_rows.schema, commit)
+
+
+def _newest_log_base(spark: SparkSession, root: str, before: int | None) -> int | None:
+    index = _read(spark, log_base_index_path(root), T.StructType([T.StructField("upto", T.LongType())]))
+    if index is None:
+        return None
+    if before is not None:
+        index = index.filter(F.col("upto") < before)
+    return index.agg(F.max("upto")).first()[0]
+
+
+def fold_log(spark: SparkSession, root: str, units: list[str], unit_schema: T.StructType,
+             commit: int) -> None:
+    """Write the newest commit per unit as of ``commit`` (inclusive) as a log
+    base, then index it; a base is used only once it is indexed."""
+    winners = current_commits(spark, root, units, unit_schema, before=commit + 1)
+    winners.write.mode("overwrite").parquet(f"{log_base_path(root)}/upto={commit}")
+    (spark.range(1).select(F.lit(commit).cast("long").alias("upto"))
+     .write.mode("overwrite").parquet(f"{log_base_index_path(root)}/entry={commit}"))
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
@@ -60,6 +96,10 @@ def current_commits(spark: SparkSession, root: str, units: list[str], unit_schem
         return None
     if before is not None:
         log = log.filter(F.col(COMMIT) < before)
+    upto = _newest_log_base(spark, root, before)
+    if upto is not None:
+        base = spark.read.schema(log_schema).parquet(f"{log_base_path(root)}/upto={upto}")
+        log = base.unionByName(log.filter(F.col(COMMIT) > upto))
     return log.groupBy(*units).agg(F.max(COMMIT).alias(COMMIT))
 
 
