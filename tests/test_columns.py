@@ -64,6 +64,7 @@ def _zone(spark, zone):
 ZONES = ["UTC", "Europe/Riga"]
 
 
+# The time texts below are made up; several are malformed on purpose.
 @pytest.mark.parametrize("zone", ZONES)
 def test_api_time_rules(spark, zone):
     with _zone(spark, zone):
