@@ -182,3 +182,28 @@ def test_uptime_gaps_are_runs_of_days_without_any_line(spark):
     got = sorted(tuple(r) for r in series.machine_uptime_gaps(b).collect())
     assert got == [("A", D(2026, 3, 3), D(2026, 3, 4), 2), ("A", D(2026, 3, 6), D(2026, 3, 6), 1),
                    ("B", D(2026, 3, 4), D(2026, 3, 5), 2)]
+
+
+def test_idle_machines_lists_quiet_and_never_sold_machines(spark):
+    b = book(spark, [book_row("1", "2026-03-06 10:00:00", "A"),
+                     book_row("2", "2026-03-04 10:00:00", "C"),
+                     book_row("3", "2026-03-05 10:00:00", "B", status="Shipment failed")])
+    got = sorted(tuple(r) for r in sales.idle_machines(b, 1).collect())
+    assert got == [("B", None, None), ("C", D(2026, 3, 4), 2)]
+
+
+def test_product_mix_shift_has_null_shares_for_an_empty_period(spark):
+    b = book(spark, [book_row("1", "2026-03-06 10:00:00", "A", product="Tea", qty=3),
+                     book_row("2", "2026-03-05 10:00:00", "A", product="Water", qty=1)])
+    got = {r.product_name: r for r in sales.product_mix_shift(b, 7, 28).collect()}
+    assert (got["Tea"].recent_qty, got["Tea"].prior_qty) == (3, 0)
+    assert got["Tea"].recent_share == 0.75 and got["Tea"].prior_share is None
+    assert got["Water"].share_change is None
+
+
+def test_days_of_cover_is_null_without_recent_sales(spark):
+    s = spark.createDataFrame([("A", "Tea", 7, 10, 14), ("A", "Water", 5, 10, 0)],
+                              "machine_code string, product_name string, remaining int, "
+                              "capacity int, sold7 bigint")
+    got = {r.product_name: (r.daily_sold, r.days_of_cover) for r in stock.days_of_cover(s).collect()}
+    assert got == {"Tea": (2.0, 3.5), "Water": (0.0, None)}
