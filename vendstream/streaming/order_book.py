@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendstream.functions import iso_date
 from vendstream.operators.dedup import ARRIVAL, dedup_api_orders
 from vendstream.operators.normalize import normalize_api_orders
 from vendstream.schemas import BOOK_COLUMNS, BOOK_SCHEMA, ORDER_FIELDS, ORDER_PAGE_SCHEMA
@@ -122,7 +123,7 @@ def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: s
                 compact_every: int = COMPACT_EVERY) -> None:
     """Merge one micro-batch of landed pages into the raw store and book."""
     incoming = dedup_api_orders(flatten_order_pages(pages)).persist()
-    through = pages.select(F.max(F.to_date(F.substring("request.endtime", 1, 10)))).first()[0]
+    through = pages.select(F.max(iso_date(F.substring("request.endtime", 1, 10)))).first()[0]
     stored = read_raw_versions(spark, root, before=commit)
     keys = incoming.select("order_key")
     raw_cols = [c for c in RAW_SCHEMA.fieldNames() if c not in ("order_key", "fetched_through")]
