@@ -12,11 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vendstream.operators.dedup import dedup_api_orders
-from vendstream.plans import reports
+from vendstream.plans import jobs, reports
 from vendstream.sources.pages import flatten_order_pages
 from vendstream.sources.tables import load, machine_sites
 from vendstream.streaming import jobs as streams
-from vendstream.streaming import order_book, sales_buckets
+from vendstream.streaming import order_book, sales_buckets, stock_view
 
 
 def _rows(df, cols):
@@ -75,3 +75,25 @@ def test_streamed_book_matches_batch_book_whatever_the_landing_order(spark, sf00
     cols = ["grain", "bucket_start", "machine_code", "cnt", "rev"]
     assert _rows(got, cols) == _rows(want, cols)
     assert got.filter(F.col("grain") == "week").count() > 0
+
+
+def test_streamed_stock_view_matches_the_batch_view_when_pages_trickle_in(spark, sf001, scratch):
+    staging, landing, root = f"{scratch}/staging", f"{scratch}/landing", f"{scratch}/stock"
+    for d in (staging, landing):
+        os.makedirs(d)
+    table = pq.read_table(f"{sf001}/inventory_pages.parquet")
+    # Pages are split across files in reverse page order, so the newest
+    # snapshot is only complete once the last file has landed.
+    order = sorted(range(table.num_rows), key=lambda i: (-table.column("page")[i].as_py(), i))
+    third = -(-len(order) // 3)
+    sites = machine_sites(spark, sf001)
+    for n in range(3):
+        name = f"inventory_pages_{n:02d}.parquet"
+        pq.write_table(table.take(order[n * third:(n + 1) * third]), f"{staging}/{name}")
+        shutil.copy(f"{staging}/{name}", f"{landing}/{name}")
+        stock_view.start(spark, landing, sites, lambda: reports.book(spark, sf001), root,
+                         f"{root}/_checkpoints", glob=streams.INVENTORY_PAGES_FILES,
+                         files_per_batch=1).awaitTermination()
+    cols = stock_view.VIEW_COLUMNS
+    want = jobs.stock_view(reports.current_stock(spark, sf001), reports.book(spark, sf001))
+    assert _rows(stock_view.read_view(spark, root), cols) == _rows(want, cols)

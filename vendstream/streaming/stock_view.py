@@ -1,7 +1,8 @@
 """Streaming stock view: each complete inventory snapshot replaces the view.
 
 Landed stock pages are appended to a page store under the micro-batch's
-commit id. A snapshot is complete once its distinct pages hold as many rows
+commit id, partitioned by snapshot, so a micro-batch reads only the pages of
+the snapshots it touched and of the one it applies. A snapshot is complete once its distinct pages hold as many rows
 as the vendor's ``data.total`` says; until then it is not applied, however
 its pages were split over micro-batches. Each micro-batch that finds a
 complete snapshot writes a whole new view version (newest complete snapshot,
@@ -52,12 +53,20 @@ def complete_snapshots(pages: DataFrame) -> DataFrame:
 def apply_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, book_reader, root: str,
                 commit: int) -> None:
     """Store one micro-batch of stock pages and apply the newest complete snapshot."""
-    pages.write.mode("overwrite").parquet(f"{_pages_path(root)}/{versioned.COMMIT}={commit}")
+    pages.write.mode("overwrite").partitionBy("snapshot_id").parquet(
+        f"{_pages_path(root)}/{versioned.COMMIT}={commit}")
     schema = T.StructType(list(INVENTORY_PAGE_SCHEMA.fields) + [T.StructField(versioned.COMMIT, T.LongType())])
     landed = spark.read.schema(schema).parquet(_pages_path(root)).filter(F.col(versioned.COMMIT) <= commit)
-    newest = complete_snapshots(landed).agg(F.max("snapshot_id")).first()[0]
-    if newest is None:
+    # Only a snapshot with a page in this micro-batch can have become
+    # complete; earlier ones were already weighed when their pages landed.
+    touched = pages.select("snapshot_id").distinct()
+    fresh = (complete_snapshots(landed.join(F.broadcast(touched), "snapshot_id", "left_semi"))
+             .agg(F.max("snapshot_id")).first()[0])
+    applied = _applied_snapshot(spark, root, commit)
+    candidates = [s for s in (fresh, applied) if s is not None]
+    if not candidates:
         return
+    newest = max(candidates)
     rows = normalize_inventory(flatten_inventory_pages(landed.filter(F.col("snapshot_id") == newest)), sites)
     book = book_reader()
     latest = stock.latest_inventory(rows)
@@ -69,6 +78,14 @@ def apply_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, book_re
      .write.mode("overwrite").parquet(f"{_log_path(root)}/{versioned.COMMIT}={commit}"))
 
 
+def _applied_snapshot(spark: SparkSession, root: str, before: int) -> int | None:
+    """The newest snapshot applied by a commit before ``before``."""
+    log = versioned._read(spark, _log_path(root), LOG_SCHEMA)
+    if log is None:
+        return None
+    return log.filter(F.col(versioned.COMMIT) < before).agg(F.max("snapshot_id")).first()[0]
+
+
 def read_view(spark: SparkSession, root: str) -> DataFrame | None:
     """The stock view of the newest committed version."""
     log = versioned._read(spark, _log_path(root), LOG_SCHEMA)
