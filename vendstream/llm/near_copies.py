@@ -9,7 +9,7 @@ parts. Links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ TREES = 8
 # Pairs estimated at NEAR or more are confirmed: four times that below.
 SKETCH = 128
 NEAR = 0.6
+# Near pairs of a document that are confirmed first.
+BEST = 2
 # Documents of a node that are compared with one another.
 SMALL = 1024
 # Children that a document enters at each further level, and the most levels.
@@ -73,9 +75,9 @@ def features(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(build, FEATURES)
 
 
-def _near_pairs(sketches: np.ndarray, labels: np.ndarray, best: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with different labels estimated at NEAR or more; with
-    ``best``, only those that are among the best of one of their rows."""
+def _near(sketches: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows with different labels estimated at NEAR or more, and
+    how many minwise values they share."""
     ones, others, scores = [], [], []
     for i in range(len(sketches) - 1):
         alike = np.count_nonzero(sketches[i + 1:] == sketches[i], axis=1)
@@ -83,42 +85,62 @@ def _near_pairs(sketches: np.ndarray, labels: np.ndarray, best: int | None) -> t
         ones.append(np.full(len(hit), i))
         others.append(hit + i + 1)
         scores.append(alike[hit])
-    ones, others, scores = (np.concatenate(x) if x else np.zeros(0, int) for x in (ones, others, scores))
-    if best is not None and len(ones):
-        order = np.argsort(-scores, kind="stable")
-        ends = pd.Series(np.column_stack((ones[order], others[order])).ravel())
-        rank = ends.groupby(ends).cumcount().to_numpy().reshape(-1, 2).min(axis=1)
-        order = order[rank < best]
-        ones, others = ones[order], others[order]
-    return ones, others
-
-
-def _compare(blocks: DataFrame, sketches: DataFrame, labels: DataFrame | None, best: int | None) -> DataFrame:
-    """Compare the documents of each block (block, id) with one another.
-
-    Many small blocks share a task's group; a group holds a few times SMALL
-    documents however many there are."""
-    groups = max(1, blocks.count() // (4 * SMALL))
-    rows = blocks.join(sketches, "id")
-    rows = (rows.withColumn("label", F.col("id")) if labels is None else
-            rows.join(labels.withColumnRenamed("component", "label"), "id", "left")
-            .withColumn("label", F.coalesce("label", "id")))
-
-    def pairs(group: pd.DataFrame) -> pd.DataFrame:
+    return np.concatenate(ones), np.concatenate(others), np.concatenate(scores)
+
+
+def _best_pairs(block: dict[str, np.ndarray]) -> np.ndarray:
+    """The near pairs of a block that are among the BEST of one of their rows."""
+    ones, others, scores = _near(block["sketch"], block["id"])
+    order = np.argsort(-scores, kind="stable")
+    ends = pd.Series(np.column_stack((ones[order], others[order])).ravel())
+    rank = ends.groupby(ends).cumcount().to_numpy().reshape(-1, 2).min(axis=1)
+    order = order[rank < BEST]
+    return np.column_stack((block["id"][ones[order]], block["id"][others[order]]))
+
+
+def _undecided(block: dict[str, np.ndarray]) -> np.ndarray:
+    """The rows of a block that are near a row of another component."""
+    ones, others, _ = _near(block["sketch"], block["label"])
+    rows = np.union1d(ones, others).astype(np.int64)
+    return np.column_stack((block["block"][rows], block["id"][rows]))
+
+
+def _links(block: dict[str, np.ndarray]) -> np.ndarray:
+    """Compare the full shingle sets of a block. Of the links found, those
+    that join its rows into components are enough."""
+    sets = list(_shingle_sets(pa.array(block["text"], pa.large_string())))
+    sizes, labels, links = np.array([len(s) for s in sets]), block["label"].copy(), []
+    every, place = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    for i in range(len(sets) - 1):
+        own = np.zeros(len(every), np.int64)
+        own[place[starts[i]:starts[i] + sizes[i]]] = 1
+        both = np.add.reduceat(own[place[starts[i + 1]:]], starts[i + 1:] - starts[i + 1])
+        alike = np.flatnonzero(both >= SIMILAR * (sizes[i] + sizes[i + 1:] - both)) + i + 1
+        for j in alike:
+            if labels[j] != labels[i]:
+                links.append((block["id"][i], block["id"][j]))
+                labels[labels == labels[j]] = labels[i]
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _in_blocks(rows: DataFrame, compare: Callable[[dict[str, np.ndarray]], np.ndarray], names: tuple[str, str]) -> DataFrame:
+    """Apply ``compare`` to every block of ``rows`` (block, id, ...) with two
+    rows or more. Many small blocks share a task's group; a group holds a few
+    times SMALL rows however many there are."""
+    groups = max(1, rows.count() // (4 * SMALL))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "id"])
-        ids, labels = group["id"].to_numpy(), group["label"].to_numpy()
-        table = np.frombuffer(b"".join(group["sketch"]), np.uint16).reshape(-1, SKETCH)
-        cuts = np.flatnonzero(np.diff(group["block"].to_numpy())) + 1
-        found = []
-        for a, b in zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(ids)]))):
-            if b - a > 1:
-                one, other = _near_pairs(table[a:b], labels[a:b], best)
-                found.append(np.column_stack((ids[a + one], ids[a + other])))
-        found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(found, columns=["a", "b"])
+        columns = {c: group[c].to_numpy() for c in group.columns}
+        if "sketch" in columns:
+            columns["sketch"] = np.frombuffer(b"".join(group["sketch"]), np.uint16).reshape(-1, SKETCH)
+        cuts = [0, *(np.flatnonzero(np.diff(columns["block"])) + 1), len(group)]
+        found = [compare({c: v[a:b] for c, v in columns.items()}) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1]
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=names)
 
-    return (rows.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups)).alias("part"))
-            .applyInPandas(lambda g: pairs(g), "a long, b long").distinct())
+    part = F.pmod(F.xxhash64("block"), F.lit(groups)).alias("part")
+    return rows.groupBy(part).applyInPandas(lambda g: run(g), f"{names[0]} long, {names[1]} long").distinct()
 
 
 def confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -204,14 +226,19 @@ def near_copies(documents: DataFrame) -> DataFrame:
     # Large nodes are cut by chance here: most of their near copies meet one.
     cut = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SMALL).cast("int"))
     blocks = stored(nodes.select(F.xxhash64("node", cut).alias("block"), "id"), "blocks")
-    checked = stored(_compare(blocks, sketches, None, 2), "pairs")
-    confirmed = stored(confirm(documents, checked), "confirmed")
+    pairs = stored(_in_blocks(blocks.join(sketches, "id"), _best_pairs, ("a", "b")), "pairs")
+    confirmed = stored(confirm(documents, pairs), "confirmed")
     labels = components(confirmed)
-    if not nodes.filter(F.col("n") > SMALL).isEmpty():
-        blocks = stored(blocks.union(_branch(nodes.filter(F.col("n") > SMALL).select("node", "id"), sketches, labels)),
-                        "blocks")
-    rest = stored(_compare(blocks, sketches, labels, None).join(checked, ["a", "b"], "left_anti"), "pairs")
-    labels = components(confirmed.union(confirm(documents, rest)))
+    large = nodes.filter(F.col("n") > SMALL).select("node", "id")
+    if not large.isEmpty():
+        blocks = stored(blocks.union(_branch(large, sketches, labels)), "blocks")
+    # Most near copies are linked by now. What is near another component is
+    # compared on the full sets, block by block, so that no pairs are listed.
+    labelled = blocks.join(labels, "id", "left").select("block", "id", F.coalesce("component", "id").alias("label"))
+    rest = stored(_in_blocks(labelled.join(sketches, "id"), _undecided, ("block", "id")), "undecided")
+    texts = rows_of(documents.select("doc_id", "text"), rest.select(F.col("id").alias("doc_id")).distinct())
+    rest = rest.join(labelled.distinct(), ["block", "id"]).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    labels = components(confirmed.union(_in_blocks(rest, _links, ("a", "b"))))
     near = found.join(classes, ["same_a", "same_b"], "left").join(labels, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return near.select("doc_id", "n_shingles", component.alias("component_id"),
