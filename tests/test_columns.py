@@ -91,7 +91,8 @@ def test_export_time_rules(spark, zone):
 
 
 def test_quantity(spark):
-    assert _one(spark, as_quantity("v"), ["2", None, "", "x", "2.0", " 3 "]) == [2, 0, 0, None, None, 3]
+    assert _one(spark, as_quantity("v"), ["2", None, "", "x", "2.0", " 3 ", "2.5", "nan", "1d"]) == [
+        2, 0, 0, None, 2, 3, None, None, None]
     assert _one(spark, as_quantity("v", missing=None), [None, "1"]) == [None, 1]
 
 

@@ -92,7 +92,7 @@ def test_streamed_stock_view_matches_the_batch_view_when_pages_trickle_in(spark,
         pq.write_table(table.take(order[n * third:(n + 1) * third]), f"{staging}/{name}")
         shutil.copy(f"{staging}/{name}", f"{landing}/{name}")
         stock_view.start(spark, landing, sites, lambda: reports.book(spark, sf001), root,
-                         f"{root}/_checkpoints", glob=streams.INVENTORY_PAGES_FILES,
+                         f"{root}/_checkpoints", glob="inventory_pages*.parquet",
                          files_per_batch=1).awaitTermination()
     cols = stock_view.VIEW_COLUMNS
     want = jobs.stock_view(reports.current_stock(spark, sf001), reports.book(spark, sf001))

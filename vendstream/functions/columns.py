@@ -33,7 +33,7 @@ _EXPORT_TIME = (
     r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
 )
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_INTEGER = r"^\s*[+-]?\d+\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _c(c: Column | str) -> Column:
@@ -176,18 +176,19 @@ def money(text: Column | str) -> Column:
 
 
 def as_quantity(text: Column | str, missing: int | None = 0) -> Column:
-    """A quantity text as an integer. Null or empty gives ``missing``; text
-    that is not a whole number gives null."""
+    """A quantity text as an integer, ``2.0`` included. Null or empty gives
+    ``missing``; text that is not a whole number gives null."""
     t = _c(text)
-    parsed = F.when(t.rlike(_INTEGER), t.try_cast("int"))
+    value = t.try_cast("decimal(38,10)")
+    parsed = F.when(value.try_cast("int") == value, value.try_cast("int"))
     if missing is None:
         return parsed
     return F.when(t.isNull() | (t == ""), F.lit(missing)).otherwise(parsed)
 
 
 def is_number(text: Column | str) -> Column:
-    """True when the text reads as a number."""
-    return _c(text).try_cast("double").isNotNull()
+    """True when the text is a decimal number; words such as ``nan`` are not."""
+    return F.coalesce(_c(text).rlike(_NUMBER), F.lit(False))
 
 
 def machine_label(location: Column | str, code: Column | str) -> Column:

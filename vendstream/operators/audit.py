@@ -18,10 +18,13 @@ from vendstream.operators.normalize import api_book_columns, drop_untimed, norma
 from vendstream.schemas import BOOK_COLUMNS
 
 
+def _unreadable(text: str) -> F.Column:
+    return F.coalesce(present(text) & ~is_number(text), F.lit(False))
+
+
 def bad_export_amounts(rows: DataFrame) -> F.Column:
     """Export lines whose price or quantity is present but not a number."""
-    bad = ((present("commodity_price") & ~is_number("commodity_price"))
-           | (present("quantity") & ~is_number("quantity")))
+    bad = _unreadable("commodity_price") | _unreadable("quantity")
     return rows.filter(bad).select(F.count(F.lit(1))).scalar()
 
 
@@ -45,7 +48,7 @@ def export_audit(raw_lines: DataFrame, deduped: DataFrame, book: DataFrame) -> D
 def bad_api_amounts(raw: DataFrame) -> DataFrame:
     """Raw orders whose chosen price text or quantity text cannot be read."""
     cols = api_book_columns(raw)
-    return cols.filter(F.col("price_eur").isNull() | F.col("quantity").isNull())
+    return cols.filter(_unreadable("_price_text") | _unreadable("spsl"))
 
 
 def refresh_summary(store: DataFrame, batch: DataFrame, today: dt.date | str) -> DataFrame:
@@ -64,7 +67,7 @@ def refresh_summary(store: DataFrame, batch: DataFrame, today: dt.date | str) ->
         F.min(F.when(timed, F.col("order_date"))).alias("first_day"),
         F.max(F.when(timed, F.col("order_date"))).alias("last_day"),
         F.coalesce(F.sum(F.when(shipped, F.col("price_eur"))), zero_money()).alias("shipped_revenue"),
-        F.count(F.when(F.col("price_eur").isNull() | F.col("quantity").isNull(), 1)).alias("bad_amounts"))
+        F.count(F.when(_unreadable("_price_text") | _unreadable("spsl"), 1)).alias("bad_amounts"))
     new_orders = batch.join(store.select("order_key"), "order_key", "left_anti")
     return stats.select(
         "total_orders", new_orders.select(F.count(F.lit(1))).scalar().alias("new_orders"),
@@ -100,8 +103,8 @@ def rejected_api_orders(deduped: DataFrame) -> DataFrame:
     reasons = F.array(
         F.when(F.col("_time_text") == "", F.lit("no_time")),
         F.when((F.col("_time_text") != "") & F.col("payment_time").isNull(), F.lit("bad_time")),
-        F.when(F.col("price_eur").isNull(), F.lit("bad_price")),
-        F.when(present("spsl") & F.col("quantity").isNull(), F.lit("bad_quantity")),
+        F.when(~is_number("_price_text"), F.lit("bad_price")),
+        F.when(_unreadable("spsl"), F.lit("bad_quantity")),
     )
     return (cols.select("order_key", F.explode(F.array_compact(reasons)).alias("reason")))
 

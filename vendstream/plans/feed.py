@@ -32,9 +32,10 @@ def raw_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_api_orders(raw_orders(spark, tables_dir))
 
 
-def api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised last versions, with ``order_key``, untimed orders included."""
-    return normalize_api_orders(raw_store(spark, tables_dir), machine_sites(spark, tables_dir))
+def api_orders(spark: SparkSession, tables_dir: str, store: DataFrame | None = None) -> DataFrame:
+    """Normalised last versions, with ``order_key``, untimed orders included;
+    from ``store`` if the last versions are at hand."""
+    return normalize_api_orders(store or raw_store(spark, tables_dir), machine_sites(spark, tables_dir))
 
 
 def api_book(spark: SparkSession, tables_dir: str) -> DataFrame:

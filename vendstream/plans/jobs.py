@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendstream.functions import iso_date
 from vendstream.operators import audit, dedup, documents, sales, series, stock
 from vendstream.operators.normalize import drop_untimed, normalize_api_orders, normalize_export_orders
 from vendstream.plans import feed, reports
@@ -61,6 +63,29 @@ def refresh_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
                         machine_sites(spark, tables_dir), root, reports.FEED_TODAY)
 
 
+def resume_refresh(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: str, today: dt.date | str,
+                   since: dt.date | str | None = None) -> DataFrame:
+    """Refresh the book under ``root`` from newly fetched pages, as
+    ``refresh_book`` does, but merge only windows that reach the resume date.
+
+    That date is the watermark of the stored orders unless ``since`` names
+    another. A page whose window has no readable end counts as new."""
+    stored = books.read_raw_store(spark, f"{root}/raw")
+    since = dedup.ingest_watermark(stored, today, reports.DEFAULT_SINCE, since).first()[0]
+    end = iso_date(F.substring("request.endtime", 1, 10))
+    return refresh_book(spark, pages.filter(end.isNull() | (end >= F.lit(since))), sites, root, today)
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The book after a first refresh up to the batch cutoff and a second one
+    that resumes from its watermark."""
+    root = shared_dir(spark, "incremental")
+    pages, sites = load(spark, tables_dir, "order_pages"), machine_sites(spark, tables_dir)
+    early = F.col("fetched_at") < F.lit(reports.BATCH_CUTOFF)
+    refresh_book(spark, pages.filter(early), sites, root, reports.FEED_TODAY)
+    return resume_refresh(spark, pages.filter(~early), sites, root, reports.FEED_TODAY)
+
+
 def rebuild_from_exports(spark: SparkSession, lines: DataFrame, sites: DataFrame,
                          root: str) -> DataFrame:
     """Legacy job: export lines to a de-duplicated book that replaces any
@@ -120,12 +145,11 @@ def publish_snapshot(spark: SparkSession, book: DataFrame, latest_stock, root: s
             continue
         written.append((name, path))
     dense.unpersist()
-    counts = [spark.read.json(path).select(F.lit(name).alias("dataset"), F.lit(as_of).alias("as_of"))
-              .groupBy("dataset", "as_of").count() for name, path in written]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.withColumnRenamed("count", "row_count")
+    # One line of text per document: counting needs no schema, and an empty
+    # dataset counts 0.
+    counts = [spark.read.text(path).agg(F.count("*").alias("row_count"))
+              .select(F.lit(name).alias("dataset"), F.lit(as_of).alias("as_of"), "row_count") for name, path in written]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def publish_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

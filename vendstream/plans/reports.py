@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the tables and returns
 a DataFrame. The shared inputs - the normalised orders, the book, the raw
-store, the export book and the current stock - are built once per folder
-and session and written as tables under the session's shared checkpoint
+store, the export book and the current stock - are built once per state of
+the landed files and written as tables under the session's shared checkpoint
 folder, as a dashboard keeps its book: every report then starts from the
 same typed rows instead of re-reading and re-de-duplicating the landed
 pages, and a lost executor costs a re-read of those files, not a rebuild.
@@ -27,7 +27,7 @@ from vendstream.sources.pages import flatten_order_pages
 from vendstream.sources import exports
 from vendstream.operators.normalize import drop_untimed
 from vendstream.session import shared_dir
-from vendstream.sources.tables import load, machine_sites, product_aliases
+from vendstream.sources.tables import load, machine_sites, product_aliases, table_path
 
 # Business "today" of the sample feed, the day its last refresh ran.
 FEED_TODAY = dt.date(2025, 10, 2)
@@ -40,52 +40,65 @@ RANGE_START, RANGE_END = dt.date(2025, 6, 1), dt.date(2025, 6, 30)
 WINDOWS_SINCE = dt.date(2025, 9, 1)
 # Landing time separating the stored raw orders from the next batch.
 BATCH_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0)
+# What the order reports are built from.
+ORDER_TABLES = ("order_pages", "machine_sites")
 # Days shown by the dashboard's default chart.
 DASHBOARD_DAYS = 21
 
-_BUILT: dict[tuple[str, str, str], DataFrame] = {}
+_BUILT: dict[tuple[str, str, str], tuple[str, DataFrame]] = {}
 
 
-def _materialized(spark: SparkSession, tables_dir: str, name: str, build,
-               partition_by: str | None = None) -> DataFrame:
-    """``build(spark, tables_dir)`` written once per session as a table in
-    the shared folder and read back in its own column order."""
+def _landed(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """A mark that changes whenever a file of the tables is added, removed or
+    replaced. Only the file listing is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, t) for t in tables]))
+    return str(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def _materialized(spark: SparkSession, tables_dir: str, name: str, tables: tuple[str, ...], build,
+                  partition_by: str | None = None) -> DataFrame:
+    """``build(spark, tables_dir)`` written as a table in the shared folder
+    and read back in its own column order. It is built anew when the files of
+    ``tables``, which it comes from, have changed."""
+    landed = _landed(spark, tables_dir, tables)
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
-    if key not in _BUILT:
+    if key not in _BUILT or _BUILT[key][0] != landed:
         df = build(spark, tables_dir)
         path = shared_dir(spark, name)
         writer = (df.hint("rebalance", partition_by).write.partitionBy(partition_by)
                   if partition_by else df.write)
         writer.mode("errorifexists").parquet(path)
-        _BUILT[key] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    return _BUILT[key]
+        _BUILT[key] = landed, spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return _BUILT[key][1]
 
 
 def book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The API sales book of the folder, built once per session from the
     normalised orders."""
-    return _materialized(spark, tables_dir, "book", lambda s, d: drop_untimed(orders(s, d)),
-                      partition_by="order_date")
+    return _materialized(spark, tables_dir, "book", ORDER_TABLES, lambda s, d: drop_untimed(orders(s, d)),
+                         partition_by="order_date")
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised last versions with ``order_key``, untimed ones included."""
-    return _materialized(spark, tables_dir, "orders", feed.api_orders)
+    return _materialized(spark, tables_dir, "orders", ORDER_TABLES,
+                         lambda s, d: feed.api_orders(s, d, store(s, d)))
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last landed version of every order key."""
-    return _materialized(spark, tables_dir, "store", feed.raw_store)
+    return _materialized(spark, tables_dir, "store", ORDER_TABLES[:1], feed.raw_store)
 
 
 def export_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _materialized(spark, tables_dir, "export_book", feed.export_book)
+    return _materialized(spark, tables_dir, "export_book", ("export_rows", "machine_sites"), feed.export_book)
 
 
 def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock lines of the newest snapshot."""
-    return _materialized(spark, tables_dir, "stock",
-                      lambda s, d: stock.latest_inventory(feed.stock_rows(s, d)))
+    return _materialized(spark, tables_dir, "stock", ("inventory_pages", "machine_sites"),
+                         lambda s, d: stock.latest_inventory(feed.stock_rows(s, d)))
 
 
 def _series(spark, tables_dir, through=FEED_TODAY):
@@ -107,12 +120,9 @@ def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export lines appended file by file: each file's data lines are one
-    batch, and the batches are unioned with their provenance. The file list
-    is metadata (one name per export file), not data."""
-    rows = load(spark, tables_dir, "export_rows").filter(F.col("row_index") >= 2)
-    files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
-    return exports.union_exports([rows.filter(F.col("source_file") == f) for f in files])
+    """The data lines of every export file, duplicates included, each with
+    its file and line. All files are read in one scan."""
+    return exports.read_exports(load(spark, tables_dir, "export_rows"))
 
 
 def dedup_api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

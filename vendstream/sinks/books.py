@@ -30,7 +30,8 @@ def write_book(book: DataFrame, root: str) -> None:
     (book.select(*BOOK_COLUMNS)
      .hint("rebalance", "order_date")
      .sortWithinPartitions("order_date", "machine_code", "product_name")
-     .write.mode("overwrite").partitionBy("order_date").parquet(book_path(root)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_date")
+     .parquet(book_path(root)))
     machine_dimension(read_book(book.sparkSession, root)).write.mode("overwrite").parquet(
         machines_path(root))
 
@@ -49,6 +50,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -78,24 +81,33 @@ def new_version() -> str:
     return f"{time.time_ns():020d}"
 
 
+def _version_path(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def _finished_path(root: str) -> str:
+    return f"{root.rstrip('/')}/finished"
+
+
 def write_raw_store(store: DataFrame, root: str, fetched_through: str,
                     version: str | None = None) -> str:
     """Write the merged raw orders and the fetched-through date as a new
-    store version under ``root``; earlier versions are left untouched.
-    Returns the version written."""
+    store version under ``root``; earlier versions are left untouched. The
+    version counts once it is listed as finished. Returns the version written."""
     version = version or new_version()
     (store.select("order_key", *ORDER_FIELDS, "batch_id", "page", "position")
      .withColumn("fetched_through", F.lit(fetched_through))
-     .write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={version}"))
+     .write.mode("errorifexists").parquet(_version_path(root, version)))
+    (store.sparkSession.range(1).select(F.lit(version).alias("version")).coalesce(1)
+     .write.mode("errorifexists").parquet(f"{_finished_path(root)}/{version}"))
     return version
 
 
 def read_raw_store(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the raw store. The version is a partition
-    column, so only the newest version's files are read."""
-    versions = spark.read.parquet(root)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).drop("version")
+    """The newest finished version of the raw store; what a write that broke
+    off has left is not read."""
+    finished = spark.read.schema("version string").parquet(f"{_finished_path(root)}/*")
+    return spark.read.parquet(_version_path(root, finished.agg(F.max("version")).first()[0]))
 
 
 def write_keyed_snapshots(store: DataFrame, path: str, fetched_through: str,

@@ -55,7 +55,9 @@ def _parse_files(batches):
             text = bytes(content).decode("utf-8-sig")
             name = os.path.basename(path)
             for i, fields in enumerate(csv.reader(io.StringIO(text))):
-                fields = (fields + [None] * len(EXPORT_COLUMNS))[: len(EXPORT_COLUMNS)]
+                if len(fields) > len(EXPORT_COLUMNS):
+                    raise ValueError(f"{name}, line {i}: {len(fields)} fields, {len(EXPORT_COLUMNS)} expected")
+                fields += [None] * (len(EXPORT_COLUMNS) - len(fields))
                 out.append([name, i] + [f if f != "" else None for f in fields])
         yield pd.DataFrame(out, columns=_COLUMNS)
 
@@ -65,6 +67,7 @@ def read_export_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     Files are the unit of parallelism: each file is parsed by one task, which
     numbers its lines so the first occurrence of an order stays well defined.
-    Empty fields become null, as a spreadsheet reader would give them."""
+    Empty fields become null, as a spreadsheet reader would give them. A line
+    with more fields than there are columns is an error."""
     files = spark.read.format("binaryFile").load(pattern).select("path", "content")
     return read_exports(files.mapInPandas(_parse_files, EXPORT_ROW_SCHEMA))

@@ -16,8 +16,9 @@ KEYED_DOCUMENT = T.StructType([
 
 def parse_keyed_snapshots(lines: DataFrame) -> DataFrame:
     """One raw order row per entry of each document's ``orders`` map, with
-    its key and the document's ``fetched_through`` date."""
-    docs = lines.select(F.from_json("value", KEYED_DOCUMENT).alias("d"))
+    its key and the document's ``fetched_through`` date. A damaged document
+    is an error: dropping it would lose all its orders."""
+    docs = lines.select(F.from_json("value", KEYED_DOCUMENT, {"mode": "FAILFAST"}).alias("d"))
     rows = docs.select(F.explode("d.orders").alias("order_key", "o"), "d.fetched_through")
     return rows.select("order_key", *[F.col(f"o.{f}").alias(f) for f in ORDER_FIELDS],
                        "fetched_through")

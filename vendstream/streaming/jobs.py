@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendstream.session import shared_dir
-from vendstream.sources.tables import machine_sites
+from vendstream.sources.tables import machine_sites, table_path
 from vendstream.streaming import order_book, sales_buckets, stock_view
 
-ORDER_PAGES_FILES = "order_pages*.parquet"
-INVENTORY_PAGES_FILES = "inventory_pages*.parquet"
+
+def _landing(tables_dir: str, table: str) -> str:
+    """The table's own files, whether it is one file or a folder of parts."""
+    return f"{table_path(tables_dir, table)}*"
 
 
 def run_order_book(spark: SparkSession, landing: str, sites: DataFrame, root: str,
-                   glob: str | None = ORDER_PAGES_FILES, files_per_batch: int | None = None,
+                   glob: str | None = None, files_per_batch: int | None = None,
                    compact_every: int = order_book.COMPACT_EVERY) -> None:
     """Stream the landed order pages into the book under ``root`` until caught up."""
     q = order_book.start(spark, landing, sites, root, f"{root}/_checkpoints/order_book",
@@ -28,22 +30,22 @@ def run_order_book(spark: SparkSession, landing: str, sites: DataFrame, root: st
 
 def stream_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-book")
-    run_order_book(spark, tables_dir, machine_sites(spark, tables_dir), root)
+    run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root)
     return order_book.read_book(spark, root)
 
 
 def stream_sales_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-buckets")
-    run_order_book(spark, tables_dir, machine_sites(spark, tables_dir), root)
+    run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root)
     sales_buckets.start(spark, root, root, f"{root}/_checkpoints/buckets").awaitTermination()
     return sales_buckets.read_buckets(spark, root)
 
 
 def stream_stock_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-stock")
-    run_order_book(spark, tables_dir, machine_sites(spark, tables_dir), root)
-    q = stock_view.start(spark, tables_dir, machine_sites(spark, tables_dir),
+    run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root)
+    q = stock_view.start(spark, _landing(tables_dir, "inventory_pages"), machine_sites(spark, tables_dir),
                          lambda: order_book.read_book(spark, root), f"{root}/stock",
-                         f"{root}/_checkpoints/stock", glob=INVENTORY_PAGES_FILES)
+                         f"{root}/_checkpoints/stock")
     q.awaitTermination()
     return stock_view.read_view(spark, f"{root}/stock")

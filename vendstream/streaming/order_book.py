@@ -139,7 +139,7 @@ def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: s
     winner = (both.groupBy("order_key")
               .agg(F.max_by(F.struct(*raw_cols), F.struct(*ARRIVAL)).alias("_v"))
               .select("order_key", "_v.*"))
-    changed = winner.join(old.select("order_key", *raw_cols), ["order_key"] + raw_cols, "left_anti").persist()
+    changed = winner.join(old.select("order_key", *ARRIVAL), ["order_key", *ARRIVAL], "left_anti").persist()
     (changed.withColumn("fetched_through", F.lit(str(through) if through else None))
      .write.mode("overwrite").parquet(f"{raw_root(root)}/{versioned.COMMIT}={commit}"))
 
