@@ -27,9 +27,10 @@ GROUP = 1024
 # Distinct words whose ids a task remembers.
 KNOWN_WORDS = 1 << 20
 _SPACED = re.compile(r"[^ \t\n\r]+")
-_PLAIN = re.compile(r"[!-~]+")
-# How the vocabulary splits plain lower-case text before it merges letters.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Words of printable ASCII and Latin-1 letters, and how the vocabulary splits
+# them, in lower case, before it merges letters.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 class WordTokenizer:
@@ -43,6 +44,8 @@ class WordTokenizer:
         self.whole = Tokenizer.from_file(vocabulary)
         self.whole.encode_special_tokens = True
         self.merges = self.whole.model
+        # The merge table spells letters beyond ASCII by their bytes.
+        self.spelt = {c: self.whole.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100) if c != 0xF7}
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, list[int]] = {}
 
@@ -51,7 +54,7 @@ class WordTokenizer:
             ids = []
             for part in _PARTS.findall(word.lower()):
                 if part not in self.parts:
-                    self.parts[part] = [t.id for t in self.merges.tokenize(part)]
+                    self.parts[part] = [t.id for t in self.merges.tokenize(part.translate(self.spelt))]
                 ids += self.parts[part]
         else:
             ids = self.whole.encode(word, add_special_tokens=False).ids

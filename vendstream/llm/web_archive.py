@@ -1,13 +1,14 @@
 """Web archives packed in ZIP files, written and read by Spark tasks.
 
-A package holds a WARC file and its index as stored (uncompressed) members,
-so a record can be read by its byte range. The reader finds the members from
+A package holds a WARC file and its index as stored members. Each record is
+compressed on its own, so it can be read by its byte range. The reader finds the members from
 the central directory, ZIP64 included, and unpacks nothing.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vendstream.llm.tables import stored
 
-DATA_MEMBER, INDEX_MEMBER = "archive/data.warc", "indexes/index.jsonl"
+DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.jsonl"
 # A package is closed once its records hold this many bytes.
 PACKAGE_BYTES = 256 << 20
 # Neighbouring records are fetched together up to this many bytes.
@@ -59,12 +60,12 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, first_id:
         body += payload
     head["Content-Length"] = len(body)
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
-    return f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n"
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n", 6, mtime=0)
 
 
 def parse_record(record: bytes) -> tuple:
     """A record's row of RECORDS; a damaged payload raises an error."""
-    head, _, rest = record.partition(b"\r\n\r\n")
+    head, _, rest = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: int(fields[name][10:-1]) if fields.get(name, "<urn:page:>") != "<urn:page:>" else None
     digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"])
