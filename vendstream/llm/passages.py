@@ -8,36 +8,69 @@ later ones go where repeated units in a row add up to a passage.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendstream.llm.tables import stored
+from vendstream.llm.words import mix, slices, word_hashes
 
 # Words that repeated units in a row must hold together to be removed. A
 # copied passage of 50 words has about as many in units that it holds whole.
-PASSAGE_WORDS = 32
+PASSAGE_WORDS = 28
+# Shorter units are no evidence, as single words recur everywhere; between
+# repeated units they go along.
+UNIT_WORDS = 3
 # A unit ends at a line break, or at a mark followed by white space.
-UNIT_END = r"(?<=\n)|(?<=[.,;:!?]\s)"
+_UNIT_END = re.compile(r"(?<=\n)|(?<=[.,;:!?]\s)")
+_OTHER = re.compile(r"[^\w\0]+")
+_ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
+UNITS = "doc_id long, nth long, start long, end long, words long, digest long"
+
+
+def _digests(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each unit and one hash of them in order."""
+    words, starts = word_hashes(units)
+    counts = np.diff(starts)
+    place = np.arange(len(words)) - np.repeat(starts[:-1], counts)
+    powers = np.multiply.accumulate(np.full(max(1, int(counts.max(initial=0))), _ORDER))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[place])))
+    return counts, mix(sums[starts[1:]] - sums[starts[:-1]])
 
 
 def units(documents: DataFrame) -> DataFrame:
-    """One row per unit with a letter or digit: ``doc_id``, the order ``nth``
+    """One row per unit of UNIT_WORDS or more: ``doc_id``, the order ``nth``
     in its text, code points ``start`` and ``end``, ``words`` and ``digest``.
-    Null and empty texts have no units."""
-    plain = lambda unit: F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", " "))
-    placed = F.aggregate(
-        F.split("text", UNIT_END, -1),
-        F.struct(F.lit(0).alias("at"),
-                 F.array().cast("array<struct<start: int, end: int, unit: string>>").alias("units")),
-        lambda s, p: F.struct(
-            (s["at"] + F.length(p)).alias("at"),
-            F.concat(s["units"], F.array(F.struct(
-                s["at"].alias("start"), (s["at"] + F.length(p)).alias("end"), plain(p).alias("unit")))).alias("units")),
-        lambda s: s["units"])
-    told = F.filter(placed, lambda u: u["unit"] != "")
-    return documents.select("doc_id", F.posexplode(told).alias("nth", "u")).select(
-        "doc_id", "nth", "u.start", "u.end", F.xxhash64("u.unit").alias("digest"),
-        F.size(F.split("u.unit", " ")).alias("words"))
+
+    Case, marks and white space do not count in the digest. Null and empty
+    texts have no units."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in slices(b, "text")):
+            plain, lengths, counts = [], [], []
+            for text in batch.column("text").to_pylist():
+                pieces = _UNIT_END.split((text or "").replace("\0", " "))
+                plain += _OTHER.sub(" ", "\0".join(pieces).lower()).split("\0")
+                lengths += map(len, pieces)
+                counts.append(len(pieces))
+            words, digests = _digests(pa.array(plain, pa.large_string()))
+            first = np.concatenate(([0], np.cumsum(counts)[:-1]))
+            ends = np.cumsum(lengths)
+            ends = ends - np.repeat(ends[first] - np.array(lengths)[first], counts)
+            held = words >= UNIT_WORDS
+            # Shorter units take no part in the order.
+            nth = np.cumsum(held)
+            nth = nth - np.repeat(nth[first] - held[first], counts) - 1
+            row = np.repeat(np.arange(batch.num_rows), counts)
+            columns = (nth, ends - lengths, ends, words, digests.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()).take(pa.array(row[held])), *(pa.array(c[held], pa.int64()) for c in columns)],
+                names=[c.split()[0] for c in UNITS.split(", ")])
+
+    return documents.select("doc_id", "text").mapInArrow(cut, UNITS)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -64,8 +97,8 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     spans = passages.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc_id"))).alias("removed"))
     left = F.aggregate(
-        "removed", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        "removed", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
         lambda s, x: F.struct(x["end"].alias("at"), F.concat(
-            s["out"], F.substring("text", s["at"] + 1, x["start"] - s["at"])).alias("out")),
-        lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
+            s["out"], F.substring("text", (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int"))).alias("out")),
+        lambda s: F.concat(s["out"], F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))))
     return documents.join(spans, "doc_id").withColumn("text", left)

@@ -7,12 +7,18 @@ a site toward the corpus, the more so the fewer documents it has.
 
 from __future__ import annotations
 
-import math
+import re
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendstream.llm.tables import small_side, stored
+from vendstream.llm.words import sequence_hashes, slices, word_hashes
 
 # Labelled documents that the classifier is fitted on, at most.
 LABELLED = 20_000
@@ -24,26 +30,40 @@ SIGNS, STRONG = 2_000, 20.0
 # add endings or join words.
 STEMS = (3, 4, 5, 6, 7)
 # Documents whose posterior chance of being unwanted is higher are rejected.
-REJECT = 0.7
+REJECT = 0.85
+# Different signs that a task counts before it passes them on.
+COUNTED_AT_ONCE = 1_000_000
 _TINY = 1e-6
-
-
-def _with_signs(documents: DataFrame) -> DataFrame:
-    """Add ``signs``: the distinct lower-case words of a text and their stems,
-    and marks for its shares of capitals, marks and digits and of distinct
-    words. Stems may be listed more than once, and null."""
-    text = F.coalesce("text", F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    share = lambda name, other: F.concat(F.lit(f" {name}="), F.floor(
-        F.lit(20) * F.length(F.regexp_replace(text, other, "")) / size).cast("string"))
-    words = documents.withColumn("words", F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    words = words.withColumn("distinct", F.array_distinct("words"))
-    stems = F.flatten(F.transform("distinct", lambda w: F.array(*(
-        F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("~"))) for n in STEMS))))
-    return words.withColumn("signs", F.concat(F.array_remove("distinct", ""), stems, F.array(
-        share("capitals", r"[^\p{Lu}]+"), share("marks", r"[\p{L}\p{N}\s]+"), share("digits", r"[^\p{N}]+"),
-        F.concat(F.lit(" distinct="), F.floor(10 * F.size("distinct") / F.size("words")).cast("string"))))
-    ).drop("words", "distinct")
+_WORD, _DIGITS, _MARKS = re.compile(r"[^\W_]+"), re.compile(r"\d+"), re.compile(r"[^\w\s]+|_+")
+_CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]+")
+
+
+def signs_of(text: str | None) -> set[str]:
+    """The distinct lower-case words of a text and their stems, and marks for
+    its shares of capitals, marks and digits and of distinct words."""
+    text = text or ""
+    words = _WORD.findall(text.lower())
+    found, size = set(words), len(text) or 1
+    share = lambda name, part, whole: f" {name}={20 * part // whole}"
+    marks = {share("capitals", sum(map(len, _CAPITALS.findall(text))), size),
+             share("marks", sum(map(len, _MARKS.findall(text))), size),
+             share("digits", sum(map(len, _DIGITS.findall(text))), size),
+             share("distinct", len(found), len(words) or 1)}
+    return found | {w[:n] + "~" for w in found for n in STEMS if len(w) > n} | marks
+
+
+def _one_of_copies(documents: DataFrame) -> DataFrame:
+    """Leave one document of each group that shares its smallest shingle:
+    the words of a text copied fifty times are no evidence fifty times over."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in slices(b, "text")):
+            words, starts = word_hashes(batch.column("text"))
+            least = [int(sequence_hashes(words[a:b], 5).min().view(np.int64)) if b > a else 0
+                     for a, b in zip(starts[:-1], starts[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())],
+                                             names=[*batch.schema.names, "least"])
+
+    return documents.mapInArrow(mark, "unwanted int, text string, least long").dropDuplicates(["least"]).drop("least")
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
@@ -56,9 +76,24 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     unwanted = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.coalesce("toxic", "quality").isNotNull(), 0)
     chosen = (labels.select("doc_id", unwanted.alias("unwanted")).filter("unwanted is not null and doc_id is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    read = _with_signs(stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled"))
-    counts = (read.select("unwanted", F.explode(F.array_distinct("signs")).alias("sign")).filter("sign is not null")
-              .groupBy("sign").agg(F.sum("unwanted").alias("bad"), F.count("*").alias("n")))
+    read = stored(_one_of_copies(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                                 .select("unwanted", "text")), "labelled")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, bad = Counter(), Counter()
+        table = lambda: pd.DataFrame([(s, bad[s], n) for s, n in held.items()], columns=["sign", "bad", "n"])
+        for batch in batches:
+            for flag, text in zip(batch["unwanted"], batch["text"]):
+                found = signs_of(text)
+                held.update(found)
+                bad.update(found if flag else ())
+                if len(held) > COUNTED_AT_ONCE:
+                    yield table()
+                    held, bad = Counter(), Counter()
+        yield table()
+
+    counts = read.mapInPandas(count, "sign string, bad long, n long").groupBy("sign").agg(
+        F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     rate = read.agg(F.avg("unwanted")).first()[0] or 0.0
     if not 0 < rate < 1:
         return {"": rate}
@@ -69,19 +104,19 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
                  .filter((F.col("strength") >= STRONG) & (F.col("chance") > rate))
                  .orderBy(F.desc("strength"), "sign").limit(SIGNS).collect())
     found = {r["sign"]: r["chance"] for r in strongest}
-    plain = read.filter(~F.arrays_overlap("signs", F.array(*map(F.lit, found)).cast("array<string>")).eqNullSafe(True))
+    plain = read.filter(evidence(F.col("text"), found | {"": -1.0}) < 0)
     left = plain.agg(F.sum("unwanted").alias("bad"), F.count("*").alias("n")).first()
     return found | {"": ((left["bad"] or 0) + rate) / (left["n"] + 1)}
 
 
-def evidence(signs: Column, classifier: dict[str, float]) -> Column:
+def evidence(text: Column, classifier: dict[str, float]) -> Column:
     """The chance of being unwanted by the strongest sign of a document."""
-    found = [s for s in classifier if s]
-    if not found:
-        return F.lit(classifier[""])
-    held = F.array_intersect(signs, F.array(*map(F.lit, found)))
-    chances = F.create_map(*(F.lit(x) for s in found for x in (s, classifier[s])))
-    return F.coalesce(F.array_max(F.transform(held, lambda s: chances[s])), F.lit(classifier[""]))
+    @F.pandas_udf("double")
+    def strongest(texts: pd.Series) -> pd.Series:
+        return pd.Series([max((classifier[s] for s in classifier.keys() & signs_of(t)), default=classifier[""])
+                          for t in texts], dtype=float)
+
+    return strongest(text)
 
 
 def _log_odds(p: Column) -> Column:
@@ -111,9 +146,8 @@ def score_documents(documents: DataFrame, classifier: dict[str, float], host: st
     ``kept``, for every row of ``documents``.
 
     Null texts are empty. Null hosts and paths are groups of their own."""
-    read = stored(_with_signs(documents.select(
-        "doc_id", F.col(host).alias("host"), F.col(path).alias("path"), "text")).select(
-        "doc_id", "host", "path", evidence(F.col("signs"), classifier).alias("evidence")), "evidence")
+    read = stored(documents.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"),
+                                   evidence(F.col("text"), classifier).alias("evidence")), "evidence")
     paths = stored(read.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("bad")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     prior = F.lit(paths.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0)
