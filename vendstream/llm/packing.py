@@ -8,9 +8,11 @@ a window comes out over capacity, the partition is made anew with more windows.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +28,20 @@ END_ID = 2
 GROUP = 1024
 # Distinct words whose ids a task remembers.
 KNOWN_WORDS = 1 << 20
-_SPACED = re.compile(r"[^ \t\n\r]+")
-# Words of printable ASCII and Latin-1 letters, and how the vocabulary splits
-# them, in lower case, before it merges letters.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# Printable ASCII, Latin-1 letters and white space, and how the vocabulary
+# splits such text, in lower case, before it merges letters.
+_PLAIN = re.compile(r"[ \t\n\r!-~À-ÖØ-öø-ÿ]*")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t\n\ra-z0-9ß-öø-ÿ]+")
+# A whole word that holds any other character.
+_OTHER_WORD = re.compile(r"((?<![^ \t\n\r])[!-~À-ÖØ-öø-ÿ]*+[^ \t\n\r][^ \t\n\r]*)")
 
 
 class WordTokenizer:
     """Ids of texts under a vocabulary whose entries never span white space.
 
-    A text's ids are then those of its words, so each word is looked up once
-    and remembered. Plain words go straight to the merge table; the others
-    through the whole tokenizer."""
+    A text's ids are then those of its words, so each is looked up once and
+    remembered. Plain text goes in parts straight to the merge table; other
+    words go through the whole tokenizer."""
 
     def __init__(self, vocabulary: str):
         self.whole = Tokenizer.from_file(vocabulary)
@@ -47,27 +50,39 @@ class WordTokenizer:
         # The merge table spells letters beyond ASCII by their bytes.
         self.spelt = {c: self.whole.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100) if c != 0xF7}
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def plain(self, text: str) -> bytes:
+        parts, known = _PARTS.findall(text.lower()), self.parts
+        for part in set(parts).difference(known):
+            spelt = part if part.isascii() else part.translate(self.spelt)
+            known[part] = _as_bytes([t.id for t in self.merges.tokenize(spelt)])
+        return b"".join([known[part] for part in parts])
 
     def word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
-            ids = []
-            for part in _PARTS.findall(word.lower()):
-                if part not in self.parts:
-                    self.parts[part] = [t.id for t in self.merges.tokenize(part.translate(self.spelt))]
-                ids += self.parts[part]
-        else:
-            ids = self.whole.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if word not in self.words:
+            self.words[word] = _as_bytes(self.whole.encode(word, add_special_tokens=False).ids)
+        return self.words[word]
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text and END_ID, as little-endian 32-bit integers."""
         if max(len(self.words), len(self.parts)) > KNOWN_WORDS:
             self.words, self.parts = {}, {}
-        known, words = self.words, _SPACED.findall(text or "")
-        for word in set(words).difference(known):
-            known[word] = self.word(word)
-        return b"".join([known[w] for w in words]) + END_ID.to_bytes(4, "little")
+        text = text or ""
+        # Every second piece of the split is a word of its own.
+        pieces = [text] if _PLAIN.fullmatch(text) else _OTHER_WORD.split(text)
+        found = [self.word(p) if n % 2 else self.plain(p) for n, p in enumerate(pieces)]
+        return b"".join(found) + _as_bytes([END_ID])
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@functools.lru_cache(1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer per Python worker: later tasks find its words known."""
+    return WordTokenizer(vocabulary)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
@@ -77,7 +92,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int = WINDOW) ->
     Null and empty texts are the single END_ID; repeated rows are repeated
     documents. Strings of special tokens in a text are ordinary text."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
