@@ -21,7 +21,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendstream.operators import audit, dedup, documents, lookups, ranking, sales, series, stock
+from vendstream.operators import (audit, completeness, dedup, documents, lookups, planning, ranking, sales, series,
+                                  stock)
 from vendstream.plans import feed
 from vendstream.sources.pages import flatten_order_pages
 from vendstream.sources import exports
@@ -42,6 +43,9 @@ WINDOWS_SINCE = dt.date(2025, 9, 1)
 BATCH_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0)
 # What the order reports are built from.
 ORDER_TABLES = ("order_pages", "machine_sites")
+# Moment of the period comparison, and first day of the demand forecast.
+REPORT_MOMENT = dt.datetime(2025, 9, 20, 21, 30, tzinfo=dt.timezone.utc)
+FORECAST_START = dt.date(2025, 9, 15)
 # Days shown by the dashboard's default chart.
 DASHBOARD_DAYS = 21
 
@@ -394,3 +398,32 @@ def touched_book_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored, batch = _split_store(spark, tables_dir)
     return audit.touched_book_dates(stored, batch, machine_sites(spark, tables_dir))
 
+
+def window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completeness.window_completeness(load(spark, tables_dir, "order_pages"))
+
+
+def reconcile_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completeness.reconcile_books(book(spark, tables_dir), export_book(spark, tables_dir))
+
+
+# Planning -------------------------------------------------------------------
+
+def period_comparison(spark: SparkSession, tables_dir: str, now: dt.datetime | None = REPORT_MOMENT,
+                      days: int = 30) -> DataFrame:
+    """Pass ``now=None`` to compare up to the present moment."""
+    return planning.period_comparison(book(spark, tables_dir), now, days)
+
+
+def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.stock_movements(feed.stock_rows(spark, tables_dir), load(spark, tables_dir, "inventory_pages"),
+                                    book(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, start: dt.date = FORECAST_START, days: int = 14) -> DataFrame:
+    return planning.demand_forecast(book(spark, tables_dir), start, days)
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.product_dimension(book(spark, tables_dir), feed.raw_stock(spark, tables_dir),
+                                      product_aliases(spark, tables_dir))
