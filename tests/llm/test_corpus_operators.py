@@ -126,6 +126,17 @@ def test_benchmark_copies_are_found_also_edited(spark, texts):
     assert benchmark_leaks.align(np.arange(9), np.arange(9)) == 1.0
 
 
+def test_benchmark_copies_may_keep_few_seeds(spark):
+    """Copies that keep less than half of an item's seeds, also beside a full
+    copy, which holds them all."""
+    items = [prose(40) for _ in range(4)]
+    held = [edited(items[0], 7), " ".join(items[1].split()[:20]), edited(items[2], 7), items[2], " ".join(items[3].split()[:10])]
+    leaky = documents(spark, [f"{prose(50)} {t} {prose(50)}" for t in held])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(leaky, benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
 def test_winnowing_keeps_its_guarantee():
     text = prose(800)
     hashes, positions = fingerprints.winnow(text)

@@ -1,6 +1,6 @@
 """Benchmark items that a training corpus contains, also edited.
 
-The rare word sequences of each item are seeds. Where a document shares one,
+The short word sequences of each item are seeds. Where a document shares one,
 the passage around it is aligned with the item by Smith-Waterman, so that
 changed, added and dropped words cost little.
 """
@@ -59,6 +59,12 @@ def _filter_bits(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
+def may_match(item: np.ndarray, passage: np.ndarray) -> bool:
+    """False where an alignment cannot reach COPIED, as the passage lacks too
+    many of the item's words. Spares most alignments of common phrases."""
+    return np.count_nonzero(np.isin(item, passage)) >= COPIED * len(item)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> float:
     """The best local alignment of two word sequences, as a share of what the
     whole item would score."""
@@ -79,23 +85,17 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, ``score`` (1 for a full copy) and ``first_word``,
     where the passage begins. Each pair is listed once, with its best score.
 
-    Seeds are the half of an item's sequences that the fewest documents hold.
-    Texts without words match nothing; an item shorter than SEED_WORDS only
+    One shared sequence of SEED_WORDS words is enough for an alignment. Texts without words match nothing; an item shorter than SEED_WORDS only
     matches a document of just its words. Rows without an id are left out."""
     items = benchmark.filter("item_id is not null")
-    seeds = stored(_sequences(items, "item_id"), "seeds")
-    hits = stored(_sequences(documents.filter("doc_id is not null"), "doc_id", _filter_bits(seeds)), "hits")
-    spread = hits.groupBy("seed").agg(F.count("*").alias("held"))
-    by_rarity = Window.partitionBy("item_id").orderBy("held", "at")
-    rare = (seeds.join(spread, "seed", "left").fillna(0, ["held"])
-            .withColumn("rank", F.row_number().over(by_rarity))
-            .withColumn("n", F.count("*").over(Window.partitionBy("item_id")))
-            .filter("rank <= ceil(n / 2)").select("seed", "item_id", F.col("at").alias("item_at"), "n"))
+    seeds = stored(_sequences(items, "item_id").withColumn("n", F.count("*").over(Window.partitionBy("item_id"))), "seeds")
+    hits = _sequences(documents.filter("doc_id is not null"), "doc_id", _filter_bits(seeds))
     # Seeds of one copy lie on about the same diagonal.
-    size = F.col("n") + SEED_WORDS
-    places = (hits.join(rare, "seed").groupBy("doc_id", "item_id", F.floor((F.col("at") - F.col("item_at")) / size))
-              .agg(F.greatest(F.min(F.col("at") - F.col("item_at")) - F.first("n") / 2, F.lit(0)).cast("long").alias("lo"),
-                   F.max(F.col("at") - F.col("item_at") + size * 3 / 2).cast("long").alias("hi"))
+    shift, size = F.col("at") - F.col("item_at"), F.col("n") + SEED_WORDS
+    places = (hits.join(seeds.withColumnRenamed("at", "item_at"), "seed")
+              .groupBy("doc_id", "item_id", F.floor(shift / size))
+              .agg(F.greatest(F.min(shift) - F.first("n") / 2, F.lit(0)).cast("long").alias("lo"),
+                   F.max(shift + size * 3 / 2).cast("long").alias("hi"))
               .select("doc_id", "item_id", "lo", "hi"))
     places = stored(places.join(items.select("item_id", F.col("text").alias("item")), "item_id")
                     .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "lo", "hi", "item")).alias("places")),
@@ -108,7 +108,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words, _ = word_hashes(pa.array([text]))
                 for p in places:
                     item, _ = word_hashes(pa.array([p["item"]]))
-                    found.append((doc_id, p["item_id"], align(item, words[p["lo"]:p["hi"]]), p["lo"]))
+                    passage = words[p["lo"]:p["hi"]]
+                    if may_match(item, passage):
+                        found.append((doc_id, p["item_id"], align(item, passage), p["lo"]))
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "score", "first_word"])
 
     texts = rows_of(documents.select("doc_id", "text"), places)
