@@ -10,23 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendstream.llm import benchmark_leaks, near_copies, packing, quality, secrets
-from vendstream.llm.tables import rows_of, stored, without
+from vendstream.llm.tables import numbered, rows_of, stored, without
 from vendstream.session import shared_dir
 from vendstream.sources.tables import table_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic and low-quality documents. The classifier is fitted on the
-    labelled ones among ``docs``; rows with one doc_id share a verdict."""
+    labelled ones among ``docs``; each row is judged by itself, whatever its
+    doc_id."""
     model = quality.fit_classifier(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    scored = quality.score_documents(docs, model)
-    return without(docs, stored(scored.filter("not kept").select("doc_id").distinct(), "rejected"))
+    rows = numbered(docs)
+    scored = quality.score_documents(rows.withColumn("doc_id", F.col("row_key")), model)
+    rejected = stored(scored.filter("not kept").select(F.col("doc_id").alias("row_key")), "rejected")
+    return without(rows, rejected, "row_key").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = near_copies.near_copies(docs)
-    return without(docs, stored(groups.filter("not kept").select("doc_id").distinct(), "copies"))
+    """Keep one row of each group of near copies: the one with the smallest
+    doc_id, and one without only where no other has any."""
+    rows = numbered(docs)
+    groups = near_copies.near_copies(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first["row_key"].alias("row_key"))
+    copies = stored(groups.join(kept, "row_key", "left_anti").select("row_key"), "copies")
+    return without(rows, copies, "row_key").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -215,3 +215,22 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         kept = stage(spark, docs, tables)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = stored(kept, "stage")
+
+
+def test_pipeline_judges_each_row_by_itself(spark, scratch):
+    """Rows without a doc_id, and different or equal rows under one."""
+    clean = [prose(60) for _ in range(300)]
+    rows = [(n, t + " vile" * (n % 4 == 0), "s", "en", "x") for n, t in enumerate(clean)]
+    odd = [(None, prose(60)), (None, prose(60) + " vile"), (900, prose(60)), (900, prose(60) + " vile")]
+    docs = spark.createDataFrame(rows + [(n, t, "s", "en", "x") for n, t in odd], DOCUMENTS)
+    spark.createDataFrame([(n, 1, int(n % 4 == 0)) for n in range(300)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.keep_quality(spark, docs, scratch).collect()
+    assert sorted(r.text for r in kept) == sorted(r[1] for r in rows + odd if "vile" not in r[1])
+
+    one, two, three, four = (prose(60) for _ in range(4))
+    copies = [(None, one), (5, one), (None, two), (7, three), (7, three), (7, four), (None, None), (3, four)]
+    docs = spark.createDataFrame([(n, t, "s", "en", "x") for n, t in copies], DOCUMENTS)
+    for table in (docs, stored(docs.repartition(3), "table")):
+        kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()]
+        assert sorted(kept, key=str) == sorted([(5, one), (None, two), (7, three), (3, four), (None, None)], key=str)

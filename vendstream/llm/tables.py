@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and joins by document id."""
+"""Intermediate tables in the cluster's shared folder, row keys, and joins by id."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from vendstream.session import shared_dir
 
 # Ids that surely fit into every executor as a broadcast set.
 BROADCAST_IDS = 2_000_000
+# More than any one file has.
+ROWS_OF_A_FILE = 1 << 40
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,13 +27,30 @@ def small_side(df: DataFrame, rows: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is listed; null ids match a listed null."""
-    listed = small_side(ids.select(F.col("doc_id").alias("listed")))
-    return documents.join(listed, F.col("doc_id").eqNullSafe(F.col("listed")), "left_semi")
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``row_key``, a number that no other row has and that
+    stays the same whenever the rows are read again.
 
+    It is made of the row's file and its place there. What is not simply a
+    Parquet table, or rows and columns of one, is written as one first."""
+    plan = documents._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or not plan.simpleString(1).endswith(" parquet"):
+        documents = stored(documents, "rows")
+    placed = documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    files = documents.sparkSession.createDataFrame([(f, n * ROWS_OF_A_FILE) for n, f in enumerate(files)], "_file string, _first long")
+    return placed.join(F.broadcast(files), "_file").select(*documents.columns, (F.col("_first") + F.col("_place")).alias("row_key"))
 
-def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not listed; null ids match a listed null."""
-    listed = small_side(ids.select(F.col("doc_id").alias("listed")))
-    return documents.join(listed, F.col("doc_id").eqNullSafe(F.col("listed")), "left_anti")
+
+def rows_of(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is listed; null matches a listed null."""
+    listed = small_side(ids.select(F.col(key).alias("listed")))
+    return documents.join(listed, F.col(key).eqNullSafe(F.col("listed")), "left_semi")
+
+
+def without(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is not listed; null matches a listed null."""
+    listed = small_side(ids.select(F.col(key).alias("listed")))
+    return documents.join(listed, F.col(key).eqNullSafe(F.col("listed")), "left_anti")
