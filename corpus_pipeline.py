@@ -39,9 +39,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaks = benchmark_leaks.benchmark_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return without(docs, stored(leaks.select("doc_id").distinct(), "leaks"))
+    """Drop the rows that hold a benchmark item."""
+    rows = numbered(docs)
+    leaks = benchmark_leaks.leaks_by_row(rows, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return without(rows, stored(leaks.select("row_key").distinct(), "leaks"), "row_key").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -137,6 +137,18 @@ def test_benchmark_copies_may_keep_few_seeds(spark):
     assert found == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_benchmark_copies_are_found_without_a_doc_id(spark, scratch):
+    item, clean = prose(40), [prose(60) for _ in range(2)]
+    rows = [(None, f"{prose(50)} {item}"), (None, clean[0]), (2**60 + 1, item), (2**60 + 1, clean[1])]
+    docs = spark.createDataFrame([(n, t, "s", "en", "x") for n, t in rows], DOCUMENTS)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(None, 0, 1.0), (2**60 + 1, 0, 1.0)} and len(found) == 2
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch).collect()
+    assert sorted(r.text for r in kept) == sorted(clean)
+
+
 def test_winnowing_keeps_its_guarantee():
     text = prose(800)
     hashes, positions = fingerprints.winnow(text)

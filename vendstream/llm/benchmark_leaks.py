@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendstream.llm.tables import rows_of, stored
+from vendstream.llm.tables import numbered, rows_of, stored
 from vendstream.llm.words import sequence_hashes, slices, word_hashes
 
 SEED_WORDS = 4
@@ -80,40 +79,54 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Copies of benchmark items (item_id, text) in documents (doc_id, text):
-    ``doc_id``, ``item_id``, ``score`` (1 for a full copy) and ``first_word``,
-    where the passage begins. Each pair is listed once, with its best score.
+def leaks_by_row(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Copies of benchmark items (item_id, text) in ``rows`` (row_key, doc_id,
+    text): ``row_key``, ``doc_id``, ``item_id``, ``score`` (1 for a full copy)
+    and ``first_word``, where the passage begins. A row lists each item once,
+    with its best score.
 
-    One shared sequence of SEED_WORDS words is enough for an alignment. Texts without words match nothing; an item shorter than SEED_WORDS only
-    matches a document of just its words. Rows without an id are left out."""
+    One shared sequence of SEED_WORDS words is enough for an alignment. Texts
+    without words match nothing; an item shorter than SEED_WORDS only matches
+    a document of just its words. Items without an id are left out."""
     items = benchmark.filter("item_id is not null")
     seeds = stored(_sequences(items, "item_id").withColumn("n", F.count("*").over(Window.partitionBy("item_id"))), "seeds")
-    hits = _sequences(documents.filter("doc_id is not null"), "doc_id", _filter_bits(seeds))
+    hits = _sequences(rows, "row_key", _filter_bits(seeds))
     # Seeds of one copy lie on about the same diagonal.
     shift, size = F.col("at") - F.col("item_at"), F.col("n") + SEED_WORDS
     places = (hits.join(seeds.withColumnRenamed("at", "item_at"), "seed")
-              .groupBy("doc_id", "item_id", F.floor(shift / size))
+              .groupBy("row_key", "item_id", F.floor(shift / size))
               .agg(F.greatest(F.min(shift) - F.first("n") / 2, F.lit(0)).cast("long").alias("lo"),
                    F.max(shift + size * 3 / 2).cast("long").alias("hi"))
-              .select("doc_id", "item_id", "lo", "hi"))
+              .select("row_key", "item_id", "lo", "hi"))
     places = stored(places.join(items.select("item_id", F.col("text").alias("item")), "item_id")
-                    .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "lo", "hi", "item")).alias("places")),
+                    .groupBy("row_key").agg(F.collect_list(F.struct("item_id", "lo", "hi", "item")).alias("places")),
                     "places")
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                words, _ = word_hashes(pa.array([text]))
-                for p in places:
+            for n, places in enumerate(batch.column("places")):
+                words, _ = word_hashes(batch.column("text").slice(n, 1))
+                for p in places.as_py():
                     item, _ = word_hashes(pa.array([p["item"]]))
                     passage = words[p["lo"]:p["hi"]]
                     if may_match(item, passage):
-                        found.append((doc_id, p["item_id"], align(item, passage), p["lo"]))
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "score", "first_word"])
-
-    texts = rows_of(documents.select("doc_id", "text"), places)
-    return (texts.join(places, "doc_id").mapInPandas(score, "doc_id long, item_id long, score double, first_word long")
-            .filter(F.col("score") >= COPIED).groupBy("doc_id", "item_id")
+                        found.append((n, p["item_id"], align(item, passage), p["lo"]))
+            row, item_id, scores, first = zip(*found) if found else ((), (), (), ())
+            row = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_key").take(row), batch.column("doc_id").cast(pa.int64()).take(row),
+                 pa.array(item_id, pa.int64()), pa.array(scores, pa.float64()), pa.array(first, pa.int64())],
+                names=["row_key", "doc_id", "item_id", "score", "first_word"])
+
+    texts = rows_of(rows.select("row_key", "doc_id", "text"), places, "row_key")
+    return (texts.join(places, "row_key")
+            .mapInArrow(score, "row_key long, doc_id long, item_id long, score double, first_word long")
+            .filter(F.col("score") >= COPIED).groupBy("row_key", "doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("first_word", "score").alias("first_word")))
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``leaks_by_row`` for documents (doc_id, text) without a row key. Rows
+    without a doc_id are searched too and listed with a null one."""
+    return leaks_by_row(numbered(documents.select("doc_id", "text")), benchmark).drop("row_key")
