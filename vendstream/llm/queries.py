@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendstream.llm import (benchmark_leaks, block_labeller, html_text, near_copies, packing, passages, quality, secrets,
-                            sharding, web_archive)
+from vendstream.llm import (benchmark_leaks, block_labeller, collocations, html_text, line_copies, near_copies, packing,
+                            passages, quality, secrets, sharding, token_alignment, web_archive)
 from vendstream.llm.tables import stored
 from vendstream.session import shared_dir
 from vendstream.sources.tables import table_path
@@ -82,3 +82,19 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     packages = web_archive.write_packages(_table(spark, tables_dir, "pages"), shared_dir(spark, "web_archive"))
     return web_archive.read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                                       "refers_to", "url")
+
+
+def align_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines that others hold too."""
+    left = line_copies.without_repeated_lines(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rank_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

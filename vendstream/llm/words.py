@@ -11,11 +11,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Text bytes hashed at once; one longer text is taken whole.
-SLICE_BYTES = 4 << 20
+# Text bytes taken from a batch at once; one longer text is taken whole.
+SLICE_BYTES = 1 << 20
+# Text bytes hashed at once, or one longer word.
+BLOCK_BYTES = 1 << 18
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    """A table that is true for the given bytes."""
+    return np.isin(np.arange(256), list(members))
+
+
+WHITE_SPACE = byte_set(b" \t\n\v\f\r")
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -25,47 +37,67 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most SLICE_BYTES of text."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``size`` bytes of text."""
     if not batch.num_rows:
         return
-    texts = batch.column(column).cast(pa.large_string()).fill_null("")
-    ends = np.cumsum([len(b) for b in texts.cast(pa.large_binary()).to_pylist()])
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, base + size, side="right")))
         yield batch.slice(at, to - at)
         at = to
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and for each text where its words begin (one
-    more entry than texts). Null texts have no words."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a column, one text after the other, and where each
+    text begins (one more entry than texts). Null texts are empty."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    first, last = int(offsets[0]), int(offsets[-1])
-    if first == last:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    raw = np.frombuffer(data, np.uint8)[first:last]
-    offsets = offsets - first
-    raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
-    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    edge = np.zeros(len(raw) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate(([True], blank[:-1])) | edge[:-1]
-    after = np.concatenate((blank[1:], [True])) | edge[1:]
-    starts = np.flatnonzero(~blank & before)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    lengths = np.flatnonzero(~blank & after) + 1 - starts
-    letters = np.flatnonzero(~blank)
-    word_at = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    place = np.arange(len(letters)) - np.repeat(word_at, lengths)
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _BYTE_BASE))
-    hashes = np.add.reduceat((raw[letters].astype(np.uint64) + np.uint64(1)) * powers[place], word_at)
-    return mix(hashes), np.searchsorted(starts, offsets)
+    if offsets[0] == offsets[-1]:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def word_runs(raw: np.ndarray, offsets: np.ndarray, blanks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word of ``text_bytes``, where it begins, and its
+    length. A word is a run of bytes outside ``blanks`` within one text."""
+    found, at, size = [], 0, BLOCK_BYTES
+    while at < len(raw):
+        block = raw[at:at + size]
+        blank = blanks[block]
+        if at + size < len(raw):
+            # A block ends with a blank, so that no word is cut.
+            ends = np.flatnonzero(blank[::-1])
+            if not len(ends):
+                size *= 2
+                continue
+            block, blank = block[:len(block) - ends[0]], blank[:len(block) - ends[0]]
+        edge = np.zeros(len(block) + 1, bool)
+        edge[offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(block), side="right")] - at] = True
+        starts = np.flatnonzero(~blank & (np.concatenate(([True], blank[:-1])) | edge[:-1]))
+        if len(starts):
+            lengths = np.flatnonzero(~blank & (np.concatenate((blank[1:], [True])) | edge[1:])) + 1 - starts
+            letters = LOWER[block[~blank]].astype(np.uint64) + np.uint64(1)
+            word_at = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            powers = np.multiply.accumulate(np.full(int(lengths.max()), _BYTE_BASE))
+            letters *= powers[np.arange(len(letters)) - np.repeat(word_at, lengths)]
+            found.append((mix(np.add.reduceat(letters, word_at)), starts + at, lengths))
+        at, size = at + len(block), BLOCK_BYTES
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, starts, lengths = (np.concatenate(part) for part in zip(*found))
+    return hashes, starts, lengths
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and for each text where its words begin (one
+    more entry than texts). Null texts have no words."""
+    raw, offsets = text_bytes(texts)
+    hashes, starts, _ = word_runs(raw, offsets)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
