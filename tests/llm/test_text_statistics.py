@@ -132,10 +132,12 @@ def plain_collocations(rows, least, listed):
     return sorted(found)
 
 
-@pytest.mark.parametrize("leaves", [2_000_000, 400])
-def test_phrases_rank_like_plain_counts(spark, monkeypatch, leaves):
-    """With small groups, heavy prefixes are split by further words."""
+@pytest.mark.parametrize("leaves, numbered", [(2_000_000, 1 << 20), (400, 6)])
+def test_phrases_rank_like_plain_counts(spark, monkeypatch, leaves, numbered):
+    """With small groups, heavy prefixes are split by further words; with few
+    numbers, most words go by their hash."""
     monkeypatch.setattr(collocations, "GROUP_LEAVES", leaves)
+    monkeypatch.setattr(collocations, "NUMBERED_WORDS", numbered)
     monkeypatch.setattr(collocations, "SLICE", 5000)
     words = ["".join(rng.choices("abcdeé中", k=rng.randint(1, 4))) for _ in range(12)]
     def text():

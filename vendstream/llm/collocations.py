@@ -32,6 +32,8 @@ SLICE = 8 << 20
 # Prefixes of a slice with less than this share of it are never heavy.
 HEAVY_SHARE = 1 / 4096
 KNOWN_WORDS = 1 << 18
+# The most frequent words have short numbers; others are sent by their hash.
+NUMBERED_WORDS = 1 << 20
 # Rows of phrases that surely fit into every executor.
 BROADCAST_PHRASES = 500_000
 _BREAKS = byte_set(b".,;:!?\n\v\f\r")
@@ -47,7 +49,7 @@ def _rows(documents: DataFrame) -> DataFrame:
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Per word of a batch: its hash, which differs between languages and is
-    never 0, the run of words without a mark it stands in, its text's row, and
+    above NUMBERED_WORDS, the run of words without a mark it stands in, its text's row, and
     where it lies in the batch's bytes."""
     raw, offsets = text_bytes(batch.column("text"))
     hashes, starts, lengths = word_runs(raw, offsets, _BLANKS)
@@ -55,16 +57,16 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     salt = batch.column("salt").to_numpy().view(np.uint64)
     hashes = mix(hashes ^ salt[row])
     run = np.searchsorted(np.flatnonzero(_BREAKS[raw]), starts) + row
-    return np.maximum(hashes, np.uint64(1)), run, row, starts, lengths, raw
+    return np.maximum(hashes, np.uint64(NUMBERED_WORDS + 1)), run, row, starts, lengths, raw
 
 
 def _sequences(words: np.ndarray, run: np.ndarray) -> np.ndarray:
-    """The WORDS words from each word on, 0 beyond the end of its run, without
-    sequences of one word."""
+    """The WORDS words from each word on, 0 beyond the end of its run or from
+    a word that is 0. Sequences of one word are left out."""
     found = np.zeros((WORDS, len(words)), np.uint64)
     found[0] = words
     for k in range(1, WORDS):
-        found[k, :-k] = np.where(run[k:] == run[:-k], words[k:], np.uint64(0))
+        found[k, :-k] = np.where((run[k:] == run[:-k]) & (found[k - 1, :-k] != 0), words[k:], np.uint64(0))
     return found[:, found[1] != 0]
 
 
@@ -110,64 +112,80 @@ def vocabulary(documents: DataFrame) -> DataFrame:
             .groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")))
 
 
-def _merged(sequences: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences in order, equal ones as one with their counts added up."""
-    order = np.lexsort(sequences[::-1])
-    sequences, n = sequences[:, order], n[order]
-    fresh = np.flatnonzero(np.concatenate(([True], (sequences[:, 1:] != sequences[:, :-1]).any(axis=0))))
-    return sequences[:, fresh], np.add.reduceat(n, fresh)
+def _merged(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences in order, equal ones as one with their counts added up. What
+    ``rows`` holds beside the WORDS words goes along."""
+    order = np.lexsort(rows[WORDS - 1::-1])
+    rows, n = rows[:, order], n[order]
+    fresh = np.flatnonzero(np.concatenate(([True], (rows[:WORDS, 1:] != rows[:WORDS, :-1]).any(axis=0))))
+    return rows[:, fresh], np.add.reduceat(n, fresh)
 
 
-def _packed(sequences: np.ndarray, n: np.ndarray) -> bytes:
-    return pa.compress(sequences.tobytes() + n.tobytes(), "zstd", asbytes=True)
+def _packed(rows: np.ndarray, n: np.ndarray) -> bytes:
+    # Bytes of the same weight together: most of them are 0.
+    values = np.concatenate((rows.ravel(), n.view(np.uint64))).view(np.uint8).reshape(-1, 8)
+    return pa.compress(values.T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(leaves: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    values = np.frombuffer(pa.decompress(leaves, 8 * (WORDS + 1) * size, "zstd", asbytes=True), np.uint64)
-    return values[:WORDS * size].reshape(WORDS, size), values[WORDS * size:].view(np.int64)
+def _unpacked(leaves: bytes, size: int) -> np.ndarray:
+    values = np.frombuffer(pa.decompress(leaves, 8 * (WORDS + 2) * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(values.reshape(8, -1).T).view(np.uint64).reshape(WORDS + 2, size)
 
 
-def phrase_nodes(documents: DataFrame, groups: int, heavy: np.ndarray, least: int) -> DataFrame:
+def _number(words: np.ndarray, known: np.ndarray, numbers: np.ndarray, complete: bool) -> np.ndarray:
+    """The numbers of ``known`` words, which are in order, and the hashes of
+    others. If ``known`` is complete, others are too rare for any phrase: 0."""
+    if not len(known):
+        return np.zeros_like(words)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, numbers[at], np.uint64(0) if complete else words)
+
+
+def phrase_nodes(documents: DataFrame, frequent: np.ndarray, complete: bool, groups: int, heavy: np.ndarray,
+                 least: int) -> DataFrame:
     """The count ``n`` of every phrase of two words or more that occurs
-    ``least`` times, by its words' hashes ``w1`` to ``w4`` (0 beyond its end).
+    ``least`` times, by its words ``w1`` to ``w4`` (0 beyond its end): their
+    place in ``frequent`` from 1 on, or else their hash.
 
     A sequence goes to the group of its first two words, of its first three
     if these two are ``heavy``, or of all four. The counts of a heavy prefix
     from several groups are added up in the end."""
+    order = np.argsort(frequent)
+    known = documents.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.uint64) + np.uint64(1)))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text", SLICE)):
             words, run, *_ = _words(batch)
-            sequences = _sequences(words, run)
+            numbers = _number(words, *known.value, complete)
+            sequences = _sequences(numbers, run)
             if not sequences.shape[1]:
                 continue
-            sequences, n = _merged(sequences, np.ones(sequences.shape[1], np.int64))
-            key, *longer = _prefixes(sequences)
+            key, *longer = _prefixes(_sequences(np.where(numbers == 0, numbers, words), run))
+            depth = np.full(len(key), 2, np.uint64)
             for prefix in longer:
-                key = np.where(np.isin(key, heavy), prefix, key)
-            group = (key % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            cuts = np.flatnonzero(np.diff(group[order])) + 1
-            parts = np.split(order, cuts)
+                split = np.isin(key, heavy)
+                key, depth = np.where(split, prefix, key), depth + split
+            rows, n = _merged(np.vstack((sequences, depth, key % np.uint64(groups))), np.ones(len(key), np.int64))
+            order = np.argsort(rows[-1], kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(rows[-1, order])) + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([group[p[0]] for p in parts], pa.int64()), pa.array([len(p) for p in parts], pa.int64()),
-                 pa.array([_packed(sequences[:, p], n[p]) for p in parts], pa.binary())], names=["group", "size", "leaves"])
+                [pa.array([int(rows[-1, p[0]]) for p in parts], pa.int64()), pa.array([len(p) for p in parts], pa.int64()),
+                 pa.array([_packed(rows[:-1, p], n[p]) for p in parts], pa.binary())], names=["group", "size", "leaves"])
 
     def subtree(table: pa.Table) -> pa.Table:
         parts = [_unpacked(leaves.as_py(), size.as_py()) for leaves, size in zip(table.column("leaves"), table.column("size"))]
-        leaves, n = _merged(np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts]))
-        prefixes, nodes, fresh = _prefixes(leaves), [], np.zeros(leaves.shape[1], bool)
-        fresh[0] = True
-        for depth in range(1, WORDS + 1):
+        leaves = np.concatenate(parts, axis=1)
+        leaves, n = _merged(leaves[:-1], leaves[-1].view(np.int64))
+        nodes, fresh = [], np.concatenate(([True], leaves[0, 1:] != leaves[0, :-1]))
+        for depth in range(2, WORDS + 1):
             fresh[1:] |= leaves[depth - 1, 1:] != leaves[depth - 1, :-1]
-            if depth == 1:
-                continue
             at = np.flatnonzero(fresh)
             total = np.add.reduceat(n, at)
-            # Of a heavy prefix, other groups hold leaves as well.
-            kept = (leaves[depth - 1, at] != 0) & ((total >= least) | np.isin(prefixes[depth - 2][at], heavy))
-            node = leaves[:, at[kept]].copy()
+            # Above the prefix that was dealt by, other groups hold leaves as well.
+            kept = (leaves[depth - 1, at] != 0) & ((total >= least) | (leaves[WORDS, at] > depth))
+            node = leaves[:WORDS, at[kept]].view(np.int64)
             node[depth:] = 0
-            nodes.append(np.concatenate((node.view(np.int64), total[None, kept])))
+            nodes.append(np.vstack((node, total[kept])))
         return pa.table(list(np.concatenate(nodes, axis=1)), names=[*_NODE, "n"])
 
     dealt = _rows(documents).mapInArrow(deal, "group long, size long, leaves binary")
@@ -176,10 +194,10 @@ def phrase_nodes(documents: DataFrame, groups: int, heavy: np.ndarray, least: in
 
 
 def _spelt(nodes: DataFrame, words: DataFrame) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``n`` of phrases given by hashes."""
-    names = small_side(words.select("hash", "lang", "word"), BROADCAST_PHRASES)
+    """``lang``, ``words``, ``phrase`` and ``n`` of phrases given by ``number``."""
+    names = small_side(words.select("number", "lang", "word"), BROADCAST_PHRASES)
     for k, column in enumerate(_NODE):
-        name = names.select(F.col("hash").alias(column), F.col("word").alias(f"s{k}"), *(["lang"] if k == 0 else []))
+        name = names.select(F.col("number").alias(column), F.col("word").alias(f"s{k}"), *(["lang"] if k == 0 else []))
         nodes = nodes.join(name, column, "inner" if k < 2 else "left")
     spelt = F.array_compact(F.array(*(f"s{k}" for k in range(WORDS))))
     return nodes.select("lang", spelt.alias("words"), F.array_join(spelt, " ").alias("phrase"), "n")
@@ -199,8 +217,13 @@ def phrase_counts(documents: DataFrame, least: int = COUNT) -> tuple[DataFrame,
     groups = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // GROUP_LEAVES
     # At most sixteen for each group.
     heavy = found.filter(F.col("word").isNull() & (F.col("n") > GROUP_LEAVES // 8)).select("hash").toPandas()["hash"]
-    nodes = phrase_nodes(documents, groups, heavy.to_numpy(np.int64).view(np.uint64), least)
     words = words.filter(F.col("n") >= least)
+    top = words.orderBy(F.desc("n"), "hash").limit(NUMBERED_WORDS).select("hash").toPandas()
+    nodes = phrase_nodes(documents, top["hash"].to_numpy(np.int64).view(np.uint64), len(top) < NUMBERED_WORDS, groups,
+                         heavy.to_numpy(np.int64).view(np.uint64), least)
+    top["number"] = np.arange(1, len(top) + 1)
+    numbers = documents.sparkSession.createDataFrame(top, "hash long, number long")
+    words = words.join(F.broadcast(numbers), "hash", "left").withColumn("number", F.coalesce("number", "hash"))
     return stored(_spelt(nodes, words), "phrases"), words.select("lang", F.col("word").alias("phrase"), "n"), totals
 
 

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from vendstream.llm.tables import numbered, small_side, stored
 from vendstream.llm.words import slices
 
 # Aligned words that a task remembers.
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 3 << 16
 # A single space between two words; other white space stays within its word.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
@@ -76,34 +77,42 @@ class Aligner:
         self.a_bytes = [bytes(letters.get(c, 0) for c in self.a.id_to_token(n) or "") for n in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode()
                         for n, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in names]) for names in (self.a_bytes, self.b_bytes))
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet, all at once."""
         a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         b = self.b.encode(words, num_threads=1)
-        right = []
-        for word, one, other in zip(words, a, b):
-            text = (" " + word).encode()
-            if text == b"".join([self.a_bytes[i] for i in one]) == b"".join([self.b_bytes[i] for i in other]):
-                right.append((word, one, other))
-            else:
-                self.known[word] = None
-        if right:
-            self._align(*zip(*right))
-
-    def _align(self, words: tuple[str], a: tuple[list[int]], b: tuple[list[int]]) -> None:
-        a_ids, b_ids = np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
-        a_group, b_group = groups(np.cumsum([len(self.a_bytes[i]) for i in a_ids]), np.cumsum([len(self.b_bytes[i]) for i in b_ids]))
+        spelt = lambda names, ids: b"".join([names[i] for each in ids for i in each])
+        if not " ".join(["", *words]).encode() == spelt(self.a_bytes, a) == spelt(self.b_bytes, b):
+            right = []
+            for word, one, other in zip(words, a, b):
+                if (" " + word).encode() == spelt(self.a_bytes, [one]) == spelt(self.b_bytes, [other]):
+                    right.append((word, one, other))
+                else:
+                    self.known[word] = None
+            if not right:
+                return
+            words, a, b = zip(*right)
+        self._align(words, a, b)
+
+    def _align(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        a_group, b_group = groups(np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids]))
         n_groups = int(a_group[-1]) + 1
         a_size, b_size = np.bincount(a_group, minlength=n_groups), np.bincount(b_group, minlength=n_groups)
+        a_end, b_end = np.cumsum([len(x) for x in a]), np.cumsum([len(x) for x in b])
+        group_end = a_group[a_end - 1] + 1
 
         # As text, each group's ids of the first kind stand before the others.
         order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
         marks = np.full(len(order), ",")
         marks[np.cumsum(a_size + b_size) - 1] = ";"
         marks[np.cumsum(a_size + b_size) - b_size - 1] = "|"
-        said = [f"{i}{m}" for i, m in zip(np.concatenate((a_ids, b_ids))[order].tolist(), marks.tolist())]
+        marks[a_end + b_end - 1] = "\n"
+        said = "".join([f"{i}{m}" for i, m in zip(np.concatenate((a_ids, b_ids))[order].tolist(), marks.tolist())]).split("\n")
 
         # Equal ids of a group are linked at once, so that long runs stay small.
         one, one_n = np.unique(a_group << 32 | a_ids, return_counts=True)
@@ -114,25 +123,23 @@ class Aligner:
         right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners) + first[one[left] >> 32]
         pairs = (one[left] & 0xFFFFFFFF) * len(self.b_bytes) + (other[right] & 0xFFFFFFFF)
         links = one_n[left] * other_n[right]
-
-        a_end, b_end = np.cumsum([len(x) for x in a]), np.cumsum([len(x) for x in b])
-        group_end = a_group[a_end - 1] + 1
         link_end = np.searchsorted(one[left] >> 32, group_end)
-        at = [0, 0, 0, 0]
-        for word, *ends in zip(words, a_end.tolist(), b_end.tolist(), group_end.tolist(), link_end.tolist()):
-            n_a, n_b, n_groups, _ = (end - start for end, start in zip(ends, at))
-            here = slice(at[3], ends[3])
-            self.known[word] = (n_a, n_b, n_groups, int(links[here].sum()), "".join(said[at[0] + at[1]:ends[0] + ends[1]])[:-1],
-                                pairs[here].tobytes(), links[here].tobytes())
-            at = ends
+        total = np.diff(np.cumsum(links)[link_end - 1], prepend=0)
+        linked = np.column_stack((pairs, links)).tobytes()
+        numbers = (np.diff(ends, prepend=0).tolist() for ends in (a_end, b_end, group_end))
+        ends = (16 * link_end).tolist()
+        self.known.update(zip(words, zip(*numbers, total.tolist(), said, [linked[x:y] for x, y in zip([0, *ends], ends)])))
 
     def texts(self, texts: list[str | None]) -> Iterator[tuple]:
         """Per text the numbers of tokens of both kinds, groups and links, the
         digest of its groups, and its distinct id pairs with their links."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.older, self.known = self.known, {}
         cut = [_CUT.split(t) if _UNEVEN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
         fresh = set().union(*cut).difference(self.known, [""])
+        # Words that are still in use stay known.
+        self.known.update((w, self.older[w]) for w in fresh.intersection(self.older))
+        fresh = fresh.difference(self.known)
         if fresh:
             self.learn(list(fresh))
         self.known[""] = None
@@ -141,10 +148,11 @@ class Aligner:
             if None in found:
                 yield 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
                 continue
-            n_a, n_b, n_groups, n_links, said, pairs, links = zip(*found)
-            pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            total = np.zeros(len(pairs), np.int64)
-            np.add.at(total, place, np.frombuffer(b"".join(links), np.int64))
+            n_a, n_b, n_groups, n_links, said, linked = zip(*found)
+            linked = np.frombuffer(b"".join(linked), np.int64).reshape(-1, 2)
+            linked = linked[np.argsort(linked[:, 0], kind="stable")]
+            first = np.flatnonzero(np.diff(linked[:, 0], prepend=-1))
+            pairs, total = linked[first, 0], np.add.reduceat(linked[:, 1], first)
             yield (sum(n_a), sum(n_b), sum(n_groups), sum(n_links), hashlib.sha256(";".join(said).encode()).hexdigest(), pairs, total)
 
 
