@@ -116,7 +116,7 @@ def test_amounts_follow_one_rule_for_numbers(spark):
         raw_order(1, 1, 2, uuid="letter", price="1d", spsl="x"), raw_order(1, 1, 3, uuid="empty", price="")]))
     found = {(r.order_key, r.reason) for r in audit.rejected_api_orders(orders).collect() if r.reason != "no_time"}
     assert found == {("nan", "bad_price"), ("letter", "bad_price"), ("letter", "bad_quantity"), ("empty", "bad_price")}
-    summary = audit.refresh_summary(orders.limit(0), orders, dt.date(2025, 5, 1)).first()
+    summary = audit.refresh_summary(dedup.old_and_new(orders, F.lit(True)), dt.date(2025, 5, 1)).first()
     assert (summary.total_orders, summary.new_orders, summary.bad_amounts) == (4, 4, 2)
 
 

@@ -8,6 +8,7 @@ from vendstream.functions.columns import (
     api_order_time,
     as_quantity,
     business_date,
+    business_today,
     export_order_time,
     first_present,
     is_number,
@@ -30,7 +31,7 @@ from vendstream.functions.columns import (
 
 __all__ = [
     "BUSINESS_ZONE", "MACHINE_PREFIX", "SHIPPED", "SHIPPING_STATUS_RULES",
-    "api_order_time", "as_quantity", "business_date", "export_order_time",
+    "api_order_time", "as_quantity", "business_date", "business_today", "export_order_time",
     "first_present", "is_number", "iso_date", "machine_label", "money", "money_total", "pad_code",
     "present", "price_text", "product_and_lane", "qty_sum", "rev_sum",
     "shipping_status", "strip", "week_start", "weekday_name", "zero_money",

@@ -7,6 +7,8 @@ executors; nothing here is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,8 +206,17 @@ def week_start(d: Column | str) -> Column:
 
 
 def business_date(instant: Column, zone: str = BUSINESS_ZONE) -> Column:
-    """Calendar date of a UTC instant in the business zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), instant.cast("timestamp_ntz")))
+    """Calendar date of an instant in the business zone, whatever the
+    session's own zone is."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz")))
+
+
+def business_today(now: dt.datetime | None = None) -> Column:
+    """The business day of ``now`` (UTC if it names no zone), by default of
+    the present moment."""
+    if now is None:
+        return business_date(F.current_timestamp())
+    return business_date(F.lit(now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)))
 
 
 def qty_sum(c: Column | str = "quantity") -> Column:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendstream.functions import SHIPPED, is_number, present, zero_money
-from vendstream.operators.dedup import ARRIVAL, keyed, upsert_orders
-from vendstream.operators.normalize import api_book_columns, drop_untimed, normalize_api_orders
-from vendstream.schemas import BOOK_COLUMNS
+from vendstream.operators.dedup import ARRIVAL, keyed
+from vendstream.operators.lookups import with_location
+from vendstream.operators.normalize import api_book_columns
+from vendstream.schemas import BOOK_COLUMNS, ORDER_FIELDS
 
 
 def _unreadable(text: str) -> F.Column:
@@ -51,28 +52,56 @@ def bad_api_amounts(raw: DataFrame) -> DataFrame:
     return cols.filter(_unreadable("_price_text") | _unreadable("spsl"))
 
 
-def refresh_summary(store: DataFrame, batch: DataFrame, today: dt.date | str) -> DataFrame:
-    """One row summarising a merge: total and new keys, the rebuilt book's
-    date range (any status) and shipped revenue, the fetched-through date and
-    unreadable amounts.
+def refresh_summary(changes: DataFrame, today: dt.date | str) -> DataFrame:
+    """One row summarising a merge of ``old_and_new`` versions: total and new
+    keys, the rebuilt book's date range (any status) and shipped revenue, the
+    fetched-through date and unreadable amounts.
 
-    Everything but the new keys comes from one aggregate over the merged
-    rows: the book is the merged rows with a readable payment time, so its
-    figures are conditional aggregates rather than a second pass."""
-    merged = api_book_columns(upsert_orders(store, batch))
+    All figures come from one aggregate: the book is the merged rows with a
+    readable payment time, so its figures are conditional."""
+    merged = api_book_columns(changes.select(
+        "order_key", F.coalesce("new", "old").alias("v"), F.col("old").isNull().alias("_added")).select("order_key", "_added", "v.*"))
     timed = F.col("payment_time").isNotNull()
     shipped = timed & (F.col("shipping_status") == SHIPPED)
-    stats = merged.agg(
+    return merged.agg(
         F.count(F.lit(1)).alias("total_orders"),
+        F.count_if("_added").alias("new_orders"),
         F.min(F.when(timed, F.col("order_date"))).alias("first_day"),
         F.max(F.when(timed, F.col("order_date"))).alias("last_day"),
         F.coalesce(F.sum(F.when(shipped, F.col("price_eur"))), zero_money()).alias("shipped_revenue"),
+        F.lit(today).cast("date").alias("fetched_through"),
         F.count(F.when(_unreadable("_price_text") | _unreadable("spsl"), 1)).alias("bad_amounts"))
-    new_orders = batch.join(store.select("order_key"), "order_key", "left_anti")
-    return stats.select(
-        "total_orders", new_orders.select(F.count(F.lit(1))).scalar().alias("new_orders"),
-        "first_day", "last_day", "shipped_revenue",
-        F.lit(today).cast("date").alias("fetched_through"), "bad_amounts")
+
+
+def refresh_history(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """What each fetched batch brought: orders ``received``, new ones, changed
+    ones, and the number of orders and the book's shipped revenue after it.
+
+    Nothing is replayed. The last version of an order in each batch is set
+    against the one before, which gives the batch a signed change of revenue;
+    the changes are then added up in batch order. Sorting needs one row per
+    order and batch, so a key that very many rows share is reduced first."""
+    version = F.struct(*ORDER_FIELDS)
+    versions = keyed(raw).groupBy("order_key", "batch_id").agg(
+        F.max_by(version, F.struct("page", "position")).alias("version"))
+    typed = api_book_columns(versions.select("order_key", "batch_id", "version", "version.*"))
+    earned = F.when(F.col("payment_time").isNotNull() & (F.col("shipping_status") == SHIPPED), F.col("price_eur"))
+    before = Window.partitionBy("order_key").orderBy("batch_id")
+    steps = (typed.select("order_key", "batch_id", "version", F.coalesce(earned, zero_money()).alias("rev"))
+             .withColumn("was", F.lag(F.struct("version", "rev")).over(before)))
+    known = F.col("was").isNotNull()
+    brought = steps.groupBy("batch_id").agg(
+        F.count("*").alias("received"), F.count_if(~known).alias("new_orders"),
+        F.count_if(known & ~F.col("version").eqNullSafe(F.col("was.version"))).alias("changed_orders"),
+        F.sum(F.col("rev") - F.coalesce("was.rev", zero_money())).alias("rev"))
+    batches = pages.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
+    # One row per batch from here on.
+    so_far = Window.orderBy("batch_id")
+    none = F.lit(0).cast("bigint")
+    return batches.join(brought, "batch_id", "left").select(
+        "batch_id", "fetched_at", *(F.coalesce(c, none).alias(c) for c in ("received", "new_orders", "changed_orders")),
+        F.coalesce(F.sum("new_orders").over(so_far), none).alias("total_orders"),
+        F.coalesce(F.sum("rev").over(so_far), zero_money()).cast("decimal(22,2)").alias("shipped_revenue"))
 
 
 def order_version_changes(raw: DataFrame) -> DataFrame:
@@ -109,17 +138,16 @@ def rejected_api_orders(deduped: DataFrame) -> DataFrame:
     return (cols.select("order_key", F.explode(F.array_compact(reasons)).alias("reason")))
 
 
-def touched_book_dates(store: DataFrame, batch: DataFrame, sites: DataFrame) -> DataFrame:
-    """Order dates whose book rows differ after merging ``batch`` into
-    ``store``: old and new dates of changed orders, dates that empty and
-    dates that appear. Only the batch's keys can change, so only their old
+def touched_book_dates(changes: DataFrame, sites: DataFrame) -> DataFrame:
+    """Order dates whose book rows differ after merging ``old_and_new``
+    versions: old and new dates of changed orders, dates that empty and dates
+    that appear. Only orders with a new version can change, so only their old
     and new rows are compared, as signed row counts per date."""
-    old = drop_untimed(normalize_api_orders(
-        store.join(batch.select("order_key"), "order_key", "left_semi"), sites))
-    new = drop_untimed(normalize_api_orders(batch, sites))
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    diff = signed.groupBy(*BOOK_COLUMNS).agg(F.sum("_sign").alias("_net")).filter(F.col("_net") != 0)
-    return diff.select("order_date").distinct()
+    sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")))
+    rows = (changes.filter("new is not null").select("order_key", F.explode(sides).alias("side"))
+            .filter("side.v is not null").select("order_key", "side.sign", "side.v.*"))
+    booked = with_location(api_book_columns(rows), sites).filter(F.col("payment_time").isNotNull())
+    return booked.groupBy(*BOOK_COLUMNS).agg(F.sum("sign").alias("net")).filter("net != 0").select("order_date").distinct()
 
 
 def late_arrivals(orders: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFrame:
@@ -127,36 +155,24 @@ def late_arrivals(orders: DataFrame, pages: DataFrame, raw: DataFrame) -> DataFr
     held the payment time, fetched after the payment but before the order
     first landed, and none of whose pages held the order.
 
-    Batch windows are expanded to their days (at most a week each) and
-    gathered into one array per day, so every order meets only the batches
-    of its own day, inside one row: candidates are picked by an array filter
-    instead of a join that would pair each order with every batch of its
-    day. Only orders with a candidate go on to the check against their own
-    pages."""
+    Windows are cut into hours, and orders meet the batches of their hour in
+    an equi-join whose condition drops all but the few batches fetched before
+    the order was seen. Only those go on to the check against their own pages."""
     ok_pages = pages.filter(~F.col("code").eqNullSafe("S9999"))
     batches = ok_pages.groupBy("batch_id").agg(
         F.min("fetched_at").alias("fetch_time"),
         F.min(F.col("request.starttime").try_cast("timestamp_ntz")).alias("w_start"),
         F.max(F.col("request.endtime").try_cast("timestamp_ntz")).alias("w_end"))
-    day_batches = (batches
-                   .select(F.explode(F.sequence(F.to_date("w_start"), F.to_date("w_end")))
-                           .alias("order_date"),
-                           F.struct("batch_id", "fetch_time", "w_start", "w_end").alias("b"))
-                   .groupBy("order_date").agg(F.collect_list("b").alias("batches")))
+    hours = F.sequence("w_start", F.col("w_end") + F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+    binned = (batches.filter("w_start <= w_end").select("*", F.explode(hours).alias("bin"))
+              .withColumn("order_date", F.to_date("bin")).withColumn("hour", F.hour("bin")).drop("bin"))
     fetched = ok_pages.select("page_id", "fetched_at")
     seen = keyed(raw).join(fetched, "page_id").select("order_key", "batch_id", "fetched_at")
     first_seen = seen.groupBy("order_key").agg(F.min("fetched_at").alias("first_fetched_at"))
     timed = (orders.filter(F.col("payment_time").isNotNull())
-             .select("order_key", "payment_time", "order_date")
-             .join(first_seen, "order_key"))
-    p, f = F.col("payment_time"), F.col("first_fetched_at")
-    picked = F.filter("batches", lambda b: (p >= b["w_start"]) & (p <= b["w_end"])
-                      & (p < b["fetch_time"]) & (b["fetch_time"] < f))
-    candidates = (timed.join(day_batches, "order_date")
-                  .select("order_key", "payment_time", "first_fetched_at",
-                          F.explode(F.transform(picked, lambda b: b["batch_id"])).alias("batch_id")))
-    missed = candidates.join(seen.select("order_key", "batch_id").distinct(),
-                             ["order_key", "batch_id"], "left_anti")
-    return (missed.groupBy("order_key", "payment_time", "first_fetched_at")
-            .agg(F.count_distinct("batch_id").alias("missed_batches")))
-
+             .select("order_key", "payment_time", "order_date", "hour").join(first_seen, "order_key"))
+    candidates = timed.join(binned, ["order_date", "hour"]).filter(
+        F.col("payment_time").between(F.col("w_start"), F.col("w_end"))
+        & (F.col("payment_time") < F.col("fetch_time")) & (F.col("fetch_time") < F.col("first_fetched_at")))
+    missed = candidates.join(seen.select("order_key", "batch_id").distinct(), ["order_key", "batch_id"], "left_anti")
+    return missed.groupBy("order_key", "payment_time", "first_fetched_at").agg(F.count("*").alias("missed_batches"))

@@ -54,6 +54,21 @@ def dedup_exports(rows: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
+def old_and_new(rows: DataFrame, incoming: F.Column) -> DataFrame:
+    """For every order key of raw ``rows`` the last stored version ``old`` and
+    the last ``incoming`` one ``new``, null where there is none. Both sides
+    come from one aggregate over one pass."""
+    version, arrival = F.struct(*ORDER_FIELDS, *ARRIVAL), F.struct(*ARRIVAL)
+    return keyed(rows).groupBy("order_key").agg(
+        F.max_by(version, F.when(~incoming, arrival)).alias("old"), F.max_by(version, F.when(incoming, arrival)).alias("new"))
+
+
+def merged_versions(changes: DataFrame) -> DataFrame:
+    """The raw store after merging ``old_and_new`` versions: a new version
+    replaces the stored one whole."""
+    return changes.select("order_key", F.coalesce("new", "old").alias("v")).select("order_key", "v.*")
+
+
 def upsert_orders(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw orders into the store: a batch row replaces the
     stored row of its key whole, stored keys absent from the batch stay, and
@@ -98,8 +113,8 @@ def fetch_windows(spark, since: dt.date | str, today: dt.date | str) -> DataFram
 
 
 def ingest_window_counts(store: DataFrame, since: dt.date | str, today: dt.date | str) -> DataFrame:
-    """Distinct stored orders per fetch window (both ends inclusive); empty
-    windows show 0 and an order counts in every window holding its date.
+    """Stored orders (one row per key) per fetch window, both ends inclusive;
+    empty windows show 0 and an order counts in every window holding its date.
 
     Windows are expanded to their days, so the match with the orders is an
     equi-join on the date; the calendar side is bounded by the two dates and
@@ -109,6 +124,6 @@ def ingest_window_counts(store: DataFrame, since: dt.date | str, today: dt.date
                           F.explode(F.sequence("window_start", "window_end")).alias("day"))
     dated = store.select("order_key", order_day(store).alias("day")).filter(F.col("day").isNotNull())
     counts = (dated.join(F.broadcast(days), "day")
-              .groupBy("window_start", "window_end").agg(F.count_distinct("order_key").alias("orders")))
+              .groupBy("window_start", "window_end").agg(F.count("*").alias("orders")))
     return (windows.join(counts, ["window_start", "window_end"], "left")
             .select("window_start", "window_end", F.coalesce("orders", F.lit(0)).alias("orders")))

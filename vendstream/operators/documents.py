@@ -8,10 +8,14 @@ the calendar or the catalogue, never by the number of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.functions import machine_label, money_total
+from vendstream.functions import business_today, machine_label, money_total, qty_sum, zero_money
+from vendstream.operators.sales import last_sales_day, orders_on_day, shipped_orders
+from vendstream.operators.series import dense_daily_series
 
 
 def series_documents(series: DataFrame) -> DataFrame:
@@ -43,6 +47,29 @@ def day_documents(day_sales: DataFrame) -> DataFrame:
                        "qty", "rev", ordered.alias("products"))
 
 
+def machine_dashboard(book: DataFrame, day: dt.date | str | Column | None = None, days: int = 21,
+                      now: dt.datetime | None = None) -> DataFrame:
+    """Per machine of the book: its daily ``rev`` and ``cnt`` on the last
+    ``days`` days through the business day of ``now``, and the units, revenue and
+    ``products`` of one ``day``.
+
+    Without a day it is the last one with sales, without ``now`` the present
+    moment. A day text that is no date has no sales; a book without shipped
+    orders gives nothing."""
+    chart = series_documents(dense_daily_series(book, business_today(now), days))
+    day = last_sales_day(book) if day is None else day
+    sold = (orders_on_day(shipped_orders(book), day).groupBy("machine_code", "product_name")
+            .agg(qty_sum().alias("qty"), F.coalesce(money_total("price_eur"), zero_money()).alias("rev")))
+    product = F.struct((-F.col("qty")).alias("order"), F.col("product_name").alias("name"), "qty", "rev")
+    drilled = sold.groupBy("machine_code").agg(
+        F.sum("qty").alias("day_qty"), money_total("rev").alias("day_rev"), F.array_sort(F.collect_list(product)).alias("items"))
+    products = F.transform("items", lambda p: F.struct(p["name"].alias("name"), p["qty"].alias("qty"), p["rev"].alias("rev")))
+    return chart.join(drilled, "machine_code", "left").select(
+        *chart.columns, F.coalesce("day_qty", F.lit(0)).cast("bigint").alias("day_qty"),
+        F.coalesce("day_rev", zero_money()).alias("day_rev"),
+        F.coalesce(products, F.array().cast("array<struct<name:string,qty:bigint,rev:decimal(22,2)>>")).alias("products"))
+
+
 def hourly_documents(profile: DataFrame) -> DataFrame:
     """Per sales day: 24-element ``orders`` and ``revenue`` arrays by hour."""
     docs = profile.groupBy("order_date").agg(

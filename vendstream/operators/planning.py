@@ -4,12 +4,11 @@ movements between snapshots, expected demand, and the product table."""
 from __future__ import annotations
 
 import datetime as dt
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendstream.functions import BUSINESS_ZONE, SHIPPED, money_total, pad_code, qty_sum, strip, zero_money
+from vendstream.functions import SHIPPED, business_today, money_total, pad_code, qty_sum, strip, zero_money
 from vendstream.operators.lookups import attach_short_names
 from vendstream.operators.sales import shipped_orders
 
@@ -18,17 +17,14 @@ def period_comparison(book: DataFrame, now: dt.datetime | None = None, days: int
     """Units and revenue per machine and product in the ``days`` calendar days
     through today, and in as many days before. Today is the business day of
     ``now`` (UTC if it names no zone), by default of the present moment."""
-    now = now or dt.datetime.now(dt.timezone.utc)
-    if now.tzinfo is None:
-        now = now.replace(tzinfo=dt.timezone.utc)
-    today = now.astimezone(ZoneInfo(BUSINESS_ZONE)).date()
-    start, before = today - dt.timedelta(days - 1), today - dt.timedelta(2 * days - 1)
-    current = F.col("order_date") >= F.lit(start)
+    today = business_today(now)
+    start, before = F.date_sub(today, days - 1), F.date_sub(today, 2 * days - 1)
+    current = F.col("order_date") >= start
 
     def revenue(when: F.Column) -> F.Column:
         return F.coalesce(money_total(F.when(when, F.col("price_eur"))), zero_money())
 
-    return (shipped_orders(book).filter(F.col("order_date").between(F.lit(before), F.lit(today)))
+    return (shipped_orders(book).filter(F.col("order_date").between(before, today))
             .groupBy("machine_code", "product_name")
             .agg(qty_sum(F.when(current, F.col("quantity"))).alias("qty"), revenue(current).alias("rev"),
                  qty_sum(F.when(~current, F.col("quantity"))).alias("previous_qty"), revenue(~current).alias("previous_rev"))
@@ -40,30 +36,36 @@ def stock_movements(stock_rows: DataFrame, pages: DataFrame, book: DataFrame) ->
     before: what was ``sold`` between them and what was ``added`` besides
     (negative: vanished without a sale). A null name has no sales.
 
-    Each sale counts towards the first snapshot taken after it, so sales and
-    stock meet in one aggregate per line and snapshot."""
+    Sales and snapshots of a line are merged in order of time, and the units
+    sold so far are read off at each snapshot. Sales of an hour in which no
+    snapshot was taken are added up first, so that a busy line holds a row an
+    hour at most, not one per sale."""
     line = ["machine_code", "product_name"]
-    # One entry per snapshot of the whole fleet.
-    taken = (pages.groupBy("snapshot_id").agg(F.min("fetched_at").alias("at"))
-             .agg(F.array_sort(F.collect_list(F.struct("snapshot_id", "at"))).alias("taken")))
+    at = [F.to_date("at").alias("day"), F.hour("at").alias("hour")]
+    taken = pages.groupBy("snapshot_id").agg(F.min("fetched_at").alias("at"))
     stock = (stock_rows.groupBy("snapshot_id", "machine_code", "product_code")
              .agg(F.max_by(F.struct("product_name", "remaining"), F.struct("page", "position")).alias("kept"))
-             .select("machine_code", "kept.product_name", "snapshot_id", F.col("kept.remaining").cast("bigint").alias("stock"),
-                     F.lit(0).cast("bigint").alias("units")))
-    sales = (shipped_orders(book).filter("product_name is not null").crossJoin(F.broadcast(taken))
-             .withColumn("next", F.get(F.filter("taken", lambda s: s["at"] > F.col("payment_time")), F.lit(0)))
-             .filter("next is not null")
-             .select(*line, "next.snapshot_id", F.lit(None).cast("bigint").alias("stock"),
-                     F.coalesce("quantity", F.lit(0)).cast("bigint").alias("units")))
-    by_line = Window.partitionBy(*line).orderBy("snapshot_id")
-    held = (stock.unionByName(sales).groupBy(*line, "snapshot_id").agg(F.sum("stock").alias("stock_after"), F.sum("units").alias("units"))
-            .withColumn("sold_so_far", F.sum("units").over(by_line)).filter("stock_after is not null"))
-    return (held.withColumn("previous_id", F.lag("snapshot_id").over(by_line))
-            .withColumn("stock_before", F.lag("stock_after").over(by_line))
-            .withColumn("sold", F.col("sold_so_far") - F.lag("sold_so_far").over(by_line))
+             .groupBy("machine_code", "kept.product_name", "snapshot_id").agg(F.sum("kept.remaining").cast("bigint").alias("stock"))
+             .join(taken, "snapshot_id").select(*line, "snapshot_id", "stock", *at, "at"))
+    # One row per hour with a snapshot of the fleet.
+    split = taken.select(*at, F.lit(True).alias("split")).distinct()
+    sales = (shipped_orders(book).filter("product_name is not null")
+             .select(*line, F.col("order_date").alias("day"), "hour", "payment_time", "quantity")
+             .join(split, ["day", "hour"], "left")
+             .groupBy(*line, "day", "hour", F.when(F.col("split"), F.col("payment_time")).alias("at"))
+             .agg(qty_sum().alias("units")))
+    # What is sold at the moment of a snapshot counts after it.
+    in_time = Window.partitionBy(*line).orderBy("day", "hour", "at", F.col("stock").isNull())
+    by_id = Window.partitionBy(*line).orderBy("snapshot_id")
+    held = (stock.unionByName(sales, allowMissingColumns=True)
+            .withColumn("so_far", F.coalesce(F.sum("units").over(in_time), F.lit(0))).filter("stock is not null"))
+    return (held.withColumn("previous_id", F.lag("snapshot_id").over(by_id))
+            .withColumn("stock_before", F.lag("stock").over(by_id))
+            # A snapshot dated before the previous one has nothing in between.
+            .withColumn("sold", F.greatest(F.col("so_far") - F.lag("so_far").over(by_id), F.lit(0)))
             .filter("previous_id is not null")
-            .select(*line, "snapshot_id", "previous_id", "stock_before", "stock_after", "sold",
-                    (F.col("stock_after") - F.col("stock_before") + F.col("sold")).alias("added")))
+            .select(*line, "snapshot_id", "previous_id", "stock_before", F.col("stock").alias("stock_after"), "sold",
+                    (F.col("stock") - F.col("stock_before") + F.col("sold")).alias("added")))
 
 
 def demand_forecast(book: DataFrame, start: dt.date, days: int = 14) -> DataFrame:

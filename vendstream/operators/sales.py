@@ -27,6 +27,11 @@ def latest_day(book: DataFrame) -> Column:
     return book.select(F.max("order_date")).scalar()
 
 
+def last_sales_day(book: DataFrame) -> Column:
+    """The latest order date with a shipped order."""
+    return shipped_orders(book).select(F.max("order_date")).scalar()
+
+
 def latest_book_day(book: DataFrame) -> DataFrame:
     """One row: ``latest_day``, the largest order date of any status (null
     for an empty book)."""

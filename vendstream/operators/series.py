@@ -39,9 +39,11 @@ def machines_with_labels(book: DataFrame) -> DataFrame:
         "machine_code", machine_label("location", "machine_code").alias("label"))
 
 
-def dense_daily_series(book: DataFrame, through: dt.date | str | Column | None = None) -> DataFrame:
+def dense_daily_series(book: DataFrame, through: dt.date | str | Column | None = None,
+                       days: int | None = None) -> DataFrame:
     """``rev`` and ``cnt`` of every machine on every day from the first
-    shipped day to the later of the last shipped day and ``through``.
+    shipped day to the later of the last shipped day and ``through``, or on
+    the last ``days`` of these only.
 
     Machines with only failed or unshipped orders get all-zero series. No
     shipped rows give no output. Rows = machines x days."""
@@ -49,10 +51,12 @@ def dense_daily_series(book: DataFrame, through: dt.date | str | Column | None =
     first = shipped.select(F.min("order_date")).scalar()
     last = shipped.select(F.max("order_date")).scalar()
     end = last if through is None else F.greatest(last, _day(through))
+    if days is not None:
+        first = F.when(first.isNotNull(), F.greatest(first, F.date_sub(end, days - 1)))
     grid = machines_with_labels(book).select(
         "machine_code", "label",
         F.explode(F.when(first.isNotNull(), F.sequence(first, end))).alias("order_date"))
-    daily = daily_machine_sales(book)
+    daily = daily_machine_sales(book if days is None else book.filter(F.col("order_date") >= first))
     return (grid.join(daily, ["order_date", "machine_code"], "left")
             .select("order_date", "machine_code", "label",
                     F.coalesce("rev", zero_money()).alias("rev"),

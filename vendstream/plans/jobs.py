@@ -18,6 +18,7 @@ from vendstream.functions import iso_date
 from vendstream.operators import audit, dedup, documents, sales, series, stock
 from vendstream.operators.normalize import drop_untimed, normalize_api_orders, normalize_export_orders
 from vendstream.plans import feed, reports
+from vendstream.schemas import ORDER_FIELDS
 from vendstream.session import shared_dir
 from vendstream.sinks import books
 from vendstream.sources import snapshots
@@ -35,24 +36,26 @@ def refresh_book(spark: SparkSession, pages: DataFrame, sites: DataFrame, root:
     """Merge landed order pages into the raw store under ``root``, rebuild
     the book and machine table, write a summary, and return the book.
 
-    The batch is de-duplicated first and then upserted into the newest
-    stored version, so replaying pages that were already merged changes
-    nothing."""
-    batch = dedup.dedup_api_orders(flatten_order_pages(pages))
+    Stored and landed versions meet in one aggregate, which is written once;
+    the summary and the new store come from that. Replaying pages that were
+    already merged changes nothing."""
+    versions = [*ORDER_FIELDS, *dedup.ARRIVAL]
+    rows = flatten_order_pages(pages).select(*versions, F.lit(True).alias("incoming"))
     store_root = f"{root}/raw"
     try:
-        stored = books.read_raw_store(spark, store_root).drop("fetched_through")
+        stored = books.read_raw_store(spark, store_root)
+        rows = rows.unionByName(stored.select(*versions, F.lit(False).alias("incoming")))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        stored = batch.limit(0)
-    summary = audit.refresh_summary(stored, batch, today)
-    merged = dedup.upsert_orders(stored, batch)
-    books.write_raw_store(merged, store_root, str(today))
+    path = shared_dir(spark, "changes")
+    dedup.old_and_new(rows, F.col("incoming")).write.parquet(path)
+    changes = spark.read.parquet(path)
+    books.write_raw_store(dedup.merged_versions(changes), store_root, str(today))
     merged = books.read_raw_store(spark, store_root).drop("fetched_through")
     book = drop_untimed(normalize_api_orders(merged, sites))
     books.write_book(book, f"{root}/book")
-    summary.write.mode("overwrite").json(f"{root}/summary")
+    audit.refresh_summary(changes, today).write.mode("overwrite").json(f"{root}/summary")
     return books.read_book(spark, f"{root}/book")
 
 
@@ -159,11 +162,11 @@ def publish_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                             shared_dir(spark, "snapshot"), as_of, reports.FEED_TODAY)
 
 
-def dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default dashboard chart: the last 21 days of the series through today,
-    plus an all-machines line."""
-    trailing = series.trailing_days(reports._series(spark, tables_dir), reports.DASHBOARD_DAYS)
-    return series.with_all_machines(trailing)
+def dashboard_view(spark: SparkSession, tables_dir: str, today: dt.date | str | None = reports.FEED_TODAY,
+                   days: int = reports.DASHBOARD_DAYS) -> DataFrame:
+    """Default dashboard chart: the last ``days`` days of the series through
+    today, plus an all-machines line."""
+    return series.with_all_machines(reports.trailing_days_series(spark, tables_dir, today, days))
 
 
 def today_machine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +178,7 @@ def today_machine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def machine_sales_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart job: each machine's series from the first to the last shipped
     day, with per-machine totals and weekly sums written beside it."""
-    dense = reports._series(spark, tables_dir, None)
+    dense = series.dense_daily_series(reports.book(spark, tables_dir))
     root = shared_dir(spark, "chart")
     dense.write.mode("overwrite").parquet(f"{root}/series")
     chart = spark.read.parquet(f"{root}/series")

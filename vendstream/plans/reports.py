@@ -17,10 +17,12 @@ report on other days.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendstream.functions import business_today
 from vendstream.operators import (audit, completeness, dedup, documents, lookups, planning, ranking, sales, series,
                                   stock)
 from vendstream.plans import feed
@@ -48,16 +50,24 @@ REPORT_MOMENT = dt.datetime(2025, 9, 20, 21, 30, tzinfo=dt.timezone.utc)
 FORECAST_START = dt.date(2025, 9, 15)
 # Days shown by the dashboard's default chart.
 DASHBOARD_DAYS = 21
+# What a user of the dashboard asks for in the sample feed.
+ASKED_MOMENT, ASKED_DAY, ASKED_DAYS = dt.datetime(2025, 10, 3, 21, 30, tzinfo=dt.timezone.utc), "2025-08-16", 14
+
+Day = dt.date | str | Column
 
 _BUILT: dict[tuple[str, str, str], tuple[str, DataFrame]] = {}
 
 
 def _landed(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
     """A mark that changes whenever a file of the tables is added, removed or
-    replaced. Only the file listing is read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([table_path(tables_dir, t) for t in tables]))
-    return str(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    replaced. The driver lists the files through Spark's own file systems."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    listed = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+        listed.append(jvm.org.apache.commons.lang3.ArrayUtils.toString(path.getFileSystem(conf).listStatus(path)))
+    # Reading a file changes its access time.
+    return re.sub(r"access_time=\d+", "", " ".join(listed))
 
 
 def _materialized(spark: SparkSession, tables_dir: str, name: str, tables: tuple[str, ...], build,
@@ -105,8 +115,8 @@ def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
                          lambda s, d: stock.latest_inventory(feed.stock_rows(s, d)))
 
 
-def _series(spark, tables_dir, through=FEED_TODAY):
-    return series.dense_daily_series(book(spark, tables_dir), through)
+def _series(spark: SparkSession, tables_dir: str, today: Day | None, days: int | None = None) -> DataFrame:
+    return series.dense_daily_series(book(spark, tables_dir), business_today() if today is None else today, days)
 
 
 # Ingest: sources, de-duplication and normalisation -------------------------
@@ -157,26 +167,26 @@ def latest_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_stock(spark, tables_dir)
 
 
-def _split_store(spark, tables_dir, cutoff=BATCH_CUTOFF):
+def _changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime) -> DataFrame:
+    """Each order's last version landed before the cutoff, and since then."""
     pages = load(spark, tables_dir, "order_pages")
-    early = pages.filter(F.col("fetched_at") < F.lit(cutoff))
-    late = pages.filter(F.col("fetched_at") >= F.lit(cutoff))
-    return (dedup.dedup_api_orders(flatten_order_pages(early)),
-            dedup.dedup_api_orders(flatten_order_pages(late)))
+    rows = flatten_order_pages(pages, F.col("fetched_at") >= F.lit(cutoff))
+    return dedup.old_and_new(rows, F.col("mark"))
 
 
-def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_orders(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
     """Raw orders landed before the cutoff merged with those landed after."""
-    stored, batch = _split_store(spark, tables_dir)
-    return dedup.upsert_orders(stored, batch)
+    return dedup.merged_versions(_changes(spark, tables_dir, cutoff))
 
 
-def ingest_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.ingest_watermark(store(spark, tables_dir), FEED_TODAY, DEFAULT_SINCE)
+def ingest_watermark(spark: SparkSession, tables_dir: str, today: dt.date = FEED_TODAY,
+                     default_since: dt.date = DEFAULT_SINCE) -> DataFrame:
+    return dedup.ingest_watermark(store(spark, tables_dir), today, default_since)
 
 
-def ingest_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.ingest_window_counts(store(spark, tables_dir), WINDOWS_SINCE, FEED_TODAY)
+def ingest_window_counts(spark: SparkSession, tables_dir: str, since: dt.date = WINDOWS_SINCE,
+                         today: dt.date = FEED_TODAY) -> DataFrame:
+    return dedup.ingest_window_counts(store(spark, tables_dir), since, today)
 
 
 # Filters ----------------------------------------------------------------
@@ -185,12 +195,12 @@ def shipped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.shipped_orders(book(spark, tables_dir))
 
 
-def orders_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.orders_on_day(book(spark, tables_dir), REPORT_DAY.isoformat())
+def orders_on_day(spark: SparkSession, tables_dir: str, day: Day = REPORT_DAY) -> DataFrame:
+    return sales.orders_on_day(book(spark, tables_dir), day)
 
 
-def orders_between(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.orders_between(book(spark, tables_dir), RANGE_START, RANGE_END)
+def orders_between(spark: SparkSession, tables_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
+    return sales.orders_between(book(spark, tables_dir), start, end)
 
 
 # Aggregates ---------------------------------------------------------------
@@ -203,12 +213,13 @@ def day_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.day_product_sales(book(spark, tables_dir))
 
 
-def day_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.day_sales_rollup(book(spark, tables_dir), REPORT_DAY)
+def day_sales_rollup(spark: SparkSession, tables_dir: str, day: Day = REPORT_DAY) -> DataFrame:
+    return sales.day_sales_rollup(book(spark, tables_dir), day)
 
 
-def day_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.day_product_totals(book(spark, tables_dir))
+def day_product_totals(spark: SparkSession, tables_dir: str, day: Day | None = None) -> DataFrame:
+    """Without a day, the latest one of the book."""
+    return sales.day_product_totals(book(spark, tables_dir), day)
 
 
 def hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,8 +246,8 @@ def sales_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_overview(book(spark, tables_dir))
 
 
-def units_sold_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.units_sold_trailing(book(spark, tables_dir), 7)
+def units_sold_trailing(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return sales.units_sold_trailing(book(spark, tables_dir), days)
 
 
 def attach_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,32 +262,35 @@ def attach_short_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Series ---------------------------------------------------------------------
 
-def dense_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _series(spark, tables_dir)
+def dense_daily_series(spark: SparkSession, tables_dir: str, today: Day | None = FEED_TODAY) -> DataFrame:
+    """Pass ``today=None``, here and below, for the present business day."""
+    return _series(spark, tables_dir, today)
 
 
-def trailing_days_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.trailing_days(_series(spark, tables_dir), DASHBOARD_DAYS)
+def trailing_days_series(spark: SparkSession, tables_dir: str, today: Day | None = FEED_TODAY,
+                         days: int = DASHBOARD_DAYS) -> DataFrame:
+    return _series(spark, tables_dir, today, days)
 
 
-def weekly_machine_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.weekly_machine_sales(_series(spark, tables_dir))
+def weekly_machine_sales(spark: SparkSession, tables_dir: str, today: Day | None = FEED_TODAY) -> DataFrame:
+    return series.weekly_machine_sales(_series(spark, tables_dir, today))
 
 
-def series_with_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.series_with_total(_series(spark, tables_dir))
+def series_with_total(spark: SparkSession, tables_dir: str, today: Day | None = FEED_TODAY) -> DataFrame:
+    return series.series_with_total(_series(spark, tables_dir, today))
 
 
 def machine_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.machine_kpis(_series(spark, tables_dir, None))
+    return series.machine_kpis(series.dense_daily_series(book(spark, tables_dir)))
 
 
 def dense_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.dense_hourly_profile(book(spark, tables_dir))
 
 
-def day_machine_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.day_machine_cards(book(spark, tables_dir))
+def day_machine_cards(spark: SparkSession, tables_dir: str, day: Day | None = None) -> DataFrame:
+    """Without a day, the latest one of the book."""
+    return series.day_machine_cards(book(spark, tables_dir), day)
 
 
 # Rankings ---------------------------------------------------------------
@@ -346,19 +360,19 @@ def locations_from_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Documents --------------------------------------------------------------
 
-def series_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.series_documents(_series(spark, tables_dir))
+def series_documents(spark: SparkSession, tables_dir: str, today: Day | None = FEED_TODAY) -> DataFrame:
+    return documents.series_documents(_series(spark, tables_dir, today))
 
 
 def day_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.day_documents(sales.day_product_sales(book(spark, tables_dir)))
 
 
-def day_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The day documents of the last day with shipped sales."""
+def day_drilldown(spark: SparkSession, tables_dir: str, day: Day | None = None) -> DataFrame:
+    """The documents of one day, by default the last one with shipped sales."""
     b = book(spark, tables_dir)
-    last = sales.shipped_orders(b).select(F.max("order_date")).scalar()
-    return documents.day_documents(sales.day_product_sales(b)).filter(F.col("order_date") == last)
+    day = sales.last_sales_day(b) if day is None else day
+    return documents.day_documents(sales.day_product_sales(b, day, all_days=False))
 
 
 def hourly_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +383,14 @@ def stock_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.stock_documents(stock_with_sales(spark, tables_dir))
 
 
+def dashboard_on_demand(spark: SparkSession, tables_dir: str, day: Day | None = ASKED_DAY, days: int = ASKED_DAYS,
+                        now: dt.datetime | None = ASKED_MOMENT) -> DataFrame:
+    """Every machine's last ``days`` days through the business day of ``now``,
+    and its products on ``day``. Pass None for the last day with sales and for
+    the present moment."""
+    return documents.machine_dashboard(book(spark, tables_dir), day, days, now)
+
+
 # Audits -----------------------------------------------------------------
 
 def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,9 +398,14 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.export_audit(lines, dedup.dedup_exports(lines), export_book(spark, tables_dir))
 
 
-def refresh_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, batch = _split_store(spark, tables_dir)
-    return audit.refresh_summary(stored, batch, FEED_TODAY)
+def refresh_summary(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = BATCH_CUTOFF,
+                    today: dt.date = FEED_TODAY) -> DataFrame:
+    return audit.refresh_summary(_changes(spark, tables_dir, cutoff), today)
+
+
+def refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each fetched window brought, and the book's revenue after it."""
+    return audit.refresh_history(feed.raw_orders(spark, tables_dir), load(spark, tables_dir, "order_pages"))
 
 
 def order_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,9 +421,8 @@ def rejected_api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.rejected_api_orders(store(spark, tables_dir))
 
 
-def touched_book_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, batch = _split_store(spark, tables_dir)
-    return audit.touched_book_dates(stored, batch, machine_sites(spark, tables_dir))
+def touched_book_dates(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
+    return audit.touched_book_dates(_changes(spark, tables_dir, cutoff), machine_sites(spark, tables_dir))
 
 
 def window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ files were split or scheduled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendstream.schemas import (
@@ -26,18 +26,20 @@ def _usable(pages: DataFrame) -> DataFrame:
     return pages.filter(~F.col("code").eqNullSafe(EXPIRED_TOKEN) & F.col("data").isNotNull())
 
 
-def flatten_order_pages(pages: DataFrame) -> DataFrame:
+def flatten_order_pages(pages: DataFrame, mark: Column | None = None) -> DataFrame:
     """One raw order row per element of ``data.data``.
 
     Expired-token pages and pages without rows give nothing; a page that
     landed twice gives its rows twice, each with its own ``page_id``. The
-    sixteen order fields are kept exactly as landed."""
+    sixteen order fields are kept exactly as landed. A ``mark`` of the page,
+    if one is given, goes along with its rows."""
+    marks = [] if mark is None else [mark.alias("mark")]
     rows = (_usable(pages)
             .filter(F.col("data.data").isNotNull())
-            .select("page_id", "batch_id", "page",
+            .select("page_id", "batch_id", "page", *marks,
                     F.posexplode("data.data").alias("position", "o")))
     return rows.select("page_id", "batch_id", "page", "position",
-                       *[F.col(f"o.{f}").alias(f) for f in ORDER_FIELDS])
+                       *[F.col(f"o.{f}").alias(f) for f in ORDER_FIELDS], *(["mark"] if marks else []))
 
 
 def read_order_pages(spark: SparkSession, path: str) -> DataFrame:
