@@ -1,8 +1,10 @@
 """Tables as they land: folders of parts, new files in mid-session, stores
 whose writes broke off, and rows that must not be lost on the way."""
 
+import csv
 import datetime as dt
 import json
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -56,15 +58,16 @@ def test_reports_include_pages_that_land_in_mid_session(spark, data_dir, parts):
     assert rows(reports.drop_untimed_orders(spark, parts)) == rows(jobs.refresh_order_book(spark, parts))
 
 
-def test_replayed_pages_append_nothing(spark, data_dir, scratch):
-    from vendstream.sources.tables import load, machine_sites
-    tables = f"{data_dir}/sf0.001"
-    pages, sites = load(spark, tables, "order_pages"), machine_sites(spark, tables)
-    for commit in (0, 1):
-        order_book.merge_pages(spark, pages, sites, scratch, commit)
-    stored = spark.read.parquet(f"{scratch}/raw")
-    assert stored.filter("commit = 0").count() > 0
-    assert stored.filter("commit = 1").count() == 0
+def test_replayed_pages_change_nothing(spark, data_dir, scratch):
+    from vendstream.sources.tables import machine_sites
+    sites = machine_sites(spark, f"{data_dir}/sf0.001")
+    stored = []
+    for name in ("one", "two"):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        shutil.copy(f"{data_dir}/sf0.001/order_pages.parquet", f"{scratch}/landing/{name}.parquet")
+        streams.run_order_book(spark, f"{scratch}/landing", sites, scratch)
+        stored.append(rows(order_book.read_raw(spark, scratch)))
+    assert stored[0] and stored[0] == stored[1]
 
 
 def test_a_new_book_replaces_all_dates_of_the_old_one(spark, scratch):
@@ -102,7 +105,7 @@ def test_unfinished_store_versions_are_ignored(spark, scratch):
 def test_surplus_fields_and_damaged_documents_are_errors(spark, scratch):
     with open(f"{scratch}/export.csv", "w") as f:
         f.write("title\nheader\n" + ",".join(map(str, range(25))) + "\n")
-    with pytest.raises(Exception, match="25 fields"):
+    with pytest.raises(Exception, match="line 2: more than 22 fields"):
         read_export_files(spark, f"{scratch}/export.csv").collect()
     good = json.dumps({"orders": {"k": {"uuid": "k"}}, "fetched_through": "2025-05-01"})
     assert parse_keyed_snapshots(spark.createDataFrame([(good,)], "value string")).count() == 1
@@ -110,6 +113,22 @@ def test_surplus_fields_and_damaged_documents_are_errors(spark, scratch):
         parse_keyed_snapshots(spark.createDataFrame([(good[:-9],)], "value string")).collect()
 
 
+def test_lines_of_split_export_files_keep_their_numbers(spark, scratch):
+    lines = [[f"n{n % 700}", f'a "quoted", name {n}', ""] for n in range(3000)]
+    for name in ("a b.csv", "c.csv"):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8-sig", newline="") as f:
+            csv.writer(f).writerows([["title"], ["header"], *([""] * 4 + line for line in lines)])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_export_files(spark, f"{scratch}/*.csv")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    names = [found.columns[2 + k] for k in (4, 5, 6)]
+    assert sorted(tuple(r) for r in found.select("source_file", "row_index", *names).collect()) == [
+        (name, n + 2, one, other, None) for name in ("a b.csv", "c.csv") for n, (one, other, _) in enumerate(lines)]
+
+
 def test_amounts_follow_one_rule_for_numbers(spark):
     orders = dedup.dedup_api_orders(raw(spark, [
         raw_order(1, 1, 0, uuid="fine", price="2.50", spsl="2.0"), raw_order(1, 1, 1, uuid="nan", price="nan"),

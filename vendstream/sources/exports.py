@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendstream.schemas import EXPORT_COLUMNS, EXPORT_ROW_SCHEMA
+from vendstream.schemas import EXPORT_COLUMNS
+from vendstream.session import shared_dir
 
 LEADING_LINES = 2
 _COLUMNS = ["source_file", "row_index"] + EXPORT_COLUMNS
@@ -44,30 +44,29 @@ def union_exports(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [f.select(*_COLUMNS) for f in frames])
 
 
-def _parse_files(batches):
-    import csv
-    import io
-    import os
-
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            text = bytes(content).decode("utf-8-sig")
-            name = os.path.basename(path)
-            for i, fields in enumerate(csv.reader(io.StringIO(text))):
-                if len(fields) > len(EXPORT_COLUMNS):
-                    raise ValueError(f"{name}, line {i}: {len(fields)} fields, {len(EXPORT_COLUMNS)} expected")
-                fields += [None] * (len(EXPORT_COLUMNS) - len(fields))
-                out.append([name, i] + [f if f != "" else None for f in fields])
-        yield pd.DataFrame(out, columns=_COLUMNS)
-
-
-def read_export_files(spark: SparkSession, pattern: str) -> DataFrame:
+def read_export_files(spark: SparkSession, pattern: str, multiline: bool = False) -> DataFrame:
     """Read delimited export files matching a glob into export lines.
 
-    Files are the unit of parallelism: each file is parsed by one task, which
-    numbers its lines so the first occurrence of an order stays well defined.
-    Empty fields become null, as a spreadsheet reader would give them. A line
-    with more fields than there are columns is an error."""
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    return read_exports(files.mapInPandas(_parse_files, EXPORT_ROW_SCHEMA))
+    Many tasks share a large file. Each counts the lines of its split, and the
+    counts of the splits before it give the line numbers, so the first
+    occurrence of an order stays well defined. Set ``multiline`` if cells may
+    hold line breaks; each file is then read by one task. Blank lines do not
+    count, empty fields become null, and a line with more fields than there
+    are columns is an error."""
+    schema = ", ".join(f"{c} string" for c in [*EXPORT_COLUMNS, "surplus"])
+    lines = (spark.read.schema(schema).option("escape", '"').option("multiLine", multiline).csv(pattern)
+             .select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("at")))
+    # Written once, so that numbers and lines come from the same reading.
+    folder = shared_dir(spark, "export-lines")
+    lines.write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    in_file = Window.partitionBy("path").orderBy("split")
+    splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
+        "path", "split", (F.sum("n").over(in_file) - F.col("n") - F.col("first")).alias("shift"))
+    name = F.url_decode(F.substring_index("path", "/", -1))
+    number = F.col("at") + F.col("shift")
+    surplus = F.raise_error(F.concat(name, F.lit(", line "), number, F.lit(f": more than {len(EXPORT_COLUMNS)} fields")))
+    return read_exports(lines.join(splits, ["path", "split"]).select(
+        name.alias("source_file"), F.when(F.col("surplus").isNull(), number).otherwise(surplus.cast("bigint")).alias("row_index"),
+        *EXPORT_COLUMNS))

@@ -15,17 +15,16 @@ from vendstream.streaming import order_book, sales_buckets, stock_view
 
 
 def _landing(tables_dir: str, table: str) -> str:
-    """The table's own files, whether it is one file or a folder of parts."""
-    return f"{table_path(tables_dir, table)}*"
+    """A pattern that only the table's own file or folder matches. A stream
+    takes a single file by a pattern only."""
+    path = table_path(tables_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def run_order_book(spark: SparkSession, landing: str, sites: DataFrame, root: str,
-                   glob: str | None = None, files_per_batch: int | None = None,
-                   compact_every: int = order_book.COMPACT_EVERY) -> None:
+def run_order_book(spark: SparkSession, landing: str, sites: DataFrame, root: str, files_per_batch: int | None = None,
+                   start=order_book.start) -> None:
     """Stream the landed order pages into the book under ``root`` until caught up."""
-    q = order_book.start(spark, landing, sites, root, f"{root}/_checkpoints/order_book",
-                         glob=glob, files_per_batch=files_per_batch, compact_every=compact_every)
-    q.awaitTermination()
+    start(spark, landing, sites, root, f"{root}/_checkpoints/order_book", files_per_batch=files_per_batch).awaitTermination()
 
 
 def stream_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,16 +35,13 @@ def stream_order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_sales_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-buckets")
-    run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root)
-    sales_buckets.start(spark, root, root, f"{root}/_checkpoints/buckets").awaitTermination()
+    run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root, start=sales_buckets.start)
     return sales_buckets.read_buckets(spark, root)
 
 
 def stream_stock_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-stock")
     run_order_book(spark, _landing(tables_dir, "order_pages"), machine_sites(spark, tables_dir), root)
-    q = stock_view.start(spark, _landing(tables_dir, "inventory_pages"), machine_sites(spark, tables_dir),
-                         lambda: order_book.read_book(spark, root), f"{root}/stock",
-                         f"{root}/_checkpoints/stock")
-    q.awaitTermination()
+    stock_view.start(spark, _landing(tables_dir, "inventory_pages"), machine_sites(spark, tables_dir),
+                     lambda: order_book.read_book(spark, root), f"{root}/stock", f"{root}/_checkpoints/stock").awaitTermination()
     return stock_view.read_view(spark, f"{root}/stock")

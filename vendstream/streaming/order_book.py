@@ -1,181 +1,109 @@
 """Streaming refresh of the raw store and the sales book.
 
-Landed order pages are read as a file stream. Each micro-batch:
-
-1. flattens its pages and keeps the latest version per order key in it;
-2. looks up the stored current version of those keys and keeps, per key,
-   the later of the two by ``(batch_id, page, position)`` - so a version
-   only wins when it is later, however late it lands, and replayed pages
-   change nothing;
-3. appends the changed keys' new versions to the raw store under its commit
-   id, with the date the feed is fetched through;
-4. rewrites the book for every touched order date - the old date of a moved
-   order as well as the new one - from the current rows of those dates
-   minus the changed keys plus their new rows, then commits the dates.
-
-Progress is checkpointed by Structured Streaming; a restarted query resumes
-after the last committed micro-batch, and a re-run micro-batch rewrites its
-own commit only.
+Landed order pages are read as a file stream. Structured Streaming keeps the
+latest version of every order in its state, by ``(batch_id, page, position)``,
+so a version only wins when it is later, however late it lands, and a
+micro-batch touches just the keys on its pages. Their new versions then
+replace the old ones in the raw store and the book, both partitioned by day:
+only days that an order has moved from or to are rewritten.
+
+Progress is checkpointed; a restarted query resumes after the last finished
+micro-batch, and one that broke off is run again to the same end.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendstream.functions import iso_date
-from vendstream.operators.dedup import ARRIVAL, dedup_api_orders
-from vendstream.operators.normalize import normalize_api_orders
-from vendstream.schemas import BOOK_COLUMNS, BOOK_SCHEMA, ORDER_FIELDS, ORDER_PAGE_SCHEMA
+from vendstream.operators.dedup import ARRIVAL, keyed
+from vendstream.operators.normalize import api_book_columns, drop_untimed, normalize_api_orders
+from vendstream.schemas import BOOK_SCHEMA, ORDER_FIELDS, ORDER_PAGE_SCHEMA
 from vendstream.sources.pages import flatten_order_pages
-from vendstream.streaming import versioned
+from vendstream.streaming import partitions
 
-KEYED_BOOK_SCHEMA = T.StructType([T.StructField("order_key", T.StringType())] + list(BOOK_SCHEMA.fields))
 RAW_SCHEMA = T.StructType(
-    [T.StructField("order_key", T.StringType())]
-    + [T.StructField(f, T.StringType()) for f in ORDER_FIELDS]
-    + [T.StructField("batch_id", T.LongType()), T.StructField("page", T.IntegerType()),
-       T.StructField("position", T.IntegerType()), T.StructField("fetched_through", T.StringType())]
-)
+    [T.StructField("order_key", T.StringType()), *(T.StructField(f, T.StringType()) for f in ORDER_FIELDS),
+     T.StructField("batch_id", T.LongType()), T.StructField("page", T.IntegerType()),
+     T.StructField("position", T.IntegerType()), T.StructField("day", T.DateType())])
 
 
-def raw_root(root: str) -> str:
+def _raw_path(root: str) -> str:
     return f"{root.rstrip('/')}/raw"
 
 
-def book_root(root: str) -> str:
+def _book_path(root: str) -> str:
     return f"{root.rstrip('/')}/book"
 
 
-# Every this many micro-batches the raw store's current versions and the
-# book's commit log are folded into bases, so a micro-batch reads one base
-# and the commits after it instead of the whole history.
-COMPACT_EVERY = versioned.FOLD_EVERY
-
-BASE_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
-
-
-def base_root(root: str) -> str:
-    return f"{root.rstrip('/')}/raw_base"
-
-
-def base_log_root(root: str) -> str:
-    return f"{root.rstrip('/')}/raw_base_log"
-
-
-def _newest_base(spark: SparkSession, root: str, before: int | None) -> int | None:
-    log = versioned._read(spark, base_log_root(root), BASE_LOG_SCHEMA)
-    if log is None:
-        return None
-    if before is not None:
-        log = log.filter(F.col("upto") < before)
-    return log.agg(F.max("upto")).first()[0]
-
+def read_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The raw store: the latest version of every order key."""
+    return partitions.read(spark, _raw_path(root), RAW_SCHEMA, "order_key")
 
-def read_raw_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Stored raw versions as of commit ``before`` (all if None): the newest
-    folded base below it and the change commits after that base. Taking the
-    latest version per key over these gives the raw store."""
-    schema = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField(versioned.COMMIT, T.LongType())])
-    raw = versioned._read(spark, raw_root(root), schema)
-    if raw is None:
-        return None
-    if before is not None:
-        raw = raw.filter(F.col(versioned.COMMIT) < before)
-    upto = _newest_base(spark, root, before)
-    if upto is None:
-        return raw.drop(versioned.COMMIT)
-    base = spark.read.schema(RAW_SCHEMA).parquet(f"{base_root(root)}/upto={upto}")
-    return base.unionByName(raw.filter(F.col(versioned.COMMIT) > upto).drop(versioned.COMMIT))
 
-
-def _latest_per_key(raw: DataFrame) -> DataFrame:
-    cols = [c for c in RAW_SCHEMA.fieldNames() if c != "order_key"]
-    return (raw.groupBy("order_key")
-            .agg(F.max_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_v"))
-            .select("order_key", "_v.*"))
-
-
-def current_raw(spark: SparkSession, root: str) -> DataFrame | None:
-    """The raw store: the latest stored version of every order key."""
-    raw = read_raw_versions(spark, root)
-    return None if raw is None else _latest_per_key(raw)
-
-
-def fold_raw_store(spark: SparkSession, root: str, commit: int) -> None:
-    """Write the raw store as of ``commit`` (inclusive) as a base, then log
-    it; readers use a base only once it is logged, and a re-run of the same
-    commit rewrites the same base."""
-    (_latest_per_key(read_raw_versions(spark, root, before=commit + 1))
-     .write.mode("overwrite").parquet(f"{base_root(root)}/upto={commit}"))
-    (spark.range(1).select(F.lit(commit).cast("long").alias("upto"))
-     .write.mode("overwrite").parquet(f"{base_log_root(root)}/entry={commit}"))
-
-
-def read_book(spark: SparkSession, root: str) -> DataFrame | None:
+def read_book(spark: SparkSession, root: str) -> DataFrame:
     """The current streamed book, in book columns."""
-    keyed = versioned.read_current(spark, book_root(root), KEYED_BOOK_SCHEMA, ["order_date"])
-    return None if keyed is None else keyed.select(*BOOK_COLUMNS)
-
-
-def merge_pages(spark: SparkSession, pages: DataFrame, sites: DataFrame, root: str, commit: int,
-                compact_every: int = COMPACT_EVERY) -> None:
-    """Merge one micro-batch of landed pages into the raw store and book."""
-    incoming = dedup_api_orders(flatten_order_pages(pages)).persist()
-    through = pages.select(F.max(iso_date(F.substring("request.endtime", 1, 10)))).first()[0]
-    stored = read_raw_versions(spark, root, before=commit)
-    keys = incoming.select("order_key")
-    raw_cols = [c for c in RAW_SCHEMA.fieldNames() if c not in ("order_key", "fetched_through")]
-    if stored is None:
-        old = incoming.limit(0)
-    else:
-        old = (stored.join(keys, "order_key", "left_semi")
-               .groupBy("order_key")
-               .agg(F.max_by(F.struct(*raw_cols), F.struct(*ARRIVAL)).alias("_v"))
-               .select("order_key", "_v.*"))
-    old = old.persist()
-    both = old.select("order_key", *raw_cols).unionByName(incoming.select("order_key", *raw_cols))
-    winner = (both.groupBy("order_key")
-              .agg(F.max_by(F.struct(*raw_cols), F.struct(*ARRIVAL)).alias("_v"))
-              .select("order_key", "_v.*"))
-    changed = winner.join(old.select("order_key", *ARRIVAL), ["order_key", *ARRIVAL], "left_anti").persist()
-    (changed.withColumn("fetched_through", F.lit(str(through) if through else None))
-     .write.mode("overwrite").parquet(f"{raw_root(root)}/{versioned.COMMIT}={commit}"))
-
-    old_rows = normalize_api_orders(old.join(changed.select("order_key"), "order_key", "left_semi"), sites)
-    new_rows = normalize_api_orders(changed, sites)
-    old_rows = old_rows.filter(F.col("payment_time").isNotNull())
-    new_rows = new_rows.filter(F.col("payment_time").isNotNull())
-    touched = old_rows.select("order_date").unionByName(new_rows.select("order_date")).distinct().persist()
-    current = versioned.read_current(spark, book_root(root), KEYED_BOOK_SCHEMA, ["order_date"],
-                                     before=commit)
-    if current is None:
-        kept = new_rows.limit(0)
-    else:
-        kept = (current.join(F.broadcast(touched), "order_date", "left_semi")
-                .join(changed.select("order_key"), "order_key", "left_anti"))
-    rows = kept.select(*KEYED_BOOK_SCHEMA.fieldNames()).unionByName(
-        new_rows.select(*KEYED_BOOK_SCHEMA.fieldNames()))
-    versioned.write_units(rows, touched, book_root(root), commit, ["order_date"], compact_every)
-    for df in (incoming, old, changed, touched):
-        df.unpersist()
-    if compact_every and commit > 0 and commit % compact_every == 0:
-        fold_raw_store(spark, root, commit)
+    return partitions.read(spark, _book_path(root), BOOK_SCHEMA, "machine_code")
+
+
+def latest_versions(pages: DataFrame) -> DataFrame:
+    """Per order key its ``latest`` version, with the day it is stored under,
+    and all ``days`` its versions were on.
+
+    An order without a readable payment time is stored under the day it was
+    created. Orders without a key replace one another on any day, so theirs
+    are not gathered."""
+    rows = api_book_columns(keyed(flatten_order_pages(pages))).withColumn("day", F.coalesce(
+        "order_date", iso_date(F.substring("cjsj", 1, 10)), F.lit(dt.date(1970, 1, 1))))
+    return rows.groupBy("order_key").agg(
+        F.max_by(F.struct(*ORDER_FIELDS, *ARRIVAL, "day"), F.struct(*ARRIVAL)).alias("latest"),
+        F.collect_set(F.when(F.col("order_key") != "", F.col("day"))).alias("days"))
+
+
+def merge_versions(versions: DataFrame, sites: DataFrame, root: str) -> list[dt.date]:
+    """Put the latest versions of some orders into the raw store and the book
+    under ``root``. Returns the days rewritten."""
+    spark = versions.sparkSession
+    new = versions.select("order_key", "latest.*")
+    days = new.select("day").union(versions.select(F.explode("days")))
+    if not new.filter("order_key = ''").isEmpty():
+        # File statistics lead to the few files with an empty key.
+        days = days.union(read_raw(spark, root).filter("order_key = ''").select("day"))
+    # At most one for every day of the calendar.
+    touched = [r.day for r in days.distinct().collect()]
+    if touched:
+        on_these = F.col("day").isin(touched)
+        kept = read_raw(spark, root).filter(on_these).join(new.select("order_key"), "order_key", "left_anti")
+        partitions.replace(kept.unionByName(new), _raw_path(root), "day", touched)
+        stored = read_raw(spark, root).filter(on_these).drop("day")
+        partitions.replace(drop_untimed(normalize_api_orders(stored, sites)), _book_path(root), "order_date", touched)
+    return touched
 
 
 def start(spark: SparkSession, landing: str, sites: DataFrame, root: str, checkpoint: str,
-          glob: str | None = None, files_per_batch: int | None = None, available_now: bool = True,
-          compact_every: int = COMPACT_EVERY):
-    """Start the streaming refresh over page files landing in ``landing``."""
+          files_per_batch: int | None = None, available_now: bool = True,
+          then: Callable[[list[dt.date]], None] | None = None):
+    """Start the streaming refresh over page files landing in ``landing``.
+    After each micro-batch, ``then`` is called with the days rewritten."""
+    partitions.create(spark, _raw_path(root), RAW_SCHEMA, "day")
+    partitions.create(spark, _book_path(root), BOOK_SCHEMA, "order_date")
     reader = spark.readStream.schema(ORDER_PAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    pages = reader.parquet(landing)
-    writer = (pages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, commit: merge_pages(spark, df, sites, root, commit,
-                                                           compact_every)))
+
+    def merge(versions: DataFrame, _: int) -> None:
+        versions = versions.persist()
+        touched = merge_versions(versions, sites, root)
+        if then and touched:
+            then(touched)
+        versions.unpersist()
+
+    writer = (latest_versions(reader.parquet(landing)).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,94 +1,68 @@
 """Hour, day and week sales totals kept current as the streamed book changes.
 
-This stream reads the book's touched-dates log (one small file per book
-commit) as a file stream. For every micro-batch it recomputes, from the
-current book, the hour and day buckets of the touched dates and the week
-buckets of the weeks holding them, and commits them as whole units. A
-correction that moves an order updates both its old and its new buckets; a
-bucket that loses its last shipped row disappears.
+Buckets are partitioned by the Monday of their week. When days of the book
+were rewritten, the buckets of their weeks are summed anew from the book, so a
+correction that moves an order updates both its old and its new buckets, and
+a bucket that loses its last shipped row disappears.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendstream.functions import week_start
 from vendstream.operators.sales import shipped_orders
-from vendstream.streaming import order_book, versioned
+from vendstream.streaming import order_book, partitions
 
 BUCKET_SCHEMA = T.StructType([
     T.StructField("grain", T.StringType()),
-    T.StructField("unit", T.DateType()),
     T.StructField("bucket_start", T.TimestampNTZType()),
     T.StructField("machine_code", T.StringType()),
     T.StructField("cnt", T.LongType()),
     T.StructField("rev", T.DecimalType(22, 2)),
+    T.StructField("monday", T.DateType()),
 ])
-UNITS = ["grain", "unit"]
-TOUCHED_SCHEMA = T.StructType([T.StructField("order_date", T.DateType()),
-                               T.StructField(versioned.COMMIT, T.LongType())])
 
 
-def buckets_root(root: str) -> str:
+def _path(root: str) -> str:
     return f"{root.rstrip('/')}/buckets"
 
 
-def _ts(d) -> F.Column:
-    return F.col(d).cast("timestamp_ntz") if isinstance(d, str) else d.cast("timestamp_ntz")
-
-
 def bucket_rows(book: DataFrame) -> DataFrame:
-    """All hour, day and week buckets of a book (its shipped rows)."""
-    s = shipped_orders(book)
-    hour = (s.groupBy("order_date", "hour").agg(F.count(F.lit(1)).alias("cnt"), F.sum("price_eur").alias("rev"))
-            .select(F.lit("hour").alias("grain"), F.col("order_date").alias("unit"),
-                    (_ts("order_date") + F.make_interval(hours=F.col("hour"))).alias("bucket_start"),
-                    F.lit(None).cast("string").alias("machine_code"), "cnt", "rev"))
-    day = (s.groupBy("order_date", "machine_code")
-           .agg(F.count(F.lit(1)).alias("cnt"), F.sum("price_eur").alias("rev"))
-           .select(F.lit("day").alias("grain"), F.col("order_date").alias("unit"),
-                   _ts("order_date").alias("bucket_start"), "machine_code", "cnt", "rev"))
-    week = (s.groupBy(week_start("order_date").alias("monday"), "machine_code")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("price_eur").alias("rev"))
-            .select(F.lit("week").alias("grain"), F.col("monday").alias("unit"),
-                    _ts("monday").alias("bucket_start"), "machine_code", "cnt", "rev"))
-    out = hour.unionByName(day).unionByName(week)
-    return out.withColumn("rev", F.col("rev").cast("decimal(22,2)"))
-
-
-def refresh_buckets(spark: SparkSession, touched: DataFrame, book_root_dir: str, root: str,
-                    commit: int) -> None:
-    """Recompute and commit the buckets of the touched dates and weeks."""
-    dates = touched.select("order_date").distinct()
-    units = (dates.select(F.lit("hour").alias("grain"), F.col("order_date").alias("unit"))
-             .unionByName(dates.select(F.lit("day").alias("grain"), F.col("order_date").alias("unit")))
-             .unionByName(dates.select(F.lit("week").alias("grain"),
-                                       week_start("order_date").alias("unit")))
-             .distinct().persist())
-    weeks = units.filter(F.col("grain") == "week").select(F.col("unit").alias("monday"))
-    book = order_book.read_book(spark, book_root_dir)
-    if book is None:
-        rows = spark.createDataFrame([], BUCKET_SCHEMA)
-    else:
-        needed = book.join(F.broadcast(weeks), week_start("order_date") == F.col("monday"), "left_semi")
-        rows = bucket_rows(needed).join(F.broadcast(units), UNITS, "left_semi")
-    versioned.write_units(rows.select(*BUCKET_SCHEMA.fieldNames()), units, buckets_root(root), commit, UNITS)
-    units.unpersist()
-
-
-def read_buckets(spark: SparkSession, root: str) -> DataFrame | None:
-    cur = versioned.read_current(spark, buckets_root(root), BUCKET_SCHEMA, UNITS)
-    return None if cur is None else cur.select("grain", "bucket_start", "machine_code", "cnt", "rev")
-
-
-def start(spark: SparkSession, book_root_dir: str, root: str, checkpoint: str,
-          available_now: bool = True):
-    """Start the bucket stream over the streamed book under ``book_root_dir``."""
-    log = versioned.log_path(order_book.book_root(book_root_dir))
-    touched = spark.readStream.schema(TOUCHED_SCHEMA).parquet(log)
-    writer = (touched.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, commit: refresh_buckets(spark, df, book_root_dir, root, commit)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """All hour, day and week buckets of a book (its shipped rows). The book
+    is summed once by hour and machine; each sum then counts in three buckets."""
+    sums = (shipped_orders(book).groupBy("order_date", "hour", "machine_code")
+            .agg(F.count("*").alias("cnt"), F.sum("price_eur").alias("rev")))
+    day, monday = F.col("order_date").cast("timestamp_ntz"), week_start("order_date")
+    buckets = F.array(*(F.struct(F.lit(grain).alias("grain"), at.alias("bucket_start"), machine.alias("machine_code"))
+                        for grain, at, machine in (
+                            ("hour", day + F.make_interval(hours=F.col("hour")), F.lit(None).cast("string")),
+                            ("day", day, F.col("machine_code")),
+                            ("week", monday.cast("timestamp_ntz"), F.col("machine_code")))))
+    return (sums.select(monday.alias("monday"), "cnt", "rev", F.explode(buckets).alias("b"))
+            .groupBy("b.grain", "b.bucket_start", "b.machine_code", "monday")
+            .agg(F.sum("cnt").alias("cnt"), F.sum("rev").cast("decimal(22,2)").alias("rev"))
+            .select(*BUCKET_SCHEMA.fieldNames()))
+
+
+def refresh(spark: SparkSession, root: str, touched: list[dt.date]) -> None:
+    """Sum the weeks of the touched days anew from the book under ``root``."""
+    mondays = sorted({d - dt.timedelta(d.weekday()) for d in touched})
+    days = [m + dt.timedelta(n) for m in mondays for n in range(7)]
+    book = order_book.read_book(spark, root).filter(F.col("order_date").isin(days))
+    partitions.replace(bucket_rows(book), _path(root), "monday", mondays)
+
+
+def read_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return partitions.read(spark, _path(root), BUCKET_SCHEMA, "grain").drop("monday")
+
+
+def start(spark: SparkSession, landing: str, sites: DataFrame, root: str, checkpoint: str, **options):
+    """Start the order book's stream with its buckets, both under ``root``."""
+    partitions.create(spark, _path(root), BUCKET_SCHEMA, "monday")
+    return order_book.start(spark, landing, sites, root, checkpoint,
+                            then=lambda days: refresh(spark, root, days), **options)
