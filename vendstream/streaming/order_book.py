@@ -24,6 +24,7 @@ from vendstream.functions import iso_date
 from vendstream.operators.dedup import ARRIVAL, keyed
 from vendstream.operators.normalize import api_book_columns, drop_untimed, normalize_api_orders
 from vendstream.schemas import BOOK_SCHEMA, ORDER_FIELDS, ORDER_PAGE_SCHEMA
+from vendstream.session import shared_dir
 from vendstream.sources.pages import flatten_order_pages
 from vendstream.streaming import partitions
 
@@ -97,11 +98,13 @@ def start(spark: SparkSession, landing: str, sites: DataFrame, root: str, checkp
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def merge(versions: DataFrame, _: int) -> None:
-        versions = versions.persist()
-        touched = merge_versions(versions, sites, root)
+        # Stored, so that the state is asked once. A stream's own session also
+        # plans without adaptive execution, which sizes the files written next.
+        path = shared_dir(spark, "versions")
+        versions.write.parquet(path)
+        touched = merge_versions(spark.read.schema(versions.schema).parquet(path), sites, root)
         if then and touched:
             then(touched)
-        versions.unpersist()
 
     writer = (latest_versions(reader.parquet(landing)).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
