@@ -84,7 +84,6 @@ def test_packed_pieces_restore_every_text(spark, texts):
     path = packing.default_vocabulary()
     rows = packing.pack_pieces(packing.token_pieces(documents(spark, texts), path)).toPandas()
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
         ids = np.frombuffer(b"".join(pieces.ids), "<u4").tolist()
         assert ids == whole.encode(texts[doc_id] or "", add_special_tokens=False).ids + [packing.END_ID]
@@ -92,8 +91,9 @@ def test_packed_pieces_restore_every_text(spark, texts):
         assert window.length.sum() <= packing.WINDOW
         assert (window.offset == window.length.cumsum() - window.length).all()
     odd = "It's ÉTÉ STRASSE ß ÷ x² ñ'd ﬁ a_b 12,5% <|endoftext|> \x1c end"
-    assert np.frombuffer(packing.WordTokenizer(path).ids(odd), "<u4").tolist()[:-1] == whole.encode(
-        odd, add_special_tokens=False).ids
+    for text in (odd, odd.replace("<|endoftext|>", ""), "a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|> <|", "é<|endoftext|>"):
+        assert np.frombuffer(packing.WordTokenizer(path).ids(text), "<u4").tolist()[:-1] == whole.encode(
+            text, add_special_tokens=False).ids
 
 
 def test_near_copies_equal_brute_force(spark, texts, monkeypatch):
@@ -115,6 +115,25 @@ def test_near_copies_equal_brute_force(spark, texts, monkeypatch):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
 
+def test_near_copies_among_documents_that_share_a_passage(spark, monkeypatch):
+    """Most of 600 documents are over half alike, but not near copies. Trees
+    must part them without losing the 60 true copies or adding rows."""
+    monkeypatch.setattr(near_copies, "SMALL", 64)
+    passage = prose(60)
+    base = [f"{passage} {prose(45)}" for _ in range(540)]
+    copies = [edited(t, rng.choice([40, 60, 80])) for t in base[:60]]
+    entered = []
+    keep = near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: entered.append(t.count()) or t if (t := keep(df, name)) and name == "nodes" else t)
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(documents(spark, base + copies)).collect()}
+    words = [t.lower().split() for t in base + copies]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in words]
+    near = [n for n in range(60) if 100 * len(sets[n] & sets[540 + n]) >= 75 * len(sets[n] | sets[540 + n])]
+    assert len(near) >= 40 and sum(found[540 + n] == found[n] for n in near) >= 0.98 * len(near)
+    assert len(set(found.values())) >= 600 - len(near)
+    assert max(entered) <= near_copies.PATHS * near_copies.TREES * 600
+
+
 def test_benchmark_copies_are_found_also_edited(spark, texts):
     items = [prose(40) for _ in range(8)]
     held = {100: items[0], 101: edited(items[1], 8), 102: " ".join(items[2].split()[:25])}
@@ -162,7 +181,7 @@ def test_winnowing_keeps_its_guarantee():
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = prose(70)
     rows = documents(spark, [f"{prose(40)}.\n{passage}.\n{prose(40)}", f"{prose(40)}.\n{passage}.\n{prose(30)}", prose(90), None, ""])
-    left = passages.remove_passages(rows, passages.repeated_passages(rows)).collect()
+    left = passages.remove_passages(rows).collect()
     assert [r.doc_id for r in left] == [1] and passage[:200] not in left[0].text
     original = {r.doc_id: r.text for r in rows.collect()}[1]
     cut = original
@@ -172,6 +191,18 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert cut == left[0].text
 
 
+def test_passages_are_judged_row_by_row(spark):
+    """Different texts under one doc_id, repeated rows, rows without a doc_id
+    and a column with the name of an output."""
+    passage, clean = prose(70), [prose(60) for _ in range(4)]
+    rows = [(1, f"{clean[0]}.\n{passage}."), (5, f"{clean[1]}.\n{passage}."), (5, clean[2]), (None, f"{clean[3]}.\n{passage}."),
+            (7, f"{passage}."), (7, f"{passage}.")]
+    table = spark.createDataFrame([(n, t, "x") for n, t in rows], "doc_id long, text string, removed string").repartition(3)
+    left = [(r.doc_id, r.text.strip(), r.removed[0].first_doc_id) for r in passages.remove_passages(table).collect()]
+    assert sorted(left, key=str) == sorted([(5, f"{clean[1]}.", 1), (None, f"{clean[3]}.", 1), (7, "", 1), (7, "", 1)], key=str)
+    assert passages.remove_passages(table.limit(0)).count() == 0
+
+
 def test_secrets_are_found_masked_and_scanned_once(spark, scratch):
     key = "AKIA" + "ABCDEFGHIJ12345678"
     rows = documents(spark, [f"é Token = \"abcdefghijkl0123\" and {key}", "password: short", None, "0123456789abcdef", "0123456789abcdef"])

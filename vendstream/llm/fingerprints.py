@@ -7,21 +7,22 @@ any GRAM + WINDOW - 1 code points therefore share a selected hash.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.llm.words import mix
+from vendstream.llm.words import mix, slices
 
 GRAM = 12
 WINDOW = 32
 # Hashes held at once; longer texts are walked in overlapping slabs.
 SLAB = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-FINGERPRINT = "struct<hashes: array<long>, positions: array<int>>"
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +59,9 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
 
 
 def fingerprint(text: Column) -> Column:
-    """``winnow`` of a text column; null texts are empty."""
-    @F.pandas_udf(FINGERPRINT)
+    """``winnow`` of a text column, as ``hashes`` and ``positions``; null texts
+    are empty."""
+    @F.pandas_udf("struct<hashes: array<long>, positions: array<int>>")
     def select(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for column in texts:
             found = [winnow(t or "") for t in column]
@@ -68,13 +70,42 @@ def fingerprint(text: Column) -> Column:
     return select(text)
 
 
-def as_text(hashes: Column) -> Column:
-    """A fingerprint's hashes in text order, eight hex digits each."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
-
-
-def likeness(one: Column, other: Column) -> Column:
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """The share of the two fingerprints' distinct hashes that both hold,
     from 0 to 1; two empty ones are alike."""
-    either = F.size(F.array_union(one, other))
-    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / either)
+    one, other = np.unique(one), np.unique(other)
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return both / (len(one) + len(other) - both) if len(one) or len(other) else 1.0
+
+
+def as_text(hashes: np.ndarray) -> str:
+    """A fingerprint's hashes in text order, eight hex digits each."""
+    return hashes.astype(">u4").tobytes().hex()
+
+
+def fingerprints_in_order(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts, of their ``edited`` versions, and how like they
+    are to these (``near_edited``) and to the next text (``near_next``).
+
+    Each partition of ``rows`` (doc_id, text, edited, guest) is walked in its
+    order, so that every text is hashed once. A guest only serves as the next
+    text of the row before it. Null texts are empty."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in (part for b in batches for part in slices(b, "text")):
+            found = []
+            for doc_id, text, edited, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "edited", "guest"))):
+                own, _ = winnow(text or "")
+                if waiting:
+                    found.append((*waiting[0], likeness(waiting[1], own)))
+                    waiting = None
+                if not guest:
+                    changed, _ = winnow(edited or "")
+                    digest = hashlib.sha256((edited or "").encode()).hexdigest()
+                    waiting = (doc_id, len(text or ""), digest, as_text(own), as_text(changed), likeness(own, changed)), own
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *((c, pa.string()) for c in (
+        "edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+    return rows.mapInArrow(walk, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                                 "edited_fingerprint string, near_edited double, near_next double")

@@ -33,8 +33,8 @@ NEAR = 0.6
 BEST = 2
 # Documents of a node that are compared with one another.
 SMALL = 1024
-# Children that a document enters at each further level, and the most levels.
-BRANCHES, LEVELS = 2, 12
+# Paths that a document takes from a large node on, and the most levels of one.
+PATHS, LEVELS = 2, 16
 _FUNCTIONS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 FEATURES = "doc_id long, n_shingles long, same_a long, same_b long, roots array<long>, sketch binary"
 
@@ -164,9 +164,11 @@ def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
 
     A node whose documents are all linked already is done. One with few
     documents beside its largest component gets them compared with all
-    others, in blocks that each hold these few. Any other branches by
-    BRANCHES minwise values of its own choice. What LEVELS do not part is cut
-    into a grid in which every two documents meet."""
+    others, in blocks that each hold these few. Any other branches by a minwise
+    value of its own choice. A document takes PATHS independent paths from the
+    first node and enters one child from then on, so that its rows do not
+    multiply. What LEVELS do not part is cut into a grid in which every two
+    documents meet."""
     done = []
     for level in range(LEVELS + 1):
         named = nodes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -192,11 +194,11 @@ def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
                 F.sequence(F.lit(0), chunks - 1)).alias("other")).select(
                 F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "id"))
             break
-        child = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(k)), F.lit(SKETCH // BRANCHES)) + k * SKETCH // BRANCHES
-                                    for k in range(BRANCHES)))).alias("choice")
-        nodes = (nodes.join(sketches, "id").select("node", "id", "sketch", child)
-                 .select(F.xxhash64("node", "choice", F.substring("sketch", (2 * F.col("choice") + 1).cast("int"), F.lit(2)))
-                         .alias("node"), "id"))
+        if level == 0:
+            nodes = nodes.select(F.explode(F.array(*(F.xxhash64("node", F.lit(k)) for k in range(PATHS)))).alias("node"), "id")
+        choice = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(SKETCH)).cast("int")
+        value = F.substring("sketch", 2 * choice + 1, F.lit(2))
+        nodes = nodes.join(sketches, "id").select(F.xxhash64("node", value).alias("node"), "id")
     blocks = done[0]
     for more in done[1:]:
         blocks = blocks.union(more)

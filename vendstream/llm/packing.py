@@ -27,7 +27,7 @@ END_ID = 2
 # Pieces that are partitioned together.
 GROUP = 1024
 # Distinct words whose ids a task remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 # Printable ASCII, Latin-1 letters and white space, and how the vocabulary
 # splits such text, in lower case, before it merges letters.
 _PLAIN = re.compile(r"[ \t\n\r!-~À-ÖØ-öø-ÿ]*")
@@ -45,7 +45,7 @@ class WordTokenizer:
 
     def __init__(self, vocabulary: str):
         self.whole = Tokenizer.from_file(vocabulary)
-        self.whole.encode_special_tokens = True
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.merges = self.whole.model
         # The merge table spells letters beyond ASCII by their bytes.
         self.spelt = {c: self.whole.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100) if c != 0xF7}
@@ -69,6 +69,8 @@ class WordTokenizer:
         if max(len(self.words), len(self.parts)) > KNOWN_WORDS:
             self.words, self.parts = {}, {}
         text = text or ""
+        if any(s in text for s in self.special):
+            return _as_bytes([*self.whole.encode(text, add_special_tokens=False).ids, END_ID])
         # Every second piece of the split is a word of its own.
         pieces = [text] if _PLAIN.fullmatch(text) else _OTHER_WORD.split(text)
         found = [self.word(p) if n % 2 else self.plain(p) for n, p in enumerate(pieces)]
@@ -90,7 +92,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int = WINDOW) ->
     ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian 32-bit).
 
     Null and empty texts are the single END_ID; repeated rows are repeated
-    documents. Strings of special tokens in a text are ordinary text."""
+    documents. The string of a special token becomes that token."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(vocabulary)
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendstream.llm.tables import stored
+from vendstream.llm.tables import numbered, stored
 from vendstream.llm.words import mix, slices, word_hashes
 
 # Words that repeated units in a row must hold together to be removed. A
@@ -29,7 +29,7 @@ UNIT_WORDS = 3
 _UNIT_END = re.compile(r"(?<=\n)|(?<=[.,;:!?]\s)")
 _OTHER = re.compile(r"[^\w\0]+")
 _ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
-UNITS = "doc_id long, nth long, start long, end long, words long, digest long"
+UNITS = "row_key long, doc_id long, nth long, start long, end long, words long, digest long"
 
 
 def _digests(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +42,8 @@ def _digests(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts, mix(sums[starts[1:]] - sums[starts[:-1]])
 
 
-def units(documents: DataFrame) -> DataFrame:
-    """One row per unit of UNIT_WORDS or more: ``doc_id``, the order ``nth``
+def units(rows: DataFrame) -> DataFrame:
+    """One row per unit of UNIT_WORDS or more: ``row_key``, ``doc_id``, the order ``nth``
     in its text, code points ``start`` and ``end``, ``words`` and ``digest``.
 
     Case, marks and white space do not count in the digest. Null and empty
@@ -67,38 +67,43 @@ def units(documents: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(batch.num_rows), counts)
             columns = (nth, ends - lengths, ends, words, digests.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()).take(pa.array(row[held])), *(pa.array(c[held], pa.int64()) for c in columns)],
+                [*(batch.column(c).cast(pa.int64()).take(pa.array(row[held])) for c in ("row_key", "doc_id")), *(pa.array(c[held], pa.int64()) for c in columns)],
                 names=[c.split()[0] for c in UNITS.split(", ")])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, UNITS)
+    return rows.select("row_key", "doc_id", "text").mapInArrow(cut, UNITS)
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """The passages to remove: ``doc_id``, ``start``, ``end`` (code points of
-    the original text), ``words`` and ``first_doc_id``, the smallest document
-    that holds one of its units before.
+def repeated_passages(rows: DataFrame) -> DataFrame:
+    """The passages to remove from ``rows`` (row_key, doc_id, text):
+    ``row_key``, ``start``, ``end`` (code points of the original text),
+    ``words`` and ``first_doc_id``, the first document that holds one of its
+    units.
 
-    Occurrences rank by doc_id and position; the first of each unit stays.
-    Rows that share a doc_id count as one document."""
-    cut = stored(units(documents), "units")
-    first = (cut.groupBy("digest").agg(F.min(F.struct("doc_id", "nth")).alias("first"), F.count("*").alias("n"))
+    Occurrences rank by doc_id (none comes last), row and position; the first
+    of each unit stays. Every row is judged by itself: a repeated row is a copy
+    of the one before it."""
+    cut = stored(units(rows), "units")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "nth")
+    first = (cut.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("digest", "first"))
-    later = cut.join(first, "digest").filter(F.struct("doc_id", "nth") > F.col("first"))
-    in_order = Window.partitionBy("doc_id").orderBy("nth")
+    later = cut.join(first, "digest").filter(rank > F.col("first"))
+    in_order = Window.partitionBy("row_key").orderBy("nth")
     return (later.withColumn("run", F.col("nth") - F.row_number().over(in_order))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                          F.sum("words").alias("words"), F.min("first.doc_id").alias("first_doc_id"))
+            .groupBy("row_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                           F.sum("words").alias("words"), F.min("first.doc_id").alias("first_doc_id"))
             .filter(F.col("words") >= PASSAGE_WORDS).drop("run"))
 
 
-def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents that lose passages: their columns, with the text that
-    remains, and ``removed``, the spans taken out by original offsets."""
-    spans = passages.groupBy("doc_id").agg(
+def remove_passages(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text, ...) that lose passages: their
+    columns, with the text that remains, and ``removed``, the spans taken out by
+    original offsets. A column of that name gives way."""
+    rows = numbered(documents.drop("removed"))
+    spans = repeated_passages(rows).groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc_id"))).alias("removed"))
     left = F.aggregate(
         "removed", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
         lambda s, x: F.struct(x["end"].alias("at"), F.concat(
             s["out"], F.substring("text", (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int"))).alias("out")),
         lambda s: F.concat(s["out"], F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))))
-    return documents.join(spans, "doc_id").withColumn("text", left)
+    return rows.join(spans, "row_key").withColumn("text", left).drop("row_key")

@@ -54,8 +54,7 @@ def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that lose passages which an earlier one holds, with the
     text that remains and the spans taken out."""
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return passages.remove_passages(documents, passages.repeated_passages(documents))
+    return passages.remove_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def _listed(spans: Column) -> Column:
