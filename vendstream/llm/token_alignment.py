@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from vendstream.llm.tables import numbered, small_side, stored
 from vendstream.llm.words import slices
 
-# Aligned words that a task remembers.
-KNOWN_WORDS = 3 << 16
+# Aligned words that a task remembers, twice over.
+KNOWN_WORDS = 1 << 16
 # A single space between two words; other white space stays within its word.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
