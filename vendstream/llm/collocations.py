@@ -26,12 +26,13 @@ COUNT = 30
 PART_OF = 80
 LISTED = 2000
 # Sequences that a group holds, about.
-GROUP_LEAVES = 2_000_000
+GROUP_LEAVES = 1_000_000
 # Text bytes whose sequences are counted before they are sent.
-SLICE = 8 << 20
+SLICE = 4 << 20
 # Prefixes of a slice with less than this share of it are never heavy.
 HEAVY_SHARE = 1 / 4096
-KNOWN_WORDS = 1 << 18
+# Distinct words that are counted before they are sent.
+KNOWN_WORDS = 1 << 17
 # The most frequent words have short numbers; others are sent by their hash.
 NUMBERED_WORDS = 1 << 20
 # Rows of phrases that surely fit into every executor.
