@@ -9,6 +9,7 @@ word, so a word's tokens are aligned once and looked up from then on.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -25,8 +26,8 @@ from tokenizers import Tokenizer
 from vendstream.llm.tables import numbered, small_side, stored
 from vendstream.llm.words import slices
 
-# Aligned words that a task remembers, twice over.
-KNOWN_WORDS = 1 << 16
+# Aligned words that a Python worker remembers, twice over.
+KNOWN_WORDS = 1 << 17
 # A single space between two words; other white space stays within its word.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
@@ -156,10 +157,18 @@ class Aligner:
             yield (sum(n_a), sum(n_b), sum(n_groups), sum(n_links), hashlib.sha256(";".join(said).encode()).hexdigest(), pairs, total)
 
 
+@functools.lru_cache(1)
+def _aligner(vocabularies: tuple[str, str]) -> Aligner:
+    """One aligner per Python worker: later tasks find its words known."""
+    # Threads of the tokenizer would each hold memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(*vocabularies)
+
+
 def aligned_rows(rows: DataFrame, vocabularies: tuple[str, str]) -> DataFrame:
     """``Aligner.texts`` for every row of ``rows`` (row_key, doc_id, text)."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*vocabularies)
+        aligner = _aligner(vocabularies)
         for batch in (part for b in batches for part in slices(b, "text")):
             *numbers, said, pairs, links = zip(*aligner.texts(batch.column("text").to_pylist()))
             starts = pa.array(np.concatenate(([0], np.cumsum([len(p) for p in pairs]))), pa.int32())
