@@ -156,6 +156,40 @@ def test_benchmark_copies_may_keep_few_seeds(spark):
     assert found == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_a_common_phrase_brings_no_document_and_item_together(spark):
+    phrase = "which of the following is"
+    items = [(n, f"{phrase} {prose(35)}") for n in range(100)]
+    rows = [(n, n, f"{prose(40)} {phrase} {prose(40)}") for n in range(100)]
+    rows += [(200 + n, n, f"{prose(40)} {edited(text, 7)} {prose(40)}") for n, text in items[:5]]
+    rows = spark.createDataFrame(rows, "row_key long, doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    places = benchmark_leaks.candidate_places(rows, benchmark)
+    assert places.filter("row_key < 200").count() < 100
+    found = {(r.row_key, r.item_id) for r in benchmark_leaks.leaks_by_row(rows, benchmark).collect()}
+    assert found == {(200 + n, n) for n in range(5)}
+
+
+def test_items_that_share_all_their_seeds_are_each_found(spark):
+    item = prose(30)
+    benchmark = spark.createDataFrame([(n, item) for n in range(20)], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(documents(spark, [f"{prose(50)} {edited(item, 7)}", prose(80)]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, n) for n in range(20)}
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    benchmark = spark.createDataFrame([(0, "what is rlhf"), (1, "Define entropy"), (2, "why")], "item_id long, text string")
+    texts = ["he asked what is RLHF and left", "what is it", "define entropy", "why not", "why", None, ""]
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0), (2, 1), (4, 2)}
+
+
+def test_without_items_or_documents_nothing_is_a_benchmark_copy(spark):
+    some, none = documents(spark, [prose(20)]), documents(spark, ["x"]).limit(0)
+    items = spark.createDataFrame([(0, prose(20))], "item_id long, text string")
+    assert not benchmark_leaks.benchmark_leaks(some, items.limit(0)).count()
+    assert not benchmark_leaks.benchmark_leaks(none, items).count()
+
+
 def test_benchmark_copies_are_found_without_a_doc_id(spark, scratch):
     item, clean = prose(40), [prose(60) for _ in range(2)]
     rows = [(None, f"{prose(50)} {item}"), (None, clean[0]), (2**60 + 1, item), (2**60 + 1, clean[1])]
