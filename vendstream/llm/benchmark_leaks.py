@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.llm.tables import numbered, rows_of, stored
+from vendstream.llm.tables import numbered, rows_of, stored, stored_from_texts
 from vendstream.llm.words import sequence_hashes, slices, word_hashes
 
 SEED_WORDS = 4
@@ -192,8 +192,8 @@ def leaks_by_row(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
     only matches a text of just that word. Texts without words match nothing,
     and items without an id are left out."""
     items = benchmark.filter("item_id is not null").select("item_id", "text")
-    places = stored(candidate_places(rows, items).groupBy("row_key")
-                    .agg(F.collect_list(F.struct("item_id", "lo", "hi")).alias("places")), "places")
+    places = stored_from_texts(candidate_places(rows, items).groupBy("row_key")
+                               .agg(F.collect_list(F.struct("item_id", "lo", "hi")).alias("places")), "places")
     texts = rows_of(rows.select("row_key", "doc_id", "text"), places, "row_key").join(places, "row_key")
     return (_scored(_passages(texts).join(items, "item_id"))
             .filter(F.col("score") >= COPIED).groupBy("row_key", "doc_id", "item_id")

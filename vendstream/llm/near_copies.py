@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendstream.llm.components import components
-from vendstream.llm.tables import rows_of, stored
+from vendstream.llm.tables import rows_of, stored, stored_from_texts
 from vendstream.llm.words import mix, sequence_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -214,7 +214,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     words are linked with nothing. A repeated row gets the same answer each
     time. A row without doc_id joins the component of an equal text that has
     one, and else has a null component and stays."""
-    found = stored(features(documents), "features")
+    found = stored_from_texts(features(documents), "features")
     classes = (found.filter("n_shingles > 0 and doc_id is not null").groupBy("same_a", "same_b")
                .agg(F.min("doc_id").alias("id")))
     first = stored(found.alias("f").join(classes.alias("c"), ["same_a", "same_b"]).filter(F.col("doc_id") == F.col("id"))
@@ -229,7 +229,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     cut = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SMALL).cast("int"))
     blocks = stored(nodes.select(F.xxhash64("node", cut).alias("block"), "id"), "blocks")
     pairs = stored(_in_blocks(blocks.join(sketches, "id"), _best_pairs, ("a", "b")), "pairs")
-    confirmed = stored(confirm(documents, pairs), "confirmed")
+    confirmed = stored_from_texts(confirm(documents, pairs), "confirmed")
     labels = components(confirmed)
     large = nodes.filter(F.col("n") > SMALL).select("node", "id")
     if not large.isEmpty():

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.llm.tables import small_side, stored
+from vendstream.llm.tables import small_side, stored, stored_from_texts
 from vendstream.llm.words import sequence_hashes, slices, word_hashes
 
 # Labelled documents that the classifier is fitted on, at most.
@@ -76,8 +76,8 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     unwanted = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.coalesce("toxic", "quality").isNotNull(), 0)
     chosen = (labels.select("doc_id", unwanted.alias("unwanted")).filter("unwanted is not null and doc_id is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    read = stored(_one_of_copies(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                                 .select("unwanted", "text")), "labelled")
+    read = stored_from_texts(_one_of_copies(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                                            .select("unwanted", "text")), "labelled")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, bad = Counter(), Counter()
@@ -146,8 +146,8 @@ def score_documents(documents: DataFrame, classifier: dict[str, float], host: st
     ``kept``, for every row of ``documents``.
 
     Null texts are empty. Null hosts and paths are groups of their own."""
-    read = stored(documents.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"),
-                                   evidence(F.col("text"), classifier).alias("evidence")), "evidence")
+    read = stored_from_texts(documents.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"),
+                                              evidence(F.col("text"), classifier).alias("evidence")), "evidence")
     paths = stored(read.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("bad")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     prior = F.lit(paths.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0)

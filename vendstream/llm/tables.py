@@ -9,6 +9,10 @@ from vendstream.session import shared_dir
 
 # Ids that surely fit into every executor as a broadcast set.
 BROADCAST_IDS = 2_000_000
+# Long texts that cross to Python at once. Spark's default of 10,000 rows keeps
+# several copies of them in the memory of each task.
+TEXTS_AT_ONCE = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # More than any one file has.
 ROWS_OF_A_FILE = 1 << 40
 
@@ -21,6 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_from_texts(df: DataFrame, name: str) -> DataFrame:
+    """``stored`` for what Python makes of long texts: they reach it at most
+    TEXTS_AT_ONCE at a time. The session's own setting is put back after."""
+    conf = df.sparkSession.conf
+    rows = conf.get(_BATCH_ROWS)
+    conf.set(_BATCH_ROWS, str(min(int(rows), TEXTS_AT_ONCE) if int(rows) > 0 else TEXTS_AT_ONCE))
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(_BATCH_ROWS, rows)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_IDS) -> DataFrame:
     """Broadcast ``df`` in the next join if it counts at most ``rows`` rows;
     beyond that the join shuffles both sides."""
