@@ -51,6 +51,28 @@ def test_reconcile_books_compares_numbers_held_several_times(spark):
     assert "swap" not in {r.order_number for r in completeness.reconcile_books(api, export).collect()}
 
 
+def test_refunds_are_due_for_paid_orders_that_nothing_settles(spark):
+    at, failed, waiting = "2026-03-02 10:00:00", "Shipment failed", "Not shipped"
+    # Order number, status, and the feed's payment time.
+    feed_rows = [("due", failed, at), ("unpaid", waiting, ""), ("paid", waiting, at), ("resent", failed, at),
+                 ("resent", "Goods Shipped", at), ("back", failed, at), ("back", "已退款(部分)", at),
+                 ("refunded", failed, at), ("timed", failed, at), ("", failed, at)]
+    orders = book(spark, [book_row(n, at, "A", status=s) for n, s, _ in feed_rows] + [book_row("free", at, "A", price="0.00", status=failed)])
+    keys = [str(n) for n in range(len(feed_rows) + 1)]
+    orders = spark.createDataFrame([(k, *r) for k, r in zip(keys, orders.collect())], "order_key string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in orders.schema))
+    store = spark.createDataFrame([(k, t) for k, (_, _, t) in zip(keys, feed_rows)] + [(keys[-1], at)], "order_key string, zfsj string")
+    exported = book(spark, [book_row("only", None, "B", status=waiting, location="Hall", source="x.csv"),
+                            book_row("unpaid", at, "B", status=failed), book_row("", at, "B", status=failed)])
+    lines = spark.createDataFrame([("refunded", "Refunded", None), ("timed", failed, "2026-03-03"), ("due", failed, ""),
+                                   ("", "Refunded", None), (None, "Refunded", None)],
+                                  "order_number string, shipping_status string, refund_time string")
+    found = completeness.refunds_due(orders, store, exported, lines).collect()
+    assert sorted((r.order_number, r.label, r.amount, r.shipping_status, r.source_file) for r in found) == [
+        ("", "Automāts A", M("1.00"), failed, "api"), ("due", "Automāts A", M("1.00"), failed, "api"),
+        ("only", "Hall", M("1.00"), waiting, "x.csv"), ("paid", "Automāts A", M("1.00"), waiting, "api")]
+
+
 def test_period_comparison_follows_the_business_day(spark):
     b = book(spark, [book_row("1", "2026-03-03 10:00:00", "A", price="2.00", qty=2), book_row("2", "2026-03-01 10:00:00", "A"),
                      book_row("3", "2026-02-27 10:00:00", "A"), book_row("4", "2026-03-04 10:00:00", "A")])

@@ -1,18 +1,23 @@
-"""Checks of what arrived: fetched windows against the vendor's own count, and
-the two sales books against each other."""
+"""Checks of what arrived: fetched windows against the vendor's own count, the
+two sales books against each other, and paid orders that never delivered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendstream.functions import SHIPPED, zero_money
+from vendstream.functions import SHIPPED, machine_label, present, zero_money
 from vendstream.sources.pages import EXPIRED_TOKEN
 
 DEFAULT_PAGE_SIZE = 50
 # Order fields that both books hold, in the order they are reported.
 COMPARED = ["order_date", "machine_code", "product_name", "price_eur", "quantity", "shipped"]
 
+# Statuses of an order whose goods stayed in the machine, and how the feed and
+# the exports begin to name a refund.
+UNDELIVERED = ["Shipment failed", "Not shipped"]
+FEED_REFUND, EXPORT_REFUND = "已退款", "Refunded"
+
 
 def window_completeness(pages: DataFrame) -> DataFrame:
     """Per fetched window (``batch_id``) the rows and pages that the vendor
@@ -74,3 +79,26 @@ def reconcile_books(api_book: DataFrame, export_book: DataFrame) -> DataFrame:
                    .when(F.col("api") == 0, F.array(F.lit("only_export"))).otherwise(F.col("fields")))
     return orders.join(fields, "order_number").select(
         "order_number", differences.alias("differences"), "api_revenue", "export_revenue")
+
+
+def refunds_due(orders: DataFrame, store: DataFrame, export_book: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """Paid orders that never delivered and that neither the feed nor any
+    export line shows as shipped or refunded.
+
+    ``orders`` and ``store`` hold the feed's orders, normalised and raw, by
+    ``order_key``. An order of the exports counts only where the feed lacks
+    its number. The feed's orders that wait for their payment are left out;
+    those without an order number can't be matched with a refund and stay."""
+    open_orders = F.col("shipping_status").isin(UNDELIVERED) & (F.col("price_eur") > 0)
+    unpaid = store.filter(~present("zfsj")).select("order_key")
+    feed = orders.filter(open_orders)
+    feed = feed.filter("shipping_status != 'Not shipped'").unionByName(
+        feed.filter("shipping_status = 'Not shipped'").join(unpaid, "order_key", "left_anti")).drop("order_key")
+    numbers = orders.select("order_number")
+    exported = export_book.filter(open_orders & (F.col("order_number") != "")).join(numbers, "order_number", "left_anti")
+    status = F.col("shipping_status")
+    settled = orders.filter((status == SHIPPED) | status.startswith(FEED_REFUND)).select("order_number").unionByName(
+        export_lines.filter(status.isin(SHIPPED, EXPORT_REFUND) | present("refund_time")).select("order_number"))
+    return (feed.unionByName(exported).join(settled.filter("order_number != ''"), "order_number", "left_anti")
+            .select("order_number", "payment_time", "machine_code", machine_label("location", "machine_code").alias("label"),
+                    "product_name", F.col("price_eur").alias("amount"), "shipping_status", "source_file"))

@@ -804,6 +804,29 @@ SELECT (SELECT count(*) FROM merged) AS total_orders,
        ) AS bad_amounts
 """
 
+REFUNDS_DUE = _with(API_BOOK_CTES, EXPORT_BOOK_CTES) + r""",
+candidates AS (
+  SELECT o.order_number, o.payment_time, o.machine_code, o.location, o.product_name, o.price_eur,
+         o.shipping_status, o.source_file
+  FROM orders o JOIN store s USING (order_key)
+  WHERE NOT (o.shipping_status = 'Not shipped' AND coalesce(s.zfsj, '') = '')
+  UNION ALL
+  SELECT order_number, payment_time, machine_code, location, product_name, price_eur, shipping_status, source_file
+  FROM ex_book
+  WHERE order_number <> '' AND order_number NOT IN (SELECT order_number FROM orders)
+)
+SELECT order_number, payment_time, machine_code,
+       CASE WHEN location <> '' THEN location ELSE 'Automāts ' || machine_code END AS label,
+       product_name, price_eur AS amount, shipping_status, source_file
+FROM candidates c
+WHERE shipping_status IN ('Shipment failed', 'Not shipped') AND price_eur > 0
+  AND (order_number = '' OR (
+    NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_number = c.order_number
+                AND (o.shipping_status = 'Goods Shipped' OR starts_with(o.shipping_status, '已退款')))
+    AND NOT EXISTS (SELECT 1 FROM ex_lines e WHERE e.order_number = c.order_number
+                    AND (e.shipping_status IN ('Goods Shipped', 'Refunded') OR e.refund_time <> ''))))
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name, for every query whose result it states."""

@@ -433,6 +433,11 @@ def reconcile_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completeness.reconcile_books(book(spark, tables_dir), export_book(spark, tables_dir))
 
 
+def refunds_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completeness.refunds_due(orders(spark, tables_dir), store(spark, tables_dir), export_book(spark, tables_dir),
+                                    feed.export_lines(spark, tables_dir))
+
+
 # Planning -------------------------------------------------------------------
 
 def period_comparison(spark: SparkSession, tables_dir: str, now: dt.datetime | None = REPORT_MOMENT,
