@@ -53,6 +53,22 @@ def test_history_equals_replayed_batches(spark, data_dir):
         assert (history[last].total_orders, history[last].shipped_revenue) == (store.count(), earned)
 
 
+def test_revenue_settles_after_its_last_change(spark):
+    later = "2025-05-04 10:00:00"
+    rows = raw(spark, [
+        raw_order(1, 1, 0, uuid="a", zfsj=AT, price="2.00"), raw_order(2, 1, 0, uuid="b", zfsj=AT, price="5.00"),
+        # The order moves to another day, then back with another price.
+        raw_order(3, 1, 0, uuid="b", zfsj=later, price="5.00"), raw_order(5, 1, 0, uuid="b", zfsj=AT, price="4.00"),
+        # Batch 4 was fetched last, but batch 5 holds the newer version.
+        raw_order(4, 1, 0, uuid="b", zfsj=AT, price="9.00"), raw_order(5, 1, 1, uuid="c", zfsj="2025-05-09 10:00:00", price=None)])
+    pages = _pages(spark, [(n, n, f"2025-05-0{day} 12:00:00", None, None) for n, day in ((1, 1), (2, 2), (3, 3), (4, 6), (5, 5))])
+    found = audit.revenue_revisions(rows, pages).orderBy("order_date").collect()
+    assert [tuple(r) for r in found] == [
+        (D(2025, 5, 1), D(2025, 5, 2), M("7.00"), M("6.00"), 2, D(2025, 5, 5)),
+        (D(2025, 5, 4), D(2025, 5, 5), M("0.00"), M("0.00"), 0, D(2025, 5, 5)),
+        (D(2025, 5, 9), None, None, M("0.00"), 0, None)]
+
+
 def test_dashboard_follows_the_chosen_day_span_and_moment(spark):
     b = book(spark, [book_row("1", "2026-03-01 10:00:00", "A", price="2.00", qty=2), book_row("2", "2026-03-01 11:00:00", "A", "Nuts", qty=3),
                      book_row("3", "2026-03-02 10:00:00", "A", price=None, qty=None), book_row("4", "2026-02-01 10:00:00", "B"),

@@ -108,6 +108,63 @@ def test_stock_movements_skip_snapshots_without_the_line(spark):
     assert [tuple(r) for r in rows] == [("A", None, 2, 1, 2, 1, 0, -1), ("A", "Tea", 3, 1, 10, 8, 3, 1)]
 
 
+def test_stockouts_end_with_the_next_sale_or_snapshot(spark):
+    pages = _stock_page(spark, {
+        1: ("2026-03-01 00:00:00", [("A", "1", "Tea", None, 3), ("A", "2", "Nuts", None, 2), ("A", "3", None, None, 0), ("A", "4", "Bar", None, 9)]),
+        2: ("2026-03-02 00:00:00", [("A", "1", "Tea", None, 0), ("A", "2", "Nuts", None, 1)])})
+    b = book(spark, [book_row("0", "2026-02-28 23:59:59", "A", qty=7), book_row("1", "2026-03-01 09:59:59", "A", qty=2),
+                     book_row("2", "2026-03-01 12:00:00", "A", qty=None), book_row("3", "2026-03-01 12:00:00", "A", qty=1),
+                     book_row("4", "2026-03-01 13:30:00", "A", qty=1), book_row("5", "2026-03-02 00:00:00", "A", qty=1),
+                     book_row("6", "2026-03-01 18:00:00", "A", "Nuts", qty=2), book_row("7", "2026-03-04 00:00:00", "A", "Nuts")])
+    sites = spark.createDataFrame([], "machine_code string, location string")
+    rows = planning.stockouts(feed.normalize_inventory(flatten_inventory_pages(pages), sites), pages, b)
+    t = dt.datetime
+    assert sorted((tuple(r)[1:] for r in rows.collect()), key=str) == sorted([
+        ("Tea", 1, 3, t(2026, 3, 1, 12), t(2026, 3, 1, 13, 30), 1.5), ("Nuts", 1, 2, t(2026, 3, 1, 18), None, 6.0),
+        (None, 1, 0, t(2026, 3, 1), None, 24.0), ("Tea", 2, 0, t(2026, 3, 2), None, None),
+        ("Nuts", 2, 1, t(2026, 3, 4), None, None)], key=str)
+
+
+def test_visits_go_on_past_midnight(spark):
+    def sales(machine, *times):
+        return [book_row(f"{machine}{n}", at, machine, product) for n, (at, product) in enumerate(times)]
+
+    b = book(spark, [
+        *sales("A", ("2026-03-01 23:57:00", "Tea"), ("2026-03-01 23:59:00", "Nuts"), ("2026-03-02 00:01:00", "Bar"),
+               ("2026-03-02 00:03:01", "Tea"), ("2026-03-02 00:03:01", "")),
+        *sales("B", ("2026-03-01 23:59:00", "Tea"), ("2026-03-01 23:59:00", "Tea"), ("2026-03-01 23:59:30", "Nuts"), ("2026-03-03 00:00:00", "Bar")),
+        *sales("", ("2026-03-01 10:00:00", "Tea"), ("2026-03-01 10:00:00", "Nuts"))])
+    starts = planning.visits(b).select("machine_code", "visit").distinct().orderBy("machine_code", "visit").collect()
+    t = dt.datetime
+    assert [tuple(r) for r in starts] == [("A", t(2026, 3, 1, 23, 57)), ("A", t(2026, 3, 2, 0, 3, 1)),
+                                          ("B", t(2026, 3, 1, 23, 59)), ("B", t(2026, 3, 3))]
+    assert sorted(tuple(r) for r in planning.bought_together(b).collect()) == [
+        ("Bar", "Nuts", 1, 2, 2, 1.0), ("Bar", "Tea", 1, 2, 3, pytest.approx(4 / 6)), ("Nuts", "Tea", 2, 2, 3, pytest.approx(8 / 6))]
+
+
+def test_a_visit_may_span_whole_days(spark):
+    start = dt.datetime(2026, 3, 1, 23, 30)
+    b = book(spark, [book_row(str(n), str(start + dt.timedelta(seconds=100 * n)), "A") for n in range(900)])
+    assert [r.visit for r in planning.visits(b).select("visit").distinct().collect()] == [start]
+
+
+def test_backfill_windows_start_on_days_with_gaps(spark):
+    waiting, failed = "Not shipped", "Shipment failed"
+    day = "2026-03-{:02} 10:00:00".format
+    exported = book(spark, [book_row("known", day(1), "A"), book_row("m1", day(2), "A"), book_row("m2", day(2), "A"),
+                            book_row("s1", day(8), "A"), book_row("m3", day(9), "A"), book_row("s2", day(20), "A", status=waiting),
+                            book_row("open", day(25), "A", status=waiting), book_row("", day(26), "A"), book_row("untimed", None, "A")])
+    orders = book(spark, [book_row("known", day(1), "A"), book_row("s1", day(8), "A", status=waiting), book_row("s2", None, "A", status=waiting),
+                          book_row("open", day(25), "A", status=waiting), book_row("", day(3), "A", status=waiting)])
+    lines = spark.createDataFrame([("s1", "Refunded"), ("s1", "Goods Shipped"), ("s2", waiting), ("s2", failed), ("open", waiting), (None, failed)],
+                                  "order_number string, shipping_status string")
+    found = completeness.backfill_plan(orders, exported, lines)
+    assert [tuple(r) for r in found.orderBy("starttime").collect()] == [
+        ("2026-03-02 00:00:00", "2026-03-08 23:59:59", 2, 2, 1), ("2026-03-09 00:00:00", "2026-03-09 23:59:59", 1, 1, 0),
+        ("2026-03-20 00:00:00", "2026-03-20 23:59:59", 1, 0, 1)]
+    assert completeness.backfill_plan(orders, exported.limit(0), lines).count() == 0
+
+
 def test_product_dimension_prefers_the_latest_stock_name(spark):
     pages = _stock_page(spark, {
         1: ("2026-03-01 00:00:00", [("A", "1", "Old tea", "111", 5), ("A", "2", "Tea", "222", 5)]),

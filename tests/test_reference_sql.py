@@ -29,7 +29,8 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "dense_daily_series", "latest_inventory", "late_arrivals",
                                   "rejected_api_orders", "export_audit", "day_sales_rollup",
                                   "shipment_failure_rate", "days_of_cover", "lane_sales",
-                                  "idle_machines", "product_mix_shift", "machine_uptime_gaps", "refunds_due"])
+                                  "idle_machines", "product_mix_shift", "machine_uptime_gaps", "refunds_due",
+                                  "backfill_plan", "stockouts", "revenue_revisions", "bought_together"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     cols, expected = duckdb_rows(odd, reference_sql.all_queries()[name])
     got = spark_rows(_query(name)(spark, odd))

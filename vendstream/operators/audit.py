@@ -104,6 +104,37 @@ def refresh_history(raw: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rev").over(so_far), zero_money()).cast("decimal(22,2)").alias("shipped_revenue"))
 
 
+def revenue_revisions(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """How far the revenue of each order date moved after it was first reported,
+    and on which fetch day it settled.
+
+    No book is rebuilt per fetch day. An order that a fetch day changes takes
+    its old price from its old date and adds the new one to its new date; these
+    changes, summed per date and fetch day, tell when a date's revenue moved."""
+    batches = pages.groupBy("batch_id").agg(F.to_date(F.min("fetched_at")).alias("fetch_day"))
+    arrival = F.struct(*ARRIVAL)
+    versions = keyed(raw).join(batches, "batch_id").groupBy("order_key", "fetch_day").agg(
+        F.max(arrival).alias("arrival"), F.max_by(F.struct(*ORDER_FIELDS), arrival).alias("version"))
+    typed = api_book_columns(versions.select("order_key", "fetch_day", "arrival", "version.*"))
+    sold_on = F.when(F.col("shipping_status") == SHIPPED, F.col("order_date"))
+    days = Window.partitionBy("order_key").orderBy("fetch_day")
+    # A batch fetched late may hold an older version than the one known.
+    latest = F.max(F.struct("arrival", sold_on.alias("order_date"), F.coalesce("price_eur", zero_money()).alias("rev"))).over(days)
+    steps = typed.select("order_key", "fetch_day", latest.alias("now")).withColumn("was", F.lag("now").over(days))
+    sides = F.array(F.struct("now.order_date", F.col("now.rev").alias("rev")), F.struct("was.order_date", (-F.col("was.rev")).alias("rev")))
+    moved = (steps.select("fetch_day", F.explode(sides).alias("side")).filter("side.order_date is not null")
+             .groupBy("side.order_date", "fetch_day").agg(F.sum("side.rev").alias("rev")))
+    # One row, as long as the calendar of fetches.
+    fetches = batches.agg(F.collect_set("fetch_day").alias("fetches"))
+    reported = F.array_min(F.filter("fetches", lambda d: d > F.col("order_date")))
+    revised = (F.col("fetch_day") > F.col("reported_on")) & (F.col("rev") != 0)
+    first = F.coalesce(F.sum(F.when(F.col("fetch_day") <= F.col("reported_on"), F.col("rev"))), zero_money())
+    return (moved.crossJoin(F.broadcast(fetches)).withColumn("reported_on", reported).groupBy("order_date", "reported_on")
+            .agg(F.when(F.col("reported_on").isNotNull(), first).cast("decimal(22,2)").alias("reported_revenue"),
+                 F.sum("rev").cast("decimal(22,2)").alias("revenue"), F.count_if(revised).alias("revisions"),
+                 F.coalesce(F.max(F.when(revised, F.col("fetch_day"))), "reported_on").alias("settled_on")))
+
+
 def order_version_changes(raw: DataFrame) -> DataFrame:
     """For each order landed more than once: how many versions, and the
     mapped status and order date of its first and last versions."""

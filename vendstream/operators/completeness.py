@@ -1,5 +1,6 @@
 """Checks of what arrived: fetched windows against the vendor's own count, the
-two sales books against each other, and paid orders that never delivered."""
+two sales books against each other, the windows to fetch again, and paid orders
+that never delivered."""
 
 from __future__ import annotations
 
@@ -81,6 +82,33 @@ def reconcile_books(api_book: DataFrame, export_book: DataFrame) -> DataFrame:
         "order_number", differences.alias("differences"), "api_revenue", "export_revenue")
 
 
+def backfill_plan(orders: DataFrame, export_book: DataFrame, export_lines: DataFrame, days: int = 7) -> DataFrame:
+    """The fewest feed windows, of at most ``days`` days each, that cover every
+    day with ``missing`` orders (in the exports, not in the feed) or ``stale``
+    ones (the feed still waits for goods that an export line shows as settled).
+
+    Orders are reduced to one row per day first; the windows are then laid out
+    over that list, each from the first day that no window covers yet."""
+    status = F.col("shipping_status")
+    known = orders.filter("order_number != ''").groupBy("order_number").agg(
+        F.bool_and(status == "Not shipped").alias("waiting"))
+    settled = (export_lines.filter(status.isin(SHIPPED, "Shipment failed", EXPORT_REFUND))
+               .select("order_number", F.lit(True).alias("settled")).distinct())
+    missing, stale = F.col("waiting").isNull(), F.col("waiting") & F.col("settled")
+    gaps = (export_book.filter("order_number != '' and order_date is not null").select("order_number", "order_date")
+            .join(known, "order_number", "left").join(settled, "order_number", "left").filter(missing | stale)
+            .groupBy("order_date").agg(F.count_if(missing).alias("missing"), F.count_if(stale).alias("stale")))
+    listed = gaps.agg(F.array_sort(F.collect_list(F.struct("order_date", "missing", "stale"))).alias("gaps"))
+    starts = F.aggregate("gaps.order_date", F.array().cast("array<date>"), lambda found, day: F.when(
+        day < F.date_add(F.array_max(found), days), found).otherwise(F.array_append(found, day)))
+    return (listed.select(starts.alias("starts"), F.explode("gaps").alias("gap")).select("starts", "gap.*")
+            .groupBy(F.array_max(F.filter("starts", lambda s: s <= F.col("order_date"))).alias("start"))
+            .agg(F.max("order_date").alias("end"), F.count("*").alias("gap_days"), F.sum("missing").alias("missing"),
+                 F.sum("stale").alias("stale"))
+            .select(F.concat("start", F.lit(" 00:00:00")).alias("starttime"), F.concat("end", F.lit(" 23:59:59")).alias("endtime"),
+                    "gap_days", "missing", "stale"))
+
+
 def refunds_due(orders: DataFrame, store: DataFrame, export_book: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Paid orders that never delivered and that neither the feed nor any
     export line shows as shipped or refunded.

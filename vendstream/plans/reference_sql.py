@@ -827,6 +827,125 @@ WHERE shipping_status IN ('Shipment failed', 'Not shipped') AND price_eur > 0
                     AND (e.shipping_status IN ('Goods Shipped', 'Refunded') OR e.refund_time <> ''))))
 """
 
+BACKFILL_PLAN = _with(API_BOOK_CTES, EXPORT_BOOK_CTES).replace("WITH", "WITH RECURSIVE", 1) + r""",
+gap_orders AS (
+  SELECT order_date, order_number NOT IN (SELECT order_number FROM orders) AS missing
+  FROM ex_book e
+  WHERE order_number <> '' AND order_date IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_number = e.order_number AND o.shipping_status <> 'Not shipped')
+    AND (order_number NOT IN (SELECT order_number FROM orders)
+         OR order_number IN (SELECT order_number FROM ex_lines
+                             WHERE shipping_status IN ('Goods Shipped', 'Shipment failed', 'Refunded')
+                               AND order_number IS NOT NULL))
+),
+starts AS (
+  SELECT min(order_date) AS d FROM gap_orders
+  UNION ALL
+  SELECT (SELECT min(order_date) FROM gap_orders WHERE order_date > s.d + 6) FROM starts s WHERE s.d IS NOT NULL
+)
+SELECT strftime(s.d, '%Y-%m-%d 00:00:00') AS starttime, strftime(max(g.order_date), '%Y-%m-%d 23:59:59') AS endtime,
+       count(DISTINCT g.order_date) AS gap_days, count(*) FILTER (WHERE missing) AS missing,
+       count(*) FILTER (WHERE NOT missing) AS stale
+FROM starts s JOIN gap_orders g ON g.order_date BETWEEN s.d AND s.d + 6
+GROUP BY s.d
+"""
+
+STOCKOUTS = _with(API_BOOK_CTES, STOCK_CTES) + """,
+taken AS (
+  SELECT snapshot_id, min(fetched_at) AS t, lead(min(fetched_at)) OVER (ORDER BY snapshot_id) AS next_t
+  FROM inventory_pages GROUP BY 1
+),
+line_stock AS (
+  SELECT machine_code, product_name, snapshot_id, CAST(sum(remaining) AS BIGINT) AS stock
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, machine_code, product_code
+                                     ORDER BY page DESC, position DESC) AS rn FROM stock_norm)
+  WHERE rn = 1 GROUP BY 1, 2, 3
+),
+line_sales AS (
+  SELECT l.machine_code, l.product_name, l.snapshot_id, l.stock, s.payment_time,
+         sum(s.quantity) OVER (PARTITION BY l.machine_code, l.product_name, l.snapshot_id ORDER BY s.payment_time) AS so_far
+  FROM line_stock l JOIN taken t USING (snapshot_id)
+  JOIN shipped s ON s.machine_code = l.machine_code AND s.product_name = l.product_name
+    AND s.payment_time >= t.t AND (t.next_t IS NULL OR s.payment_time < t.next_t)
+),
+emptied AS (
+  SELECT l.*, t.next_t, CASE WHEN l.stock <= 0 THEN t.t ELSE
+           (SELECT min(x.payment_time) FROM line_sales x
+            WHERE x.machine_code = l.machine_code AND x.product_name = l.product_name
+              AND x.snapshot_id = l.snapshot_id AND x.so_far >= x.stock) END AS emptied_at
+  FROM line_stock l JOIN taken t USING (snapshot_id)
+),
+refilled AS (
+  SELECT e.*, (SELECT min(x.payment_time) FROM line_sales x
+               WHERE x.machine_code = e.machine_code AND x.product_name = e.product_name
+                 AND x.snapshot_id = e.snapshot_id AND x.payment_time > e.emptied_at) AS next_sale_at
+  FROM emptied e WHERE emptied_at IS NOT NULL
+)
+SELECT machine_code, product_name, snapshot_id, stock, emptied_at, next_sale_at,
+       epoch(coalesce(next_sale_at, next_t) - emptied_at) / 3600 AS empty_hours
+FROM refilled
+"""
+
+# Every fetch day's book is rebuilt from the pages landed until then.
+REVENUE_REVISIONS = _with(API_BOOK_CTES) + r""",
+fetches AS (SELECT batch_id, CAST(min(fetched_at) AS DATE) AS fetch_day FROM order_pages GROUP BY 1),
+fetch_days AS (SELECT DISTINCT fetch_day FROM fetches),
+replayed AS (
+  SELECT d.fetch_day, k.*
+  FROM fetch_days d JOIN fetches f ON f.fetch_day <= d.fetch_day JOIN keyed k USING (batch_id)
+  QUALIFY row_number() OVER (PARTITION BY d.fetch_day, k.order_key
+                             ORDER BY k.batch_id DESC, k.page DESC, k.position DESC) = 1
+),
+sold AS (
+  SELECT fetch_day, CAST(try_strptime(tt, '%Y-%m-%d %H:%M:%S') AS DATE) AS order_date,
+    TRY_CAST(CASE WHEN spzj IS NOT NULL THEN spzj
+         WHEN zfje <> '' AND coalesce(TRY_CAST(zfje AS DECIMAL(38,10)) <> 0, true) THEN zfje
+         WHEN ddzj <> '' AND coalesce(TRY_CAST(ddzj AS DECIMAL(38,10)) <> 0, true) THEN ddzj
+         ELSE '0' END AS DECIMAL(12,2)) AS price_eur
+  FROM (SELECT *, left(coalesce(nullif(zfsj, ''), nullif(cjsj, ''), ''), 19) AS tt FROM replayed)
+  WHERE starts_with(showchzt, '已出货') AND regexp_full_match(tt, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+    AND try_strptime(tt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+books AS (
+  SELECT o.order_date, d.fetch_day, coalesce(sum(s.price_eur), 0) AS rev,
+         lag(coalesce(sum(s.price_eur), 0)) OVER (PARTITION BY o.order_date ORDER BY d.fetch_day) AS before
+  FROM (SELECT DISTINCT order_date FROM sold) o CROSS JOIN fetch_days d
+  LEFT JOIN sold s ON s.order_date = o.order_date AND s.fetch_day = d.fetch_day
+  GROUP BY 1, 2
+),
+reported AS (
+  SELECT *, min(fetch_day) FILTER (WHERE fetch_day > order_date) OVER (PARTITION BY order_date) AS reported_on FROM books
+)
+SELECT order_date, reported_on, CAST(max(rev) FILTER (WHERE fetch_day = reported_on) AS DECIMAL(22,2)) AS reported_revenue,
+       CAST(arg_max(rev, fetch_day) AS DECIMAL(22,2)) AS revenue,
+       count(*) FILTER (WHERE fetch_day > reported_on AND rev <> before) AS revisions,
+       coalesce(max(fetch_day) FILTER (WHERE fetch_day > reported_on AND rev <> before), reported_on) AS settled_on
+FROM reported GROUP BY order_date, reported_on
+"""
+
+BOUGHT_TOGETHER = _with(API_BOOK_CTES) + """,
+paced AS (
+  SELECT machine_code, payment_time, product_name,
+         coalesce(payment_time - lag(payment_time) OVER (PARTITION BY machine_code ORDER BY payment_time)
+                  > INTERVAL 120 SECOND, true) AS opens
+  FROM shipped WHERE machine_code <> ''
+),
+visits AS (
+  SELECT machine_code, product_name,
+         sum(opens::INT) OVER (PARTITION BY machine_code ORDER BY payment_time
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM paced
+),
+held AS (SELECT DISTINCT machine_code, visit, product_name AS p FROM visits WHERE product_name <> ''),
+totals AS (SELECT p, count(*) AS n FROM held GROUP BY 1)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS visits, any_value(x.n) AS a_visits, any_value(y.n) AS b_visits,
+       count(*)::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT machine_code, visit FROM visits))
+         / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.machine_code = b.machine_code AND a.visit = b.visit AND a.p < b.p
+JOIN totals x ON x.p = a.p JOIN totals y ON y.p = b.p
+GROUP BY 1, 2
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name, for every query whose result it states."""

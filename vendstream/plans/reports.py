@@ -408,6 +408,11 @@ def refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.refresh_history(feed.raw_orders(spark, tables_dir), load(spark, tables_dir, "order_pages"))
 
 
+def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's revenue moved after it was first reported."""
+    return audit.revenue_revisions(feed.raw_orders(spark, tables_dir), load(spark, tables_dir, "order_pages"))
+
+
 def order_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.order_version_changes(feed.raw_orders(spark, tables_dir))
 
@@ -433,6 +438,12 @@ def reconcile_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completeness.reconcile_books(book(spark, tables_dir), export_book(spark, tables_dir))
 
 
+def backfill_plan(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """The fewest windows to fetch again for orders that only the exports show."""
+    return completeness.backfill_plan(orders(spark, tables_dir), export_book(spark, tables_dir),
+                                      feed.export_lines(spark, tables_dir), days)
+
+
 def refunds_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completeness.refunds_due(orders(spark, tables_dir), store(spark, tables_dir), export_book(spark, tables_dir),
                                     feed.export_lines(spark, tables_dir))
@@ -451,6 +462,17 @@ def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     book(spark, tables_dir))
 
 
+def stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each stock line sold out, and how long it stood empty."""
+    return planning.stockouts(feed.stock_rows(spark, tables_dir), load(spark, tables_dir, "inventory_pages"),
+                              book(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, pause: int = 120) -> DataFrame:
+    """Products that customers buy in one visit."""
+    return planning.bought_together(book(spark, tables_dir), pause)
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, start: dt.date = FORECAST_START, days: int = 14) -> DataFrame:
     return planning.demand_forecast(book(spark, tables_dir), start, days)
 
