@@ -54,7 +54,8 @@ def signs_of(text: str | None) -> set[str]:
 
 def _one_of_copies(documents: DataFrame) -> DataFrame:
     """Leave one document of each group that shares its smallest shingle:
-    the words of a text copied fifty times are no evidence fifty times over."""
+    the words of a text copied fifty times are no evidence fifty times over.
+    The choice depends on the texts alone, so every run learns from the same ones."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text")):
             words, starts = word_hashes(batch.column("text"))
@@ -63,7 +64,8 @@ def _one_of_copies(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())],
                                              names=[*batch.schema.names, "least"])
 
-    return documents.mapInArrow(mark, "unwanted int, text string, least long").dropDuplicates(["least"]).drop("least")
+    return documents.mapInArrow(mark, "unwanted int, text string, least long").groupBy("least").agg(
+        F.min(F.struct(F.xxhash64("text"), "unwanted", "text")).alias("kept")).select("kept.unwanted", "kept.text")
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
