@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendstream.llm.tables import numbered, rows_of, stored, stored_from_texts
-from vendstream.llm.words import sequence_hashes, slices, word_hashes
+from vendstream.llm.words import releasing, sequence_hashes, slices, word_hashes
 
 SEED_WORDS = 4
 # A seed with at most this many places in the benchmark is rare.
@@ -91,7 +91,7 @@ def _shared_seeds(rows: DataFrame, kept: np.ndarray, sizes: list[int], reach: in
                 [batch.column("row_key").take(pa.array(row, pa.int64())), pa.array(at - starts[row], pa.int64()),
                  pa.array(seeds.view(np.int64)), pa.array(covered, pa.int64())], names=["row_key", "at", "seed", "covered"])
 
-    return rows.select("row_key", "text").mapInArrow(cut, "row_key long, at long, seed long, covered long")
+    return rows.select("row_key", "text").mapInArrow(releasing(cut), "row_key long, at long, seed long, covered long")
 
 
 def _filter_bits(seeds: DataFrame) -> np.ndarray:
@@ -141,7 +141,7 @@ def _passages(texts: DataFrame) -> DataFrame:
                     names=["row_key", "doc_id", "item_id", "first_word", "passage"])
 
     return texts.select("row_key", "doc_id", "text", "places").mapInArrow(
-        cut, "row_key long, doc_id long, item_id long, first_word long, passage binary")
+        releasing(cut), "row_key long, doc_id long, item_id long, first_word long, passage binary")
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vendstream.llm.components import components
 from vendstream.llm.tables import rows_of, stored, stored_from_texts
-from vendstream.llm.words import mix, sequence_hashes, slices, word_hashes
+from vendstream.llm.words import mix, releasing, sequence_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.75
@@ -72,7 +72,7 @@ def features(documents: DataFrame) -> DataFrame:
                 pa.array([a for a, _ in same], pa.int64()), pa.array([b for _, b in same], pa.int64()),
                 pa.array(roots, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(build, FEATURES)
+    return documents.select("doc_id", "text").mapInArrow(releasing(build), FEATURES)
 
 
 def _near(sketches: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +156,7 @@ def confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(rows_of(documents.select("doc_id", "text"), ids), "texts")
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(releasing(check), "a long, b long"))
 
 
 def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFrame:

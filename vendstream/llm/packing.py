@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vendstream.llm.words import releasing
+
 WINDOW = 4096
 END_ID = 2
 # Pieces that are partitioned together.
@@ -106,7 +108,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int = WINDOW) ->
 
     # As text, ids keep their nulls and all their digits in pandas.
     plain = documents.select(F.col("doc_id").cast("string"), "text")
-    return (plain.mapInPandas(cut, "doc_id string, start long, length long, doc_tokens long, ids binary")
+    return (plain.mapInPandas(releasing(cut), "doc_id string, start long, length long, doc_tokens long, ids binary")
             .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
@@ -190,7 +192,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, group: int = GROUP) ->
 
     tasks = max(1, min(pieces.count() // (2 * group), 10_000))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInPandas(place, f"{schema}, sequence_id long, offset long").select(
+    return pieces.repartition(tasks).mapInPandas(releasing(place), f"{schema}, sequence_id long, offset long").select(
         *names, "sequence_id", "offset")
 
 

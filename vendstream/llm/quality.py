@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendstream.llm.tables import small_side, stored, stored_from_texts
-from vendstream.llm.words import sequence_hashes, slices, word_hashes
+from vendstream.llm.words import release_memory, releasing, sequence_hashes, slices, word_hashes
 
 # Labelled documents that the classifier is fitted on, at most.
 LABELLED = 20_000
@@ -64,7 +64,7 @@ def _one_of_copies(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())],
                                              names=[*batch.schema.names, "least"])
 
-    return documents.mapInArrow(mark, "unwanted int, text string, least long").groupBy("least").agg(
+    return documents.mapInArrow(releasing(mark), "unwanted int, text string, least long").groupBy("least").agg(
         F.min(F.struct(F.xxhash64("text"), "unwanted", "text")).alias("kept")).select("kept.unwanted", "kept.text")
 
 
@@ -94,7 +94,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
                     held, bad = Counter(), Counter()
         yield table()
 
-    counts = read.mapInPandas(count, "sign string, bad long, n long").groupBy("sign").agg(
+    counts = read.mapInPandas(releasing(count), "sign string, bad long, n long").groupBy("sign").agg(
         F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     rate = read.agg(F.avg("unwanted")).first()[0] or 0.0
     if not 0 < rate < 1:
@@ -114,9 +114,11 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
 def evidence(text: Column, classifier: dict[str, float]) -> Column:
     """The chance of being unwanted by the strongest sign of a document."""
     @F.pandas_udf("double")
-    def strongest(texts: pd.Series) -> pd.Series:
-        return pd.Series([max((classifier[s] for s in classifier.keys() & signs_of(t)), default=classifier[""])
-                          for t in texts], dtype=float)
+    def strongest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([max((classifier[s] for s in classifier.keys() & signs_of(t)), default=classifier[""])
+                             for t in texts], dtype=float)
+        release_memory()
 
     return strongest(text)
 

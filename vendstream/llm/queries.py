@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vendstream.llm import (benchmark_leaks, block_labeller, collocations, html_text, line_copies, near_copies, packing,
                             passages, quality, secrets, sharding, token_alignment, web_archive)
-from vendstream.llm.tables import stored
+from vendstream.llm.tables import stored, stored_from_texts
 from vendstream.session import shared_dir
 from vendstream.sources.tables import table_path
 
@@ -37,7 +37,7 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), packing.default_vocabulary())
-    pieces = stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
+    pieces = stored_from_texts(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return packing.pack_pieces(pieces)
 
 

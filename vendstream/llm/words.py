@@ -7,7 +7,8 @@ Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,24 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         at = to
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their task
+    and would keep it beside whatever the next stages need."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` over a task's batches, with ``release_memory`` after the last."""
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        release_memory()
+
+    return task
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a column, one text after the other, and where each
     text begins (one more entry than texts). Null texts are empty."""
