@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendstream.llm import benchmark_leaks, near_copies, packing, quality, secrets
-from vendstream.llm.tables import numbered, rows_of, stored, without
+from vendstream.llm.tables import numbered, rows_of, stored, stored_from_texts, without
 from vendstream.session import shared_dir
 from vendstream.sources.tables import table_path
 
@@ -64,7 +64,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in training sequences."""
     pieces = packing.token_pieces(docs, packing.default_vocabulary())
-    return packing.pack_pieces(stored(pieces, "pieces"))
+    return packing.pack_pieces(stored_from_texts(pieces, "pieces"))
 
 
 STAGES = [
@@ -80,5 +80,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage to the folder's ``documents``."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = stored_from_texts(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
