@@ -134,6 +134,17 @@ def test_near_copies_among_documents_that_share_a_passage(spark, monkeypatch):
     assert max(entered) <= near_copies.PATHS * near_copies.TREES * 600
 
 
+def test_a_large_group_of_near_copies_is_linked_before_it_branches(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SMALL", 64)
+    entered = []
+    keep = near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: entered.append(t.count()) or t if (t := keep(df, name)) and name == "nodes" else t)
+    common = " ".join(f"w{n}" for n in range(300))
+    found = near_copies.near_copies(documents(spark, [f"{common} end{n}" for n in range(300)])).collect()
+    assert len(found) == 300 and len({r.component_id for r in found}) == 1
+    assert entered[0] > 300 and not any(entered[1:])
+
+
 def test_benchmark_copies_are_found_also_edited(spark, texts):
     items = [prose(40) for _ in range(8)]
     held = {100: items[0], 101: edited(items[1], 8), 102: " ".join(items[2].split()[:25])}

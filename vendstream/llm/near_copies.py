@@ -124,11 +124,11 @@ def _links(block: dict[str, np.ndarray]) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def _in_blocks(rows: DataFrame, compare: Callable[[dict[str, np.ndarray]], np.ndarray], names: tuple[str, str]) -> DataFrame:
-    """Apply ``compare`` to every block of ``rows`` (block, id, ...) with two
-    rows or more. Many small blocks share a task's group; a group holds a few
-    times SMALL rows however many there are."""
-    groups = max(1, rows.count() // (4 * SMALL))
+def _in_blocks(rows: DataFrame, n: int, compare: Callable[[dict[str, np.ndarray]], np.ndarray], names: tuple[str, str]) -> DataFrame:
+    """Apply ``compare`` to every block of the ``n`` ``rows`` (block, id, ...)
+    with two rows or more. Many small blocks share a task's group; a group
+    holds a few times SMALL rows however many there are."""
+    groups = max(1, n // (4 * SMALL))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "id"])
@@ -198,7 +198,8 @@ def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
             nodes = nodes.select(F.explode(F.array(*(F.xxhash64("node", F.lit(k)) for k in range(PATHS)))).alias("node"), "id")
         choice = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(SKETCH)).cast("int")
         value = F.substring("sketch", 2 * choice + 1, F.lit(2))
-        nodes = nodes.join(sketches, "id").select(F.xxhash64("node", value).alias("node"), "id")
+        # Several steps read the children; they are made once.
+        nodes = stored(nodes.join(sketches, "id").select(F.xxhash64("node", value).alias("node"), "id"), "children")
     blocks = done[0]
     for more in done[1:]:
         blocks = blocks.union(more)
@@ -226,9 +227,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     nodes = stored(nodes.join(shared, "node"), "nodes")
 
     # Large nodes are cut by chance here: most of their near copies meet one.
-    cut = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SMALL).cast("int"))
+    # Each is cut in its own way, so that the trees together link a large group
+    # whole: cut alike, it would stay in as many parts, all to be compared again.
+    cut = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / SMALL).cast("int"))
     blocks = stored(nodes.select(F.xxhash64("node", cut).alias("block"), "id"), "blocks")
-    pairs = stored(_in_blocks(blocks.join(sketches, "id"), _best_pairs, ("a", "b")), "pairs")
+    pairs = stored(_in_blocks(blocks.join(sketches, "id"), blocks.count(), _best_pairs, ("a", "b")), "pairs")
     confirmed = stored_from_texts(confirm(documents, pairs), "confirmed")
     labels = components(confirmed)
     large = nodes.filter(F.col("n") > SMALL).select("node", "id")
@@ -237,10 +240,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
     # Most near copies are linked by now. What is near another component is
     # compared on the full sets, block by block, so that no pairs are listed.
     labelled = blocks.join(labels, "id", "left").select("block", "id", F.coalesce("component", "id").alias("label"))
-    rest = stored(_in_blocks(labelled.join(sketches, "id"), _undecided, ("block", "id")), "undecided")
+    rest = stored(_in_blocks(labelled.join(sketches, "id"), blocks.count(), _undecided, ("block", "id")), "undecided")
     texts = rows_of(documents.select("doc_id", "text"), rest.select(F.col("id").alias("doc_id")).distinct())
-    rest = rest.join(labelled.distinct(), ["block", "id"]).join(texts.withColumnRenamed("doc_id", "id"), "id")
-    labels = components(confirmed.union(_in_blocks(rest, _links, ("a", "b"))))
+    compared = rest.join(labelled.distinct(), ["block", "id"]).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    labels = components(confirmed.union(_in_blocks(compared, rest.count(), _links, ("a", "b"))))
     near = found.join(classes, ["same_a", "same_b"], "left").join(labels, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return near.select("doc_id", "n_shingles", component.alias("component_id"),
