@@ -107,6 +107,21 @@ def test_repeated_lines_stay_in_the_last_document_only(spark, ranges):
     assert line_copies.without_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_texts_are_read_once_for_their_repeated_lines(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "row_key long, doc_id long, text string"
+    rows = spark.createDataFrame([(n, n, f"{'a notice on every page ' * 3}\nline {n}") for n in range(50)], schema)
+    bitmaps = line_copies.keep_bitmaps(rows.mapInArrow(count, schema)).collect()
+    assert {(b.row_key, b.n_dropped) for b in bitmaps} == {(n, 1) for n in range(49)}
+    assert read.value == 50
+
+
 def plain_collocations(rows, least, listed):
     counts = defaultdict(Counter)
     for _, text, lang in rows:

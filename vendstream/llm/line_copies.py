@@ -1,24 +1,20 @@
 """Removal of long lines that many documents repeat, such as notices and menus.
 
-The digests of long lines are dealt out by range and sorted by digest,
-document and position. Each task then streams its lines and keeps the first
-document of each digest. A line that very many documents hold spans several
-ranges; the tasks learn from the counts at the range edges what lies in the
-neighbouring ones. What comes back is a compressed bitmap per document, not
-its text.
+The texts are read once for the digests of their long lines. Two aggregates
+of plain numbers, combined before each shuffle, count the documents of every
+digest and find the one that keeps the line, so a line that very many
+documents hold burdens no single task. What comes back is a compressed bitmap
+per document, not its text.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +29,6 @@ DOCUMENTS = 5
 BROADCAST_BITMAPS = 250_000
 _BLANKS = b" \t\n\v\f\r"
 LINES = "high long, low long, no_id boolean, doc_id long, row_key long, nth int, lines int"
-_digest, _document = itemgetter(0, 1), itemgetter(2, 3, 4)
 
 
 def long_lines(rows: DataFrame) -> DataFrame:
@@ -66,83 +61,23 @@ def long_lines(rows: DataFrame) -> DataFrame:
     return rows.select("row_key", "doc_id", "text").mapInArrow(cut, LINES)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns))
-
-
-def _edges(ordered: DataFrame) -> dict[int, tuple[int, int]]:
-    """For each range how many documents before it hold its first line, and
-    how many after it hold its last. Two rows a range reach the driver."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
-        for digest, run in groupby(_rows(batches), _digest):
-            last = (*digest, sum(1 for _ in groupby(run, _document)))
-            first = first or last
-        if first:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pylist([dict(zip(("part", "high", "low", "n"), (part, *end))) for end in (first, last)])
-
-    ends = [tuple(r) for r in ordered.mapInArrow(count, "part long, high long, low long, n long").collect()]
-    ends = sorted(zip(ends[::2], ends[1::2]))
-
-    def beside(pairs: list, near: int, far: int) -> list[int]:
-        """Documents with a range's near line in the ranges that come before it in ``pairs``."""
-        found, digest, n = [], None, 0
-        for pair in pairs:
-            found.append(n if pair[near][1:3] == digest else 0)
-            whole = pair[0][1:3] == pair[1][1:3]
-            n = pair[far][3] + (found[-1] if whole else 0)
-            digest = pair[far][1:3]
-        return found
-
-    before, after = beside(ends, 0, 1), beside(ends[::-1], 1, 0)[::-1]
-    return {pair[0][0]: (b, a) for pair, b, a in zip(ends, before, after)}
-
-
 def repeated_lines(lines: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """The ``long_lines`` to remove: those in ``documents`` or more, but for
     the document with the largest doc_id (rows without one come last)."""
-    order = ["high", "low", "no_id", F.desc("doc_id")]
-    # Reread from files, so that both passes see the same ranges.
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order, "row_key", "nth").checkpoint()
-    edges = _edges(ordered)
-
-    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, after = edges.get(TaskContext.get().partitionId(), (0, 0))
-        removed = []
-        runs = groupby(_rows(batches), _digest)
-        run = next(runs, None)
-        while run:
-            held, n = [], before
-            for n, (_, same) in enumerate(groupby(run[1], _document), before + 1):
-                if n > 1 and n < documents:
-                    held += same
-                elif n > 1:
-                    removed += held
-                    removed += same
-                    held = []
-                if len(removed) > 10_000:
-                    yield _removed(removed)
-                    removed = []
-            run, before = next(runs, None), 0
-            if run is None and n + after >= documents:
-                removed += held
-        yield _removed(removed)
-
-    return ordered.mapInArrow(later, "row_key long, nth int, lines int")
-
-
-def _removed(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows))[4:] if rows else [(), (), ()]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()),
-                                       pa.array(columns[2], pa.int32())], names=["row_key", "nth", "lines"])
+    holders = lines.select("high", "low", "no_id", "doc_id").distinct()
+    repeated = holders.groupBy("high", "low").agg(
+        F.count("*").alias("n"), F.max(F.when(~F.col("no_id"), F.col("doc_id"))).alias("last"),
+        F.max("doc_id").alias("last_row")).filter(F.col("n") >= documents)
+    repeated = stored(repeated.select("high", "low", F.col("last").isNull().alias("last_no_id"),
+                                      F.coalesce("last", "last_row").alias("last")), "repeated")
+    stays = (F.col("no_id") == F.col("last_no_id")) & (F.col("doc_id") == F.col("last"))
+    return lines.join(small_side(repeated), ["high", "low"]).filter(~stays).select("row_key", "nth", "lines")
 
 
 def keep_bitmaps(rows: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Per row that loses lines: ``row_key``, ``n_dropped`` and ``keep``, one
     bit per line of its text, packed and compressed."""
-    removed = repeated_lines(long_lines(rows), documents).groupBy("row_key").agg(
+    removed = repeated_lines(stored(long_lines(rows), "lines"), documents).groupBy("row_key").agg(
         F.max("lines").alias("lines"), F.collect_list("nth").alias("removed"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,5 +120,6 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                  pa.array([(t or "").count("\n") + 1 for t in texts], pa.int64()), batch.column("n_dropped").fill_null(0)],
                 names=["doc_id", "text", "n_lines", "n_dropped"])
 
-    return rows.join(small_side(bitmaps, BROADCAST_BITMAPS), "row_key", "left").mapInArrow(
+    # Many bitmaps are hashed, so that the texts are dealt out but not sorted.
+    return rows.join(small_side(bitmaps.hint("shuffle_hash"), BROADCAST_BITMAPS), "row_key", "left").mapInArrow(
         drop, "doc_id long, text string, n_lines long, n_dropped long")
