@@ -28,25 +28,28 @@ DOCUMENTS = 5
 # Bitmaps that surely fit into every executor.
 BROADCAST_BITMAPS = 250_000
 _BLANKS = b" \t\n\v\f\r"
-LINES = "high long, low long, no_id boolean, doc_id long, row_key long, nth int, lines int"
+LINES = "high long, low long, no_id boolean, doc_id long, row_key long, nth int, lines int, again boolean"
 
 
 def long_lines(rows: DataFrame) -> DataFrame:
     """One row per line of LINE_CHARS or more: its 128-bit digest in two
-    halves, its document, its number there and the document's ``lines``.
+    halves, its document, its number there, the document's ``lines``, and
+    whether the row holds it ``again``.
 
-    White space at the ends and the case of A-Z do not count. Rows with the
-    same doc_id are one document; each row without one is its own."""
+    White space at the ends and the case of A-Z do not count. A row without
+    doc_id has its row_key in place of one."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text")):
-            digests, row, nth, lines = [], [], [], []
+            digests, row, nth, lines, again = [], [], [], [], []
             for n, text in enumerate(batch.column("text").cast(pa.large_binary()).to_pylist()):
-                every = (text or b"").split(b"\n")
+                every, seen = (text or b"").split(b"\n"), set()
                 for k, line in enumerate(every):
                     if len(line) >= LINE_CHARS:
                         key = line.strip(_BLANKS).lower()
                         if len(key) >= LINE_CHARS and (key.isascii() or len(key.decode()) >= LINE_CHARS):
                             digests.append(xxhash.xxh3_128_digest(key))
+                            again.append(digests[-1] in seen)
+                            seen.add(digests[-1])
                             row.append(n)
                             nth.append(k)
                             lines.append(len(every))
@@ -56,22 +59,20 @@ def long_lines(rows: DataFrame) -> DataFrame:
             row_key = batch.column("row_key").take(row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(halves[:, 0]), pa.array(halves[:, 1]), doc_id.is_null(), doc_id.fill_null(row_key), row_key,
-                 pa.array(nth, pa.int32()), pa.array(lines, pa.int32())], names=[c.split()[0] for c in LINES.split(", ")])
+                 pa.array(nth, pa.int32()), pa.array(lines, pa.int32()), pa.array(again, pa.bool_())], names=[c.split()[0] for c in LINES.split(", ")])
 
     return rows.select("row_key", "doc_id", "text").mapInArrow(cut, LINES)
 
 
 def repeated_lines(lines: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
-    """The ``long_lines`` to remove: those in ``documents`` or more, but for
-    the document with the largest doc_id (rows without one come last)."""
-    holders = lines.select("high", "low", "no_id", "doc_id").distinct()
-    repeated = holders.groupBy("high", "low").agg(
-        F.count("*").alias("n"), F.max(F.when(~F.col("no_id"), F.col("doc_id"))).alias("last"),
-        F.max("doc_id").alias("last_row")).filter(F.col("n") >= documents)
-    repeated = stored(repeated.select("high", "low", F.col("last").isNull().alias("last_no_id"),
-                                      F.coalesce("last", "last_row").alias("last")), "repeated")
-    stays = (F.col("no_id") == F.col("last_no_id")) & (F.col("doc_id") == F.col("last"))
-    return lines.join(small_side(repeated), ["high", "low"]).filter(~stays).select("row_key", "nth", "lines")
+    """The ``long_lines`` to remove: those in ``documents`` rows or more, but
+    for the first row with the largest doc_id (rows without one come last)."""
+    holders = lines.filter(~F.col("again")).groupBy("high", "low", "no_id", "doc_id").agg(
+        F.count("*").alias("n"), F.min("row_key").alias("row"))
+    last = F.coalesce(F.max_by("row", F.when(~F.col("no_id"), F.col("doc_id"))), F.max("row"))
+    repeated = holders.groupBy("high", "low").agg(F.sum("n").alias("n"), last.alias("last")).filter(F.col("n") >= documents)
+    repeated = stored(repeated.select("high", "low", "last"), "repeated")
+    return lines.join(small_side(repeated), ["high", "low"]).filter("row_key != last").select("row_key", "nth", "lines")
 
 
 def keep_bitmaps(rows: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
@@ -106,8 +107,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every row of ``documents`` (doc_id, text): ``doc_id``, the ``text``
     that remains, ``n_lines`` before and ``n_dropped``.
 
-    Null and empty texts are one empty line. Rows that share a doc_id keep or
-    lose a line together."""
+    Null and empty texts are one empty line. Each row counts as a document,
+    also where several share a doc_id."""
     rows = numbered(documents.select("doc_id", "text"))
     bitmaps = stored(keep_bitmaps(rows), "bitmaps")
 
