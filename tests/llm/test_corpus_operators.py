@@ -145,6 +145,28 @@ def test_a_large_group_of_near_copies_is_linked_before_it_branches(spark, monkey
     assert entered[0] > 300 and not any(entered[1:])
 
 
+def test_components_are_looked_up_once_however_often_nodes_branch(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SMALL", 16)
+    read, sizes, keep = spark.sparkContext.accumulator(0), [], near_copies.components
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def components(links):
+        found = keep(links)
+        sizes.append(found.count())
+        return found.mapInArrow(counted, found.schema)
+
+    monkeypatch.setattr(near_copies, "components", components)
+    passage = " ".join(f"shared{n}" for n in range(60))
+    base = [f"{passage} " + " ".join(f"own{n}x{k}" for k in range(45)) for n in range(200)]
+    found = near_copies.near_copies(documents(spark, base + [f"{t} end" for t in base[:40]])).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id >= 200} == {200 + n: n for n in range(40)}
+    assert read.value == sum(sizes) > 0
+
+
 def test_benchmark_copies_are_found_also_edited(spark, texts):
     items = [prose(40) for _ in range(8)]
     held = {100: items[0], 101: edited(items[1], 8), 102: " ".join(items[2].split()[:25])}

@@ -102,7 +102,7 @@ def _undecided(block: dict[str, np.ndarray]) -> np.ndarray:
     """The rows of a block that are near a row of another component."""
     ones, others, _ = _near(block["sketch"], block["label"])
     rows = np.union1d(ones, others).astype(np.int64)
-    return np.column_stack((block["block"][rows], block["id"][rows]))
+    return np.column_stack((block["block"][rows], block["id"][rows], block["label"][rows]))
 
 
 def _links(block: dict[str, np.ndarray]) -> np.ndarray:
@@ -124,7 +124,7 @@ def _links(block: dict[str, np.ndarray]) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def _in_blocks(rows: DataFrame, n: int, compare: Callable[[dict[str, np.ndarray]], np.ndarray], names: tuple[str, str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, n: int, compare: Callable[[dict[str, np.ndarray]], np.ndarray], names: tuple[str, ...]) -> DataFrame:
     """Apply ``compare`` to every block of the ``n`` ``rows`` (block, id, ...)
     with two rows or more. Many small blocks share a task's group; a group
     holds a few times SMALL rows however many there are."""
@@ -137,10 +137,10 @@ def _in_blocks(rows: DataFrame, n: int, compare: Callable[[dict[str, np.ndarray]
             columns["sketch"] = np.frombuffer(b"".join(group["sketch"]), np.uint16).reshape(-1, SKETCH)
         cuts = [0, *(np.flatnonzero(np.diff(columns["block"])) + 1), len(group)]
         found = [compare({c: v[a:b] for c, v in columns.items()}) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1]
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=names)
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, len(names)), np.int64), columns=names)
 
     part = F.pmod(F.xxhash64("block"), F.lit(groups)).alias("part")
-    return rows.groupBy(part).applyInPandas(lambda g: run(g), f"{names[0]} long, {names[1]} long").distinct()
+    return rows.groupBy(part).applyInPandas(lambda g: run(g), ", ".join(f"{n} long" for n in names)).distinct()
 
 
 def confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -159,8 +159,9 @@ def confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(releasing(check), "a long, b long"))
 
 
-def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cut the nodes with more than SMALL documents down to blocks.
+def _branch(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Cut the ``nodes`` (node, id, label) with more than SMALL documents down
+    to blocks. The label is the document's component so far.
 
     A node whose documents are all linked already is done. One with few
     documents beside its largest component gets them compared with all
@@ -171,20 +172,19 @@ def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
     documents meet."""
     done = []
     for level in range(LEVELS + 1):
-        named = nodes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        largest = named.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
-        named = named.join(largest.filter("n > 1 and n > top.n"), "node")
+        largest = nodes.groupBy("node", "label").agg(F.count("*").alias("n")).groupBy("node").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("top"))
+        named = nodes.join(largest.filter("n > 1 and n > top.n"), "node")
         few = F.col("n") - F.col("top.n") <= SMALL // 2
         chunks = F.ceil(F.col("n") / (SMALL // 2)).cast("int")
         chunk = F.pmod(F.xxhash64("id"), chunks).cast("int")
         small = F.col("n") <= SMALL
         everywhere = F.sequence(F.lit(0), chunks - 1)
         done.append(named.filter(small | few).select(
-            F.explode(F.when(small, F.array(F.lit(0))).when(F.col("component") == F.col("top.component"), F.array(chunk))
+            F.explode(F.when(small, F.array(F.lit(0))).when(F.col("label") == F.col("top.label"), F.array(chunk))
                       .otherwise(everywhere)).alias("chunk"), "node", "id")
             .select(F.xxhash64("node", "chunk").alias("block"), "id"))
-        nodes = stored(named.filter(~small & ~few).select("node", "id", "n"), "nodes")
+        nodes = stored(named.filter(~small & ~few).select("node", "id", "label", "n"), "nodes")
         if nodes.isEmpty():
             break
         if level == LEVELS:
@@ -195,11 +195,11 @@ def _branch(nodes: DataFrame, sketches: DataFrame, labels: DataFrame) -> DataFra
                 F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "id"))
             break
         if level == 0:
-            nodes = nodes.select(F.explode(F.array(*(F.xxhash64("node", F.lit(k)) for k in range(PATHS)))).alias("node"), "id")
+            nodes = nodes.select(F.explode(F.array(*(F.xxhash64("node", F.lit(k)) for k in range(PATHS)))).alias("node"), "id", "label")
         choice = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(SKETCH)).cast("int")
         value = F.substring("sketch", 2 * choice + 1, F.lit(2))
         # Several steps read the children; they are made once.
-        nodes = stored(nodes.join(sketches, "id").select(F.xxhash64("node", value).alias("node"), "id"), "children")
+        nodes = stored(nodes.join(sketches, "id").select(F.xxhash64("node", value).alias("node"), "id", "label"), "children")
     blocks = done[0]
     for more in done[1:]:
         blocks = blocks.union(more)
@@ -233,16 +233,18 @@ def near_copies(documents: DataFrame) -> DataFrame:
     blocks = stored(nodes.select(F.xxhash64("node", cut).alias("block"), "id"), "blocks")
     pairs = stored(_in_blocks(blocks.join(sketches, "id"), blocks.count(), _best_pairs, ("a", "b")), "pairs")
     confirmed = stored_from_texts(confirm(documents, pairs), "confirmed")
-    labels = components(confirmed)
+    # A document is in many blocks. Its component so far is looked up once.
+    labelled = stored(sketches.join(components(confirmed), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"), "sketch"), "labelled")
     large = nodes.filter(F.col("n") > SMALL).select("node", "id")
     if not large.isEmpty():
-        blocks = stored(blocks.union(_branch(large, sketches, labels)), "blocks")
+        large = stored(large.join(labelled.select("id", "label"), "id").select("node", "id", "label"), "large")
+        blocks = stored(blocks.union(_branch(large, sketches)), "blocks")
     # Most near copies are linked by now. What is near another component is
     # compared on the full sets, block by block, so that no pairs are listed.
-    labelled = blocks.join(labels, "id", "left").select("block", "id", F.coalesce("component", "id").alias("label"))
-    rest = stored(_in_blocks(labelled.join(sketches, "id"), blocks.count(), _undecided, ("block", "id")), "undecided")
+    rest = stored(_in_blocks(blocks.join(labelled, "id"), blocks.count(), _undecided, ("block", "id", "label")), "undecided")
     texts = rows_of(documents.select("doc_id", "text"), rest.select(F.col("id").alias("doc_id")).distinct())
-    compared = rest.join(labelled.distinct(), ["block", "id"]).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    compared = rest.join(texts.withColumnRenamed("doc_id", "id"), "id")
     labels = components(confirmed.union(_in_blocks(compared, rest.count(), _links, ("a", "b"))))
     near = found.join(classes, ["same_a", "same_b"], "left").join(labels, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
