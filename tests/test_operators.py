@@ -144,6 +144,23 @@ def test_export_dedup_keeps_first_file_then_line(spark):
     assert got == [("", "a.csv", 3), ("9001", "a.csv", 5)]
 
 
+def _sorts_before_dealing(df):
+    _, dealt, before = df._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning")
+    return not dealt or "- Sort [" in before
+
+
+def test_orders_are_dealt_by_key_before_whole_rows_are_sorted(spark):
+    rows = raw(spark, [raw_order(1, 1, n, uuid="u-1", price=str(n)) for n in range(3)]
+               + [raw_order(b, 1, 5 + n, uuid="", ddbh=None, price=str(n)) for b in (1, 2) for n in range(4)])
+    kept = dedup.dedup_api_orders(rows)
+    assert not _sorts_before_dealing(kept)
+    assert {r.order_key: r.spzj for r in kept.collect()} == {"u-1": "2", "": "3"}
+    changes = dedup.old_and_new(rows, F.col("batch_id") == 2)
+    assert not _sorts_before_dealing(changes)
+    found = {r.order_key: (r.old.batch_id, r.old.spzj, r.new and r.new.spzj) for r in changes.collect()}
+    assert found == {"u-1": (1, "2", None), "": (1, "3", "3")}
+
+
 def test_watermark_and_windows(spark):
     store = dedup.keyed(raw(spark, [raw_order(1, 1, 0, uuid="u", zfsj="2026-03-10 10:00:00"),
                                     raw_order(1, 1, 1, uuid="v", zfsj="junk")]))

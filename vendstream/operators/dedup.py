@@ -2,15 +2,18 @@
 
 "First" and "last" are defined by arrival-order columns carried as data,
 never by the order rows happen to be read in. The keep-one-row-per-key steps
-are ``max_by``/``min_by`` aggregates rather than ``row_number`` windows: the
-aggregate combines on the map side, so a key that holds a large share of the
-rows (all keyless orders share one key) is reduced in every task before the
-shuffle instead of being sorted in one task.
+are ``max_by``/``min_by`` aggregates over rows dealt out by key. Such an
+aggregate sorts whole rows, and a task that reads a large file would sort more
+than its memory holds; dealing first spreads each file over all tasks. Rows
+without a key may be many and would all meet in one task, so they are cut to
+those that count before they are dealt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,25 +34,35 @@ def keyed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("order_key", order_key())
 
 
-def _keep_one(df: DataFrame, keys: list[str], order: list[str], cols: list[str], last: bool):
-    pick = F.max_by if last else F.min_by
-    row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(*keys).agg(pick(row, rank).alias("_kept")).select(*keys, "_kept.*")
+def _deal(rows: DataFrame, key: str, order: list[str], *picks: F.Column) -> DataFrame:
+    """The rows dealt out by ``key``. Of those whose key is null or empty, only
+    the ones at the places in ``order`` that ``picks`` names are left."""
+    place, dealt = F.struct(*order), rows
+    for none in (F.col(key).isNull(), F.col(key).eqNullSafe("")):
+        counts = [place.eqNullSafe(rows.filter(none).select(pick).scalar()) for pick in picks]
+        dealt = dealt.filter(reduce(or_, counts, ~none))
+    return dealt.repartition(key)
+
+
+def _keep_one(df: DataFrame, key: str, order: list[str], cols: list[str], last: bool):
+    best, pick = (F.max, F.max_by) if last else (F.min, F.min_by)
+    row, rank = F.struct(*cols), F.struct(*order)
+    dealt = _deal(df.select(key, *[c for c in cols if c != key]), key, order, best(rank))
+    return dealt.groupBy(key).agg(pick(row, rank).alias("_kept")).select(key, "_kept.*")
 
 
 def dedup_api_orders(raw: DataFrame) -> DataFrame:
     """The last landed version of every API order, by ``(batch_id, page,
     position)``. Returns ``order_key``, the sixteen raw fields and the arrival
     columns; one row per distinct key."""
-    return _keep_one(keyed(raw), ["order_key"], ARRIVAL, ORDER_FIELDS + ARRIVAL, last=True)
+    return _keep_one(keyed(raw), "order_key", ARRIVAL, ORDER_FIELDS + ARRIVAL, last=True)
 
 
 def dedup_exports(rows: DataFrame) -> DataFrame:
     """The first export line of every order number, by file name (binary
     order) and then line number. Null order numbers form one group."""
     cols = ["source_file", "row_index"] + EXPORT_COLUMNS
-    kept = _keep_one(rows, ["order_number"], ["source_file", "row_index"],
+    kept = _keep_one(rows, "order_number", ["source_file", "row_index"],
                      [c for c in cols if c != "order_number"], last=False)
     return kept.select(*cols)
 
@@ -59,8 +72,9 @@ def old_and_new(rows: DataFrame, incoming: F.Column) -> DataFrame:
     the last ``incoming`` one ``new``, null where there is none. Both sides
     come from one aggregate over one pass."""
     version, arrival = F.struct(*ORDER_FIELDS, *ARRIVAL), F.struct(*ARRIVAL)
-    return keyed(rows).groupBy("order_key").agg(
-        F.max_by(version, F.when(~incoming, arrival)).alias("old"), F.max_by(version, F.when(incoming, arrival)).alias("new"))
+    stored, fetched = F.when(~incoming, arrival), F.when(incoming, arrival)
+    return _deal(keyed(rows), "order_key", ARRIVAL, F.max(stored), F.max(fetched)).groupBy("order_key").agg(
+        F.max_by(version, stored).alias("old"), F.max_by(version, fetched).alias("new"))
 
 
 def merged_versions(changes: DataFrame) -> DataFrame:
