@@ -161,6 +161,16 @@ def test_orders_are_dealt_by_key_before_whole_rows_are_sorted(spark):
     assert found == {"u-1": (1, "2", None), "": (1, "3", "3")}
 
 
+def test_export_lines_are_dealt_by_number_before_whole_rows_are_sorted(spark):
+    from vendstream.schemas import EXPORT_ROW_SCHEMA
+    rows = spark.createDataFrame([(f, n, *[None] * 4, order, *[None] * 17) for f in ("b.csv", "a.csv")
+                                  for n, order in enumerate(["9001", None, "", None, ""], 2)], EXPORT_ROW_SCHEMA)
+    kept = dedup.dedup_exports(rows)
+    assert not _sorts_before_dealing(kept)
+    assert {(r.order_number, r.source_file, r.row_index) for r in kept.collect()} == {
+        ("9001", "a.csv", 2), (None, "a.csv", 3), ("", "a.csv", 4)}
+
+
 def test_watermark_and_windows(spark):
     store = dedup.keyed(raw(spark, [raw_order(1, 1, 0, uuid="u", zfsj="2026-03-10 10:00:00"),
                                     raw_order(1, 1, 1, uuid="v", zfsj="junk")]))
