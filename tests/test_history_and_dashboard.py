@@ -69,6 +69,12 @@ def test_revenue_settles_after_its_last_change(spark):
         (D(2025, 5, 9), None, None, M("0.00"), 0, None)]
 
 
+def test_revenue_revisions_shuffle_no_whole_orders(spark, data_dir):
+    plan = reports.revenue_revisions(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    carried = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert carried and not any("jqmc" in line for line in carried)
+
+
 def test_dashboard_follows_the_chosen_day_span_and_moment(spark):
     b = book(spark, [book_row("1", "2026-03-01 10:00:00", "A", price="2.00", qty=2), book_row("2", "2026-03-01 11:00:00", "A", "Nuts", qty=3),
                      book_row("3", "2026-03-02 10:00:00", "A", price=None, qty=None), book_row("4", "2026-02-01 10:00:00", "B"),

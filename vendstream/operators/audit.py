@@ -112,15 +112,15 @@ def revenue_revisions(raw: DataFrame, pages: DataFrame) -> DataFrame:
     its old price from its old date and adds the new one to its new date; these
     changes, summed per date and fetch day, tell when a date's revenue moved."""
     batches = pages.groupBy("batch_id").agg(F.to_date(F.min("fetched_at")).alias("fetch_day"))
-    arrival = F.struct(*ARRIVAL)
-    versions = keyed(raw).join(batches, "batch_id").groupBy("order_key", "fetch_day").agg(
-        F.max(arrival).alias("arrival"), F.max_by(F.struct(*ORDER_FIELDS), arrival).alias("version"))
-    typed = api_book_columns(versions.select("order_key", "fetch_day", "arrival", "version.*"))
     sold_on = F.when(F.col("shipping_status") == SHIPPED, F.col("order_date"))
+    # Only the date and the price go on; whole orders would be sorted and shuffled for nothing.
+    version = F.struct(F.struct(*ARRIVAL).alias("arrival"), sold_on.alias("order_date"), F.coalesce("price_eur", zero_money()).alias("rev"))
+    typed = api_book_columns(keyed(raw)).select("order_key", "batch_id", version.alias("version"))
+    versions = typed.join(F.broadcast(batches), "batch_id").groupBy("order_key", "fetch_day").agg(F.max("version").alias("version"))
     days = Window.partitionBy("order_key").orderBy("fetch_day")
     # A batch fetched late may hold an older version than the one known.
-    latest = F.max(F.struct("arrival", sold_on.alias("order_date"), F.coalesce("price_eur", zero_money()).alias("rev"))).over(days)
-    steps = typed.select("order_key", "fetch_day", latest.alias("now")).withColumn("was", F.lag("now").over(days))
+    latest = F.max("version").over(days)
+    steps = versions.select("order_key", "fetch_day", latest.alias("now")).withColumn("was", F.lag("now").over(days))
     sides = F.array(F.struct("now.order_date", F.col("now.rev").alias("rev")), F.struct("was.order_date", (-F.col("was.rev")).alias("rev")))
     moved = (steps.select("fetch_day", F.explode(sides).alias("side")).filter("side.order_date is not null")
              .groupBy("side.order_date", "fetch_day").agg(F.sum("side.rev").alias("rev")))
