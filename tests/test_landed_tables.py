@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import book, book_row, raw, raw_order
 from vendstream.operators import audit, dedup
-from vendstream.plans import jobs, reports
+from vendstream.plans import feed, jobs, reports
 from vendstream.sinks import books
 from vendstream.sources.exports import read_export_files
 from vendstream.sources.snapshots import parse_keyed_snapshots
@@ -40,6 +40,14 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
+def test_the_sales_book_shuffles_only_the_fields_it_needs(spark, parts):
+    plan = feed.api_orders(spark, parts)._jdf.queryExecution().executedPlan().toString()
+    assert " AS zfsj#" in plan and " AS dsfjybh#" not in plan
+    reports.book(spark, parts)
+    assert reports._key(spark, parts, "store") not in reports._BUILT
+    assert rows(reports.orders(spark, parts)) == rows(feed.api_orders(spark, parts, reports.store(spark, parts)))
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_dir, parts):
     whole = f"{data_dir}/sf0.001"
     want = rows(jobs.refresh_order_book(spark, whole))

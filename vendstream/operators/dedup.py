@@ -51,11 +51,12 @@ def _keep_one(df: DataFrame, key: str, order: list[str], cols: list[str], last:
     return dealt.groupBy(key).agg(pick(row, rank).alias("_kept")).select(key, "_kept.*")
 
 
-def dedup_api_orders(raw: DataFrame) -> DataFrame:
+def dedup_api_orders(raw: DataFrame, fields: list[str] = ORDER_FIELDS) -> DataFrame:
     """The last landed version of every API order, by ``(batch_id, page,
-    position)``. Returns ``order_key``, the sixteen raw fields and the arrival
-    columns; one row per distinct key."""
-    return _keep_one(keyed(raw), "order_key", ARRIVAL, ORDER_FIELDS + ARRIVAL, last=True)
+    position)``. Returns ``order_key``, the raw ``fields`` and the arrival
+    columns; one row per distinct key. Every version is shuffled, so name only
+    the fields that are needed."""
+    return _keep_one(keyed(raw), "order_key", ARRIVAL, fields + ARRIVAL, last=True)
 
 
 def dedup_exports(rows: DataFrame) -> DataFrame:

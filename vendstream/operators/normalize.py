@@ -28,6 +28,8 @@ from vendstream.operators.lookups import with_location
 from vendstream.schemas import BOOK_COLUMNS
 
 API_SOURCE = "api"
+# The fields of a raw order that the sales book is made of.
+BOOK_FIELDS = ["ddbh", "zfsj", "cjsj", "jqbh", "extend2", "extend5", "spzj", "zfje", "ddzj", "spsl", "showchzt"]
 
 
 def api_time_text(df: DataFrame) -> F.Column:

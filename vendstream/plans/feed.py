@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendstream.operators.dedup import dedup_api_orders, dedup_exports
 from vendstream.operators.normalize import (
+    BOOK_FIELDS,
     drop_untimed,
     normalize_api_orders,
     normalize_export_orders,
@@ -35,7 +36,9 @@ def raw_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_orders(spark: SparkSession, tables_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Normalised last versions, with ``order_key``, untimed orders included;
     from ``store`` if the last versions are at hand."""
-    return normalize_api_orders(store or raw_store(spark, tables_dir), machine_sites(spark, tables_dir))
+    if store is None:
+        store = dedup_api_orders(raw_orders(spark, tables_dir), BOOK_FIELDS)
+    return normalize_api_orders(store, machine_sites(spark, tables_dir))
 
 
 def api_book(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,13 +70,17 @@ def _landed(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> st
     return re.sub(r"access_time=\d+", "", " ".join(listed))
 
 
+def _key(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), name
+
+
 def _materialized(spark: SparkSession, tables_dir: str, name: str, tables: tuple[str, ...], build,
                   partition_by: str | None = None) -> DataFrame:
     """``build(spark, tables_dir)`` written as a table in the shared folder
     and read back in its own column order. It is built anew when the files of
     ``tables``, which it comes from, have changed."""
     landed = _landed(spark, tables_dir, tables)
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    key = _key(spark, tables_dir, name)
     if key not in _BUILT or _BUILT[key][0] != landed:
         df = build(spark, tables_dir)
         path = shared_dir(spark, name)
@@ -95,13 +99,15 @@ def book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised last versions with ``order_key``, untimed ones included."""
-    return _materialized(spark, tables_dir, "orders", ORDER_TABLES,
-                         lambda s, d: feed.api_orders(s, d, store(s, d)))
+    """Normalised last versions with ``order_key``, untimed ones included.
+    They come from the store if the session has built it; if not, straight from
+    the landed pages, with only the fields that a book needs."""
+    return _materialized(spark, tables_dir, "orders", ORDER_TABLES, lambda s, d: feed.api_orders(
+        s, d, store(s, d) if _key(s, d, "store") in _BUILT else None))
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last landed version of every order key."""
+    """The last landed version of every order key, with all its fields."""
     return _materialized(spark, tables_dir, "store", ORDER_TABLES[:1], feed.raw_store)
 
 
@@ -445,7 +451,8 @@ def backfill_plan(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFr
 
 
 def refunds_due(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return completeness.refunds_due(orders(spark, tables_dir), store(spark, tables_dir), export_book(spark, tables_dir),
+    versions = store(spark, tables_dir)  # built first, so that the orders come from it
+    return completeness.refunds_due(orders(spark, tables_dir), versions, export_book(spark, tables_dir),
                                     feed.export_lines(spark, tables_dir))
 
 
