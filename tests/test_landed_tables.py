@@ -48,6 +48,11 @@ def test_the_sales_book_shuffles_only_the_fields_it_needs(spark, parts):
     assert rows(reports.orders(spark, parts)) == rows(feed.api_orders(spark, parts, reports.store(spark, parts)))
 
 
+def test_the_export_book_shuffles_only_the_columns_it_needs(spark, sf001):
+    plan = feed.export_book(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "commodity_price#" in plan and "tp_order_no#" not in plan
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_dir, parts):
     whole = f"{data_dir}/sf0.001"
     want = rows(jobs.refresh_order_book(spark, whole))

@@ -159,6 +159,7 @@ def test_backfill_windows_start_on_days_with_gaps(spark):
     lines = spark.createDataFrame([("s1", "Refunded"), ("s1", "Goods Shipped"), ("s2", waiting), ("s2", failed), ("open", waiting), (None, failed)],
                                   "order_number string, shipping_status string")
     found = completeness.backfill_plan(orders, exported, lines)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.orderBy("starttime").collect()] == [
         ("2026-03-02 00:00:00", "2026-03-08 23:59:59", 2, 2, 1), ("2026-03-09 00:00:00", "2026-03-09 23:59:59", 1, 1, 0),
         ("2026-03-20 00:00:00", "2026-03-20 23:59:59", 1, 0, 1)]

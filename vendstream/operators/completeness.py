@@ -88,15 +88,18 @@ def backfill_plan(orders: DataFrame, export_book: DataFrame, export_lines: DataF
     ones (the feed still waits for goods that an export line shows as settled).
 
     Orders are reduced to one row per day first; the windows are then laid out
-    over that list, each from the first day that no window covers yet."""
+    over that list, each from the first day that no window covers yet. The
+    merge hints are there because well-packed files make millions of order
+    numbers look small enough to send to every task."""
     status = F.col("shipping_status")
     known = orders.filter("order_number != ''").groupBy("order_number").agg(
         F.bool_and(status == "Not shipped").alias("waiting"))
     settled = (export_lines.filter(status.isin(SHIPPED, "Shipment failed", EXPORT_REFUND))
-               .select("order_number", F.lit(True).alias("settled")).distinct())
+               .select("order_number").distinct().withColumn("settled", F.lit(True)))
     missing, stale = F.col("waiting").isNull(), F.col("waiting") & F.col("settled")
     gaps = (export_book.filter("order_number != '' and order_date is not null").select("order_number", "order_date")
-            .join(known, "order_number", "left").join(settled, "order_number", "left").filter(missing | stale)
+            .join(known.hint("merge"), "order_number", "left").join(settled.hint("merge"), "order_number", "left")
+            .filter(missing | stale)
             .groupBy("order_date").agg(F.count_if(missing).alias("missing"), F.count_if(stale).alias("stale")))
     listed = gaps.agg(F.array_sort(F.collect_list(F.struct("order_date", "missing", "stale"))).alias("gaps"))
     starts = F.aggregate("gaps.order_date", F.array().cast("array<date>"), lambda found, day: F.when(

@@ -59,10 +59,11 @@ def dedup_api_orders(raw: DataFrame, fields: list[str] = ORDER_FIELDS) -> DataFr
     return _keep_one(keyed(raw), "order_key", ARRIVAL, fields + ARRIVAL, last=True)
 
 
-def dedup_exports(rows: DataFrame) -> DataFrame:
+def dedup_exports(rows: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame:
     """The first export line of every order number, by file name (binary
-    order) and then line number. Null order numbers form one group."""
-    cols = ["source_file", "row_index"] + EXPORT_COLUMNS
+    order) and then line number, with its ``columns``, the order number among
+    them. Null order numbers form one group."""
+    cols = ["source_file", "row_index"] + columns
     kept = _keep_one(rows, "order_number", ["source_file", "row_index"],
                      [c for c in cols if c != "order_number"], last=False)
     return kept.select(*cols)

@@ -28,8 +28,10 @@ from vendstream.operators.lookups import with_location
 from vendstream.schemas import BOOK_COLUMNS
 
 API_SOURCE = "api"
-# The fields of a raw order that the sales book is made of.
+# What the two books are made of: fields of a raw order, columns of an export line.
 BOOK_FIELDS = ["ddbh", "zfsj", "cjsj", "jqbh", "extend2", "extend5", "spzj", "zfje", "ddzj", "spsl", "showchzt"]
+BOOK_EXPORT_COLUMNS = ["order_number", "payment_time", "machine_code", "product_name", "product_number", "cargo_lane",
+                       "commodity_price", "quantity", "shipping_status"]
 
 
 def api_time_text(df: DataFrame) -> F.Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendstream.operators.dedup import dedup_api_orders, dedup_exports
 from vendstream.operators.normalize import (
+    BOOK_EXPORT_COLUMNS,
     BOOK_FIELDS,
     drop_untimed,
     normalize_api_orders,
@@ -53,7 +54,7 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export-built book: first line per order number, normalised."""
-    return normalize_export_orders(dedup_exports(export_lines(spark, tables_dir)),
+    return normalize_export_orders(dedup_exports(export_lines(spark, tables_dir), BOOK_EXPORT_COLUMNS),
                                    machine_sites(spark, tables_dir))
 
 
